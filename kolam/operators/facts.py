@@ -172,3 +172,38 @@ def product_sales(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     return per_product.join(names, "product_id", "left").select(
         "product_id", "product_name", "line_count", "total_quantity", "total_usd_amount"
     )
+
+
+FACT_KEY = ["order_number", "invoice_number", "payment_number"]
+
+
+def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows added, removed or changed between two versions of the fact.
+
+    Rows are matched on (order, invoice, payment) with NULL equal to NULL; a
+    matched row is 'changed' when any other column differs (NULL-aware).
+    Other columns come from the new version, or the old one for 'removed'.
+    """
+    o = old.select(*[F.col(c).alias(f"o_{c}") for c in schemas.FACT_COLUMNS]).withColumn("_in_old", F.lit(True))
+    n = new.select(*[F.col(c).alias(f"n_{c}") for c in schemas.FACT_COLUMNS]).withColumn("_in_new", F.lit(True))
+    cond = [F.col(f"o_{k}").eqNullSafe(F.col(f"n_{k}")) for k in FACT_KEY]
+    joined = o.join(n, cond[0] & cond[1] & cond[2], "full")
+    others = [c for c in schemas.FACT_COLUMNS if c not in FACT_KEY]
+    differs = F.lit(False)
+    for c in others:
+        differs = differs | ~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))
+    change = (
+        F.when(F.col("_in_old").isNull(), F.lit("added"))
+        .when(F.col("_in_new").isNull(), F.lit("removed"))
+        .when(differs, F.lit("changed"))
+    )
+    side = F.col("_in_new").isNull()
+    return joined.select(
+        *[F.when(side, F.col(f"o_{c}")).otherwise(F.col(f"n_{c}")).alias(c) for c in schemas.FACT_COLUMNS],
+        change.alias("change"),
+    ).where(F.col("change").isNotNull())
+
+
+def order_month() -> Column:
+    """The fact's partition column: yyyyMM of the order date key."""
+    return F.floor(F.col("order_date_id") / 100).cast("int")

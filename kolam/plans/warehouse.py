@@ -76,11 +76,13 @@ def refresh_warehouse(spark: SparkSession, source: Source, root: str, as_of_day:
     return store
 
 
-def two_run_refresh(spark: SparkSession, base: str, first_day: str, second_day: str | None) -> tuple[TableStore, str]:
-    """Run the refresh at ``first_day`` on the source as of that day, then on the
-    source as of ``second_day`` (the whole source when None) with as_of = ``second_day``.
+def two_run_refresh(spark: SparkSession, base: str, first_day: str, second_as_of: str,
+                    second_cut: str | None = None) -> tuple[TableStore, str]:
+    """Load an empty warehouse from the source as of ``first_day``, then refresh
+    it from the source cut at ``second_cut`` (the whole source when None) with
+    as_of ``second_as_of``.
 
-    Returns the store and the path of the fact version written by run 1.
+    Returns the store and the path of the fact version written by the first run.
     """
     from kolam.sources.storage import current_version
 
@@ -88,8 +90,8 @@ def two_run_refresh(spark: SparkSession, base: str, first_day: str, second_day:
     source = read_source(spark, base)
     store = refresh_warehouse(spark, as_of(source, first_day), root, first_day)
     run1 = current_version(spark, store.path(FACT))
-    second_source = source if second_day is None else as_of(source, second_day)
-    refresh_warehouse(spark, second_source, root, second_day or first_day)
+    second_source = source if second_cut is None else as_of(source, second_cut)
+    refresh_warehouse(spark, second_source, root, second_as_of)
     return store, run1
 
 
@@ -108,3 +110,143 @@ def dim_date_full_range(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     )
     return dimensions.calendar_between(spark, years)
+
+
+def _fact_from(spark: SparkSession, base: str) -> DataFrame:
+    return facts.order_snapshot(read_source(spark, base))
+
+
+def open_order_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Orders of the full-source fact still waiting for an invoice or payment date."""
+    fact = _fact_from(spark, base)
+    return (
+        fact.groupBy("order_number")
+        .agg(F.count(F.when(facts.is_open(), 1)).alias("open_rows"), F.count(F.lit(1)).alias("fact_rows"))
+        .where(F.col("open_rows") > 0)
+        .select("order_number", F.col("open_rows").cast("bigint"), F.col("fact_rows").cast("bigint"))
+    )
+
+
+def open_orders_aging(spark: SparkSession, base: str, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Open orders of the fact by age bucket on ``as_of``, with the value they hold."""
+    from kolam.operators.orders import aging_bucket
+
+    fact = _fact_from(spark, base)
+    per_order = fact.groupBy("order_number").agg(
+        F.max(facts.is_open().cast("int")).alias("open"),
+        F.first("order_date_id").alias("order_date_id"),
+        F.first("total_order_usd_amount").alias("amount"),
+    ).where(F.col("open") == 1)
+    order_date = F.to_date(F.col("order_date_id").cast("string"), "yyyyMMdd")
+    return per_order.groupBy(aging_bucket(F.datediff(F.lit(as_of), order_date)).alias("bucket")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.sum("amount").cast(schemas.TOTAL_MONEY).alias("usd_amount"),
+    )
+
+
+def fact_line_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Fact totals against order lines, and the overcount from summing the fact naively."""
+    src = read_source(spark, base)
+    fact = facts.order_snapshot(src)
+    per_order = fact.groupBy("order_number").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("total_order_quantity").alias("naive"),
+        F.first("total_order_quantity").alias("qty"),
+    )
+    fact_side = per_order.agg(
+        F.sum("rows").cast("bigint").alias("fact_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.coalesce(F.sum("naive"), F.lit(0)).cast("bigint").alias("naive_quantity"),
+        F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("order_quantity"),
+    )
+    lines = src.order_lines.join(src.orders.select("order_number"), "order_number", "left_semi").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("line_quantity")
+    )
+    return _one_row(fact_side, lines)
+
+
+def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Side by side two single-row aggregates (joined on a constant key)."""
+    return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
+
+
+def refresh_partitioned_fact(spark: SparkSession, source: Source, path: str, staging: str,
+                             payment_lag: str = "payment") -> None:
+    """Refresh a fact stored partitioned by order month, rewriting only changed months.
+
+    Months touched by the refresh are those of open orders' old rows and of
+    every rebuilt row.  Their new rows are staged once, then written with
+    dynamic partition overwrite (each month folder replaced atomically); a
+    touched month left without rows has its folder removed.
+    """
+    from kolam.operators.incremental import new_rows, without_keys
+    from kolam.sources.storage import path_exists, remove_dir, TableStore
+
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        old = spark.read.parquet(path).select(*schemas.FACT_COLUMNS)
+    else:
+        old = spark.createDataFrame([], schemas.FACT_ORDER)
+    open_keys = facts.open_order_numbers(old)
+    closed = without_keys(old, open_keys, "order_number")
+    rebuilt = facts.snapshot_of(source, new_rows(source.orders, closed, "order_number"), payment_lag)
+    touched = (
+        old.join(open_keys.distinct(), "order_number", "left_semi").select(facts.order_month().alias("order_month"))
+        .unionByName(rebuilt.select(facts.order_month().alias("order_month")))
+        .distinct()
+    )
+    store = TableStore(spark, staging)
+    staged_path = store.replace(
+        "touched_months",
+        closed.unionByName(rebuilt).withColumn("order_month", facts.order_month())
+        .join(touched.select(F.col("order_month").alias("_tm")), F.col("order_month").eqNullSafe(F.col("_tm")),
+              "left_semi"),
+    )
+    touched_path = store.replace("touched_keys", touched)
+    staged = spark.read.parquet(staged_path)
+    write_partitions_dynamic(staged, path)
+    emptied = spark.read.parquet(touched_path).join(
+        staged.select("order_month").distinct(), ["order_month"], "left_anti")
+    for row in emptied.toLocalIterator():
+        value = "__HIVE_DEFAULT_PARTITION__" if row.order_month is None else str(row.order_month)
+        remove_dir(spark, f"{path}/order_month={value}")
+
+
+def write_partitions_dynamic(df: DataFrame, path: str) -> None:
+    from kolam.sources.storage import write_partitions
+
+    write_partitions(df, path, "order_month")
+
+
+def partition_report(spark: SparkSession, path: str) -> DataFrame:
+    """Fact rows and distinct orders per stored order month."""
+    return spark.read.parquet(path).groupBy("order_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
+        F.count_distinct("order_number").cast("bigint").alias("orders"),
+    )
+
+
+EXTRACT_DAY = dt.date(2023, 6, 30)
+
+
+def write_extract(spark: SparkSession, source: Source, root: str) -> Source:
+    """Write the five source tables under ``root`` and return them read back.
+
+    Each table lands as a complete version (``_SUCCESS`` written last), so a
+    warehouse run reading the extract sees one fixed snapshot even while the
+    operational database keeps changing.
+    """
+    from kolam.sources.tables import SOURCE_TABLES
+
+    store = TableStore(spark, root)
+    for field, df in source.items():
+        store.replace(SOURCE_TABLES[field], df)
+    return Source(**{
+        field: store.read(table, schemas.SOURCE_SCHEMAS[table]) for field, table in SOURCE_TABLES.items()
+    })
+
+
+def source_extract_as_of(spark: SparkSession, base: str, day: dt.date = EXTRACT_DAY) -> DataFrame:
+    """Extract the five operational tables as they stood on ``day``; report rows per table."""
+    from kolam.sources.tables import extract_counts
+
+    extract = write_extract(spark, as_of(read_source(spark, base), day), work_dir(spark, "extract"))
+    return extract_counts(extract)
