@@ -52,29 +52,37 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     )
 
 
-def running_sum_by_bucket(df: DataFrame, key: str, bucket: Column, order: list[Column],
-                          value: str, out: str, seq: str | None = None) -> DataFrame:
-    """Per ``key``, the running sum of ``value`` (and optionally a 1-based ``seq``)
-    in ``order``, where ``bucket`` is a coarse, order-compatible slice of the
-    sort order (for example the month of a date)."""
+def running_sums_by_bucket(df: DataFrame, key: str, bucket: Column, order: list[Column],
+                           sums: dict[str, str]) -> DataFrame:
+    """Per ``key``, running sums (in ``order``) of several columns: ``sums`` maps
+    output name to input column.  ``bucket`` is a coarse, order-compatible slice
+    of the sort order (for example the month of a date)."""
     staged = df.withColumn("_bucket", bucket)
     within = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    per_bucket = staged.groupBy(key, "_bucket").agg(
-        F.sum(value).alias("_bsum"), F.count(F.lit(1)).alias("_bcnt")
-    )
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = staged.groupBy(key, "_bucket").agg(*[F.sum(v).alias(f"_b_{o}") for o, v in sums.items()])
     offsets = per_bucket.select(
-        key, "_bucket",
-        F.coalesce(F.sum("_bsum").over(earlier), F.lit(0)).alias("_osum"),
-        F.coalesce(F.sum("_bcnt").over(earlier), F.lit(0)).alias("_ocnt"),
-    )
-    result = staged.withColumn("_rsum", F.sum(value).over(within))
+        key, "_bucket", *[F.coalesce(F.sum(f"_b_{o}").over(earlier), F.lit(0)).alias(f"_o_{o}") for o in sums])
+    result = staged
+    for o, v in sums.items():
+        result = result.withColumn(f"_r_{o}", F.sum(v).over(within))
+    result = result.join(offsets, [key, "_bucket"], "left")
+    for o in sums:
+        result = result.withColumn(o, F.col(f"_o_{o}") + F.col(f"_r_{o}"))
+    return result.drop("_bucket", *[f"_r_{o}" for o in sums], *[f"_o_{o}" for o in sums])
+
+
+def running_sum_by_bucket(df: DataFrame, key: str, bucket: Column, order: list[Column],
+                          value: str, out: str, seq: str | None = None) -> DataFrame:
+    """Per ``key``, the running sum of ``value`` (and optionally a 1-based ``seq``)."""
+    sums = {out: value}
     if seq:
-        result = result.withColumn("_rcnt", F.count(F.lit(1)).over(within))
-    result = result.join(offsets, [key, "_bucket"], "left").withColumn(out, F.col("_osum") + F.col("_rsum"))
+        df = df.withColumn("_one", F.lit(1))
+        sums[seq] = "_one"
+    result = running_sums_by_bucket(df, key, bucket, order, sums)
     if seq:
-        result = result.withColumn(seq, (F.col("_ocnt") + F.col("_rcnt")).cast("int"))
-    return result.drop("_bucket", "_rsum", "_rcnt", "_osum", "_ocnt")
+        result = result.withColumn(seq, F.col(seq).cast("int")).drop("_one")
+    return result
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,

@@ -1,0 +1,62 @@
+"""Bounded-memory summaries that merge across partitions.
+
+``heavy_hitters`` keeps a Misra-Gries summary of at most ``k`` counters per
+partition, fed one Arrow batch at a time, so a task's memory never depends on
+how many distinct items its partition holds.  Each counter underestimates
+its item's count in that partition by at most (partition rows) / (k + 1);
+summing the partition summaries by item therefore underestimates the true
+count by at most N / (k + 1) in total.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counters: dict, k: int) -> dict:
+    if len(counters) <= k:
+        return counters
+    cut = sorted(counters.values(), reverse=True)[k]
+    return {item: c - cut for item, c in counters.items() if c > cut}
+
+
+def _summaries(k: int, column: str):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict = {}
+        for batch in batches:
+            counts = batch[column].dropna().value_counts()
+            for item, c in counts.items():
+                counters[item] = counters.get(item, 0) + int(c)
+            counters = _reduce(counters, k)
+        yield pd.DataFrame({"item": list(counters.keys()), "count": list(counters.values())},
+                           columns=["item", "count"]).astype({"item": "int64", "count": "int64"})
+
+    return summarise
+
+
+def heavy_hitter_estimates(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
+    """Estimated counts (never above the truth, at most N/(k+1) below) of frequent values."""
+    # Ship this module's summary code with the task, so executors need no install of it.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    summaries = df.select(column).mapInPandas(_summaries(k, column), "item long, count long")
+    return summaries.groupBy("item").agg(F.sum("count").alias("estimate"))
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, slack: float, k: int = 2000) -> DataFrame:
+    """Values holding at least ``share`` of all rows, with estimated counts.
+
+    Reported when the estimate reaches (share - slack / 2) * N: every value
+    at or above ``share`` is reported and none below ``share - slack``, as long
+    as N / (k + 1) <= slack / 2.
+    """
+    total = df.count()
+    if total == 0:
+        return df.sparkSession.createDataFrame([], "item long, estimate long")
+    cut = (share - slack / 2) * total
+    return heavy_hitter_estimates(df, column, k).where(F.col("estimate") >= F.lit(cut))
