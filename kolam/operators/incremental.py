@@ -21,17 +21,17 @@ def new_rows(src: DataFrame, target: DataFrame, key: str) -> DataFrame:
     NULL keys are ignored on both sides: a NULL source key would otherwise be
     "new" on every run.
     """
-    return src.where(F.col(key).isNotNull()).join(_keys(target, key), key, "left_anti")
+    return src.where(F.col(key).isNotNull()).join(_keys(target, key), key, "left_anti").select(*src.columns)
 
 
 def with_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is in ``keys``; repeated keys add no rows."""
-    return df.join(_keys(keys, key), key, "left_semi")
+    return df.join(_keys(keys, key), key, "left_semi").select(*df.columns)
 
 
 def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not in ``keys``; a NULL key removes nothing."""
-    return df.join(_keys(keys, key), key, "left_anti")
+    return df.join(_keys(keys, key), key, "left_anti").select(*df.columns)
 
 
 def replace_keys(target: DataFrame, keys: DataFrame, rows: DataFrame, key: str) -> DataFrame:
