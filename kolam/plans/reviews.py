@@ -165,6 +165,11 @@ def product_review_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _seeded_hash(seed: int):
+    """The one-argument function t -> xxhash64(seed, t), for ``transform``."""
+    return lambda t: F.xxhash64(F.lit(seed), t)
+
+
 # MinHash banding: BANDS bands of ROWS hashes each.  A pair with Jaccard
 # similarity s becomes a candidate with probability 1 - (1 - s**ROWS)**BANDS,
 # above 0.999 at s = 0.8; every candidate is then checked exactly.
@@ -184,7 +189,7 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, min_tokens:
     )
     groups = sets.groupBy("s").agg(F.min("record_id").alias("set_id"))
     sets = sets.join(groups, "s")
-    hashes = [F.array_min(F.transform("s", lambda t, i=i: F.xxhash64(F.lit(i), t))) for i in range(bands * rows)]
+    hashes = [F.array_min(F.transform("s", _seeded_hash(i))) for i in range(bands * rows)]
     banded = groups.select(
         "set_id", "s",
         F.posexplode(F.array(*[F.xxhash64(*hashes[b * rows:(b + 1) * rows]) for b in range(bands)])).alias("band", "h"),
