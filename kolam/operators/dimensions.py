@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kolam.functions import dates
 from kolam.operators.incremental import new_rows
+from kolam.operators.ranking import next_in_order, ordered_chunks, previous_in_order
 
 
 def new_dimension_rows(dim: DataFrame, src: DataFrame, key: str) -> DataFrame:
@@ -73,23 +74,23 @@ def scd2_from_changes(changes: DataFrame) -> DataFrame:
     opens or the delete happens; empty intervals are dropped.  The surrogate
     key hashes the customer id and the opening change id, so it is stable
     across reruns on the same input.
+
+    Changes are range-partitioned on (customer, time), so one customer with a
+    very long history spreads over several tasks; each chunk looks back to the
+    previous chunk's last change through a small per-chunk summary.
     """
-    events = dedup_changes(changes).where(F.col("op").isin("I", "U", "D"))
-    order = Window.partitionBy("customer_id").orderBy("changed_at", "change_id")
-    prev_op = F.lag("op").over(order)
-    prev_name = F.lag("name").over(order)
-    staged = events.select(
-        "customer_id", "change_id", "op", "name", "changed_at",
-        prev_op.alias("prev_op"), prev_name.alias("prev_name"),
-    )
+    events = dedup_changes(changes).where(F.col("op").isin("I", "U", "D")).select(
+        "customer_id", "change_id", "op", "name", "changed_at")
+    order = [F.col("changed_at"), F.col("change_id")]
+    chunked = ordered_chunks(events, "customer_id", order)
+    staged = previous_in_order(chunked, "customer_id", order, ["op", "name"])
     prev_current = F.col("prev_op").isin("I", "U")
     opens = F.col("op").isin("I", "U") & (~F.coalesce(prev_current, F.lit(False)) | ~F.col("name").eqNullSafe(F.col("prev_name")))
     closes = (F.col("op") == "D") & F.coalesce(prev_current, F.lit(False))
     boundaries = staged.where(opens | closes).select(
-        "customer_id", "change_id", "name", "changed_at", opens.alias("opens")
+        "customer_id", "change_id", "name", "changed_at", "_chunk", opens.alias("opens")
     )
-    valid_to = F.lead("changed_at").over(order)
-    versions = boundaries.select("*", valid_to.alias("valid_to")).where(
+    versions = next_in_order(boundaries, "customer_id", order, "changed_at", "valid_to").where(
         F.col("opens") & (F.col("valid_to").isNull() | (F.col("valid_to") != F.col("changed_at")))
     )
     return versions.select(

@@ -100,3 +100,54 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     kept = staged.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_spread")
     final = Window.partitionBy(*group).orderBy(*order)
     return kept.withColumn(rank, F.row_number().over(final).cast("int")).where(F.col(rank) <= k)
+
+
+def ordered_chunks(df: DataFrame, key: str, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` with ``_chunk``: rows range-partitioned on (key, order), so each key's rows,
+    in order, lie in consecutive chunks and a hot key is spread over several.
+
+    The result is checkpointed so every later use sees the same chunks.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, F.col(key), *order).withColumn("_chunk", F.spark_partition_id()).checkpoint()
+
+
+def chunk_windows(key: str, order: list[Column]):
+    """(window within a key's chunk in order, window over a key's chunk summaries by chunk).
+
+    ``order`` lists ascending sort columns; it must be a total order within a key.
+    """
+    return (Window.partitionBy(key, "_chunk").orderBy(*order),
+            Window.partitionBy(key).orderBy("_chunk"))
+
+
+def previous_in_order(chunked: DataFrame, key: str, order: list[Column], cols: list[str],
+                      prefix: str = "prev_") -> DataFrame:
+    """Add ``prev_<col>`` (the previous row's value in ``order`` within ``key``) to a
+    chunked frame, and ``_first`` (true on a key's first row in its chunk)."""
+    local, across = chunk_windows(key, order)
+    last = chunked.groupBy(key, "_chunk").agg(
+        F.max_by(F.struct(*cols), F.struct(*order)).alias("_last"))
+    carried = last.select(key, "_chunk", F.lag("_last").over(across).alias("_carry"))
+    staged = chunked.withColumn("_rn", F.row_number().over(local))
+    for c in cols:
+        staged = staged.withColumn(f"{prefix}{c}", F.lag(c).over(local))
+    joined = staged.join(carried, [key, "_chunk"], "left")
+    for c in cols:
+        joined = joined.withColumn(
+            f"{prefix}{c}", F.when(F.col("_rn") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"{prefix}{c}")))
+    return joined.drop("_carry")
+
+
+def next_in_order(chunked: DataFrame, key: str, order: list[Column], col: str, out: str) -> DataFrame:
+    """Add ``out``: the next row's ``col`` in ``order`` within ``key`` (chunked frame)."""
+    local, across = chunk_windows(key, order)
+    first = chunked.groupBy(key, "_chunk").agg(F.min_by(F.col(col), F.struct(*order)).alias("_first"))
+    carried = first.select(key, "_chunk", F.lead("_first").over(across).alias("_next_first"))
+    staged = chunked.withColumn("_lead", F.lead(col).over(local)).withColumn(
+        "_is_last", F.lead(F.lit(1)).over(local).isNull())
+    joined = staged.join(carried, [key, "_chunk"], "left")
+    return joined.withColumn(out, F.when(F.col("_is_last"), F.col("_next_first")).otherwise(F.col("_lead"))).drop(
+        "_lead", "_is_last", "_next_first")

@@ -14,6 +14,7 @@ from kolam import schemas
 from kolam.functions.dates import utc_midnight
 from kolam.functions.text import name_key
 from kolam.operators import dimensions
+from kolam.operators.ranking import chunk_windows, ordered_chunks
 from kolam.sources.storage import TableStore
 from kolam.sources.tables import read_table
 from kolam.session import work_dir
@@ -46,14 +47,34 @@ def customer_latest_from_updates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_update_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """One row per change, numbered in change order per customer, flagging late arrivals."""
+    """One row per change, numbered in change order per customer, flagging late arrivals.
+
+    A change arrived late when a later change of the same customer was
+    received before it.  Changes are range-partitioned on (customer, time);
+    numbering and the look-ahead over later receipt times are computed per
+    chunk and joined with per-chunk offsets, so a customer with a very long
+    history is not one task.
+    """
     changes = dimensions.dedup_changes(read_table(spark, base, "customer_updates"))
-    order = Window.partitionBy("customer_id").orderBy("changed_at", "change_id")
-    later = order.rowsBetween(1, Window.unboundedFollowing)
-    return changes.select(
+    order = [F.col("changed_at"), F.col("change_id")]
+    chunked = ordered_chunks(changes, "customer_id", order)
+    local, across = chunk_windows("customer_id", order)
+    summary = chunked.groupBy("customer_id", "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_mr"))
+    offsets = summary.select(
+        "customer_id", "_chunk",
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.min("_mr").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_later_chunks"),
+    )
+    staged = chunked.select(
+        "*", F.row_number().over(local).alias("_rn"),
+        F.min("received_at").over(local.rowsBetween(1, Window.unboundedFollowing)).alias("_later_here"),
+    ).join(offsets, ["customer_id", "_chunk"], "left")
+    later = F.least("_later_here", "_later_chunks")
+    return staged.select(
         "change_id", "customer_id", "op", "name", "changed_at", "received_at",
-        F.row_number().over(order).cast("int").alias("seq"),
-        F.coalesce(F.min("received_at").over(later) < F.col("received_at"), F.lit(False)).alias("arrived_late"),
+        (F.col("_off") + F.col("_rn")).cast("int").alias("seq"),
+        F.coalesce(later < F.col("received_at"), F.lit(False)).alias("arrived_late"),
     )
 
 

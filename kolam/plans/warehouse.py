@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kolam import schemas
 from kolam.functions import dates
@@ -169,6 +170,9 @@ def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
 
 
+PARTITIONED_FACT = T.StructType(schemas.FACT_ORDER.fields + [T.StructField("order_month", T.IntegerType())])
+
+
 def refresh_partitioned_fact(spark: SparkSession, source: Source, path: str, staging: str,
                              payment_lag: str = "payment") -> None:
     """Refresh a fact stored partitioned by order month, rewriting only changed months.
@@ -179,10 +183,10 @@ def refresh_partitioned_fact(spark: SparkSession, source: Source, path: str, sta
     touched month left without rows has its folder removed.
     """
     from kolam.operators.incremental import new_rows, without_keys
-    from kolam.sources.storage import path_exists, remove_dir, TableStore
+    from kolam.sources.storage import TableStore, list_dirs, remove_dir
 
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        old = spark.read.parquet(path).select(*schemas.FACT_COLUMNS)
+    if any(d.startswith("order_month=") for d in list_dirs(spark, path)):
+        old = spark.read.schema(PARTITIONED_FACT).parquet(path).select(*schemas.FACT_COLUMNS)
     else:
         old = spark.createDataFrame([], schemas.FACT_ORDER)
     open_keys = facts.open_order_numbers(old)
@@ -203,8 +207,9 @@ def refresh_partitioned_fact(spark: SparkSession, source: Source, path: str, sta
     touched_path = store.replace("touched_keys", touched)
     staged = spark.read.parquet(staged_path)
     write_partitions_dynamic(staged, path)
+    present = staged.select(F.col("order_month").alias("_present")).distinct()
     emptied = spark.read.parquet(touched_path).join(
-        staged.select("order_month").distinct(), ["order_month"], "left_anti")
+        present, F.col("order_month").eqNullSafe(F.col("_present")), "left_anti")
     for row in emptied.toLocalIterator():
         value = "__HIVE_DEFAULT_PARTITION__" if row.order_month is None else str(row.order_month)
         remove_dir(spark, f"{path}/order_month={value}")
@@ -218,7 +223,7 @@ def write_partitions_dynamic(df: DataFrame, path: str) -> None:
 
 def partition_report(spark: SparkSession, path: str) -> DataFrame:
     """Fact rows and distinct orders per stored order month."""
-    return spark.read.parquet(path).groupBy("order_month").agg(
+    return spark.read.schema(PARTITIONED_FACT).parquet(path).groupBy("order_month").agg(
         F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
         F.count_distinct("order_number").cast("bigint").alias("orders"),
     )
