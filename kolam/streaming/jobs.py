@@ -10,13 +10,13 @@ Two patterns are used:
 * **State-store aggregation** (line totals, latest customer state, payments
   per day, daily review ratings): Spark keeps per-key state across batches
   and emits only keys changed by a batch (``update`` mode); ``foreachBatch``
-  upserts those rows.  The upsert writes full per-key values, so replaying a
-  batch after a failure writes the same rows again.
+  records those rows in a :class:`KeyedLog`, one folder per batch id, so a
+  batch costs O(changed keys) to write and a replay rewrites the same folder.
 * **Landing and recompute** (fact upsert, awaiting-invoice alerts, review
   ingest): each batch is first written to a folder named by its batch id
   (a replay overwrites the same folder), then the keys it touches are
-  recomputed from everything landed so far and replaced in the output.  A
-  row arriving before its parent takes effect when the parent arrives,
+  recomputed from everything landed so far and recorded in the output log.
+  A row arriving before its parent takes effect when the parent arrives,
   because the parent's arrival recomputes its key.
 """
 
@@ -33,9 +33,10 @@ from kolam import schemas
 from kolam.functions.dates import utc_day, utc_midnight
 from kolam.operators import facts
 from kolam.operators import reviews as rv
-from kolam.operators.incremental import replace_keys, with_keys
+from kolam.operators.incremental import with_keys
 from kolam.sources.storage import TableStore, path_exists
-from kolam.sources.tables import Source, conform
+from kolam.sources.tables import Source
+from kolam.streaming.keyed_log import KeyedLog
 
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -56,16 +57,11 @@ def run_to_end(stream_writer, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def upsert_into(store: TableStore, name: str, key: list[str], schema: T.StructType,
-                shape: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing the batch's keys in table ``name``."""
+def log_batches(log: KeyedLog) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function recording each batch's rows as their keys' new contents."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = conform(shape(batch), schema)
-        current = store.read(name, schema)
-        keys = rows.select(*key)
-        merged = current.join(keys, [current[k].eqNullSafe(keys[k]) for k in key], "left_anti").unionByName(rows)
-        store.replace(name, merged)
+        log.write(batch, batch_id)
 
     return write
 
@@ -80,18 +76,13 @@ LINE_TOTALS = T.StructType([
 
 
 def stream_order_line_totals(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                             files_per_batch: int = 1) -> TableStore:
+                             files_per_batch: int = 1) -> KeyedLog:
     """Running lines, quantity, value and last line number per order as lines arrive."""
-    store = TableStore(spark, root)
-    store.ensure("order_line_totals", LINE_TOTALS)
+    log = KeyedLog(spark, f"{root}/order_line_totals", ["order_number"], LINE_TOTALS)
     lines = read_landing(spark, landing, schemas.ORDER_LINES, files_per_batch)
     totals = facts.order_line_totals(lines)
-    run_to_end(
-        totals.writeStream.outputMode("update").foreachBatch(
-            upsert_into(store, "order_line_totals", ["order_number"], LINE_TOTALS, lambda b: b)),
-        checkpoint,
-    )
-    return store
+    run_to_end(totals.writeStream.outputMode("update").foreachBatch(log_batches(log)), checkpoint)
+    return log
 
 
 LATEST_CUSTOMER = T.StructType([
@@ -102,15 +93,14 @@ LATEST_CUSTOMER = T.StructType([
 
 
 def stream_customer_latest(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                           files_per_batch: int = 1) -> TableStore:
+                           files_per_batch: int = 1) -> KeyedLog:
     """Current customer state from the change feed; a late change never overwrites a newer one.
 
     Repeated change ids are dropped by the stream's de-duplication state; the
     latest change per customer is the maximum of (changed_at, change_id), kept
     in the aggregation state, so arrival order does not matter.
     """
-    store = TableStore(spark, root)
-    store.ensure("customer_latest", LATEST_CUSTOMER)
+    log = KeyedLog(spark, f"{root}/customer_latest", ["customer_id"], LATEST_CUSTOMER)
     changes = read_landing(spark, landing, schemas.CUSTOMER_UPDATES, files_per_batch).dropDuplicates(["change_id"])
     latest = changes.groupBy("customer_id").agg(
         F.max(F.struct("changed_at", "change_id", "op", "name")).alias("_last"),
@@ -119,12 +109,8 @@ def stream_customer_latest(spark: SparkSession, landing: str, root: str, checkpo
         "customer_id", F.col("_last.name").alias("name"), (F.col("_last.op") == "D").alias("deleted"),
         F.col("_last.changed_at").alias("last_changed_at"), F.col("changes").cast("bigint"),
     )
-    run_to_end(
-        latest.writeStream.outputMode("update").foreachBatch(
-            upsert_into(store, "customer_latest", ["customer_id"], LATEST_CUSTOMER, lambda b: b)),
-        checkpoint,
-    )
-    return store
+    run_to_end(latest.writeStream.outputMode("update").foreachBatch(log_batches(log)), checkpoint)
+    return log
 
 
 PAYMENTS_DAILY = T.StructType([
@@ -139,32 +125,29 @@ _PAY_INVOICES = T.StructType([T.StructField("date", T.DateType()), T.StructField
 
 
 def stream_payments_daily(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                          files_per_batch: int = 1) -> TableStore:
+                          files_per_batch: int = 1) -> tuple[KeyedLog, KeyedLog]:
     """Payments, distinct invoices and late-recorded payments per payment date.
 
-    Two state-store queries feed one table each: counts per date, and
+    Two state-store queries feed one log each: counts per date, and
     distinct (date, invoice) pairs counted per date.  Late rows update the
     earlier dates they belong to; nothing is dropped for lateness.
     """
-    store = TableStore(spark, root)
-    store.ensure("payments_counts", _PAY_COUNTS)
-    store.ensure("payments_invoices", _PAY_INVOICES)
+    counts_log = KeyedLog(spark, f"{root}/payments_counts", ["date"], _PAY_COUNTS)
+    invoices_log = KeyedLog(spark, f"{root}/payments_invoices", ["date"], _PAY_INVOICES)
     pays = read_landing(spark, landing, schemas.PAYMENTS, files_per_batch).where(F.col("date").isNotNull())
     late = F.col("created_at") > utc_midnight("date") + F.expr("INTERVAL 1 DAY")
     counts = pays.groupBy("date").agg(
         F.count(F.lit(1)).alias("payments"), F.count(F.when(late, 1)).alias("recorded_late"))
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(
-        upsert_into(store, "payments_counts", ["date"], _PAY_COUNTS, lambda b: b)), f"{checkpoint}/counts")
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(log_batches(counts_log)), f"{checkpoint}/counts")
     invoices = pays.dropDuplicates(["date", "invoice_number"]).groupBy("date").agg(
         F.count(F.lit(1)).alias("invoices"))
-    run_to_end(invoices.writeStream.outputMode("update").foreachBatch(
-        upsert_into(store, "payments_invoices", ["date"], _PAY_INVOICES, lambda b: b)), f"{checkpoint}/invoices")
-    return store
+    run_to_end(invoices.writeStream.outputMode("update").foreachBatch(log_batches(invoices_log)),
+               f"{checkpoint}/invoices")
+    return counts_log, invoices_log
 
 
-def payments_daily_table(store: TableStore) -> DataFrame:
-    counts = store.read("payments_counts", _PAY_COUNTS)
-    invoices = store.read("payments_invoices", _PAY_INVOICES)
+def payments_daily_table(logs: tuple[KeyedLog, KeyedLog]) -> DataFrame:
+    counts, invoices = logs[0].read(), logs[1].read()
     return counts.join(invoices, "date", "left").select(
         "date", "payments", F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"), "recorded_late")
 
@@ -176,14 +159,13 @@ DAILY_RATINGS = T.StructType([
 
 
 def stream_daily_review_ratings(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                                files_per_batch: int = 1) -> TableStore:
+                                files_per_batch: int = 1) -> KeyedLog:
     """Daily review volume and rating by review time, late records included.
 
     Valid records are kept once (the first arrival of each record id, held in
     the de-duplication state), then counted per UTC day of their review time.
     """
-    store = TableStore(spark, root)
-    store.ensure("daily_ratings", DAILY_RATINGS)
+    log = KeyedLog(spark, f"{root}/daily_ratings", ["day"], DAILY_RATINGS)
     records = read_landing(spark, landing, schemas.REVIEW_RECORDS, files_per_batch)
     classified = rv.classify_records(records).where(F.col("reason").isNull())
     first = classified.dropDuplicates(["record_id"])
@@ -192,13 +174,12 @@ def stream_daily_review_ratings(spark: SparkSession, landing: str, root: str, ch
     daily = first.select(day.alias("day"), rating.alias("rating")).where(F.col("day").isNotNull()).groupBy("day").agg(
         F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("rated"),
         F.coalesce(F.sum("rating"), F.lit(0)).cast("bigint").alias("rating_sum"))
-    run_to_end(daily.writeStream.outputMode("update").foreachBatch(
-        upsert_into(store, "daily_ratings", ["day"], DAILY_RATINGS, lambda b: b)), checkpoint)
-    return store
+    run_to_end(daily.writeStream.outputMode("update").foreachBatch(log_batches(log)), checkpoint)
+    return log
 
 
-def daily_ratings_table(store: TableStore) -> DataFrame:
-    t = store.read("daily_ratings", DAILY_RATINGS)
+def daily_ratings_table(log: KeyedLog) -> DataFrame:
+    t = log.read()
     return t.select("day", "reviews", "rated",
                     F.try_divide(F.col("rating_sum"), F.col("rated")).cast("double").alias("avg_rating"))
 
@@ -276,7 +257,7 @@ FACT_TABLES = {
 
 
 def stream_fact_upsert(spark: SparkSession, landings: dict[str, str], root: str, checkpoint: str,
-                       files_per_batch: int = 1) -> TableStore:
+                       files_per_batch: int = 1) -> KeyedLog:
     """Keep the accumulating fact current as the five source tables arrive.
 
     ``landings`` maps each source table name to its landing folder.  Every
@@ -284,8 +265,7 @@ def stream_fact_upsert(spark: SparkSession, landings: dict[str, str], root: str,
     invoice, a customer through its orders), rebuilds those orders' fact rows
     from everything landed and replaces them in the stored fact.
     """
-    store = TableStore(spark, root)
-    store.ensure("fact_order_accumulating", schemas.FACT_ORDER)
+    log = KeyedLog(spark, f"{root}/fact_order_accumulating", ["order_number"], schemas.FACT_ORDER)
     landed = Landed(spark, f"{root}/_landed")
     wide = _wide_columns(FACT_TABLES)
     streams = [envelope(read_landing(spark, landings[t], s, files_per_batch), t, wide) for t, s in FACT_TABLES.items()]
@@ -313,12 +293,11 @@ def stream_fact_upsert(spark: SparkSession, landings: dict[str, str], root: str,
             .where(F.col("order_number").isNotNull()).distinct()
         )
         rebuilt = facts.snapshot_of(src, with_keys(src.orders, affected, "order_number"))
-        current = store.read("fact_order_accumulating", schemas.FACT_ORDER)
-        store.replace("fact_order_accumulating", replace_keys(current, affected, rebuilt, "order_number"))
+        log.write(rebuilt, batch_id, touched=affected)
         batch.unpersist()
 
     run_to_end(union.writeStream.foreachBatch(write), checkpoint)
-    return store
+    return log
 
 
 AWAITING = T.StructType([
@@ -329,14 +308,13 @@ AWAITING = T.StructType([
 
 def stream_orders_awaiting_invoice(spark: SparkSession, orders_landing: str, invoices_landing: str, root: str,
                                    checkpoint: str, as_of: dt.date, wait_days: int = 30,
-                                   files_per_batch: int = 1) -> TableStore:
+                                   files_per_batch: int = 1) -> KeyedLog:
     """Orders still without an invoice ``wait_days`` after ordering, kept current as rows arrive.
 
     An invoice arriving before its order still counts: the order's arrival
     recomputes it against every invoice landed so far.
     """
-    store = TableStore(spark, root)
-    store.ensure("orders_awaiting_invoice", AWAITING)
+    log = KeyedLog(spark, f"{root}/orders_awaiting_invoice", ["order_number"], AWAITING)
     landed = Landed(spark, f"{root}/_landed")
     tables = {"customer_orders": schemas.CUSTOMER_ORDERS, "invoices": schemas.INVOICES}
     wide = _wide_columns(tables)
@@ -359,12 +337,11 @@ def stream_orders_awaiting_invoice(spark: SparkSession, orders_landing: str, inv
             .select("order_number", "customer_id", "date",
                     F.datediff(F.lit(as_of), F.col("date")).cast("int").alias("days_waiting"))
         )
-        current = store.read("orders_awaiting_invoice", AWAITING)
-        store.replace("orders_awaiting_invoice", replace_keys(current, affected, waiting, "order_number"))
+        log.write(waiting, batch_id, touched=affected)
         batch.unpersist()
 
     run_to_end(union.writeStream.foreachBatch(write), checkpoint)
-    return store
+    return log
 
 
 def stream_review_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
