@@ -351,3 +351,36 @@ def milestone_fanout_report(spark: SparkSession, base: str) -> DataFrame:
     return per_order.where(F.col("fact_rows") > 1).select(
         "order_number", F.col("invoices").cast("int"), F.col("payments").cast("int"), F.col("fact_rows").cast("int")
     )
+
+
+def product_co_purchase_pairs(spark: SparkSession, base: str, min_orders: int = 5) -> DataFrame:
+    """Product pairs bought in the same order at least ``min_orders`` times, with lift.
+
+    A basket is the set of distinct products of one order.  A pair can reach
+    ``min_orders`` baskets only if both products do, so baskets are first cut
+    to frequent products (the product set is a small, bounded table); the
+    pair expansion then runs inside each basket, whose size is bounded by its
+    order's lines, and pair counts aggregate partially before the shuffle.
+    """
+    baskets = (
+        _t(spark, base, "order_lines").where(F.col("product_id").isNotNull())
+        .select("order_number", "product_id").distinct()
+    ).checkpoint()
+    n_baskets = baskets.select("order_number").distinct().count()
+    item_counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    frequent = item_counts.where(F.col("n") >= min_orders).select("product_id")
+    kept = baskets.join(frequent, "product_id", "left_semi")
+    a = kept.select("order_number", F.col("product_id").alias("product_a"))
+    b = kept.select("order_number", F.col("product_id").alias("product_b"))
+    pairs = (
+        a.join(b, "order_number").where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+        .where(F.col("orders") >= min_orders)
+    )
+    ca = item_counts.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a"))
+    cb = item_counts.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b"))
+    return pairs.join(ca, "product_a").join(cb, "product_b").select(
+        "product_a", "product_b", F.col("orders").cast("bigint"), F.col("orders_a").cast("bigint"),
+        F.col("orders_b").cast("bigint"),
+        (F.col("orders") * F.lit(n_baskets) / (F.col("orders_a") * F.col("orders_b"))).cast("double").alias("lift"),
+    )
