@@ -11,4 +11,4 @@ h AS (SELECT customer_id, name, changed_at AS valid_from, valid_to FROM v
       WHERE opens AND (valid_to IS NULL OR valid_to <> changed_at))
 SELECT o.order_number, o.customer_id, h.name AS name_at_order, h.customer_id IS NOT NULL AS matched
 FROM customer_orders o LEFT JOIN h ON h.customer_id = o.customer_id
-  AND h.valid_from <= CAST(o.date AS TIMESTAMPTZ) AND (h.valid_to IS NULL OR CAST(o.date AS TIMESTAMPTZ) < h.valid_to)
+  AND h.valid_from <= (CAST(o.date AS TIMESTAMP) AT TIME ZONE 'UTC') AND (h.valid_to IS NULL OR (CAST(o.date AS TIMESTAMP) AT TIME ZONE 'UTC') < h.valid_to)
