@@ -166,8 +166,10 @@ def fact_line_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Side by side two single-row aggregates (joined on a constant key)."""
-    return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    """Two single-row aggregates side by side, without a join: the rows are
+    stacked (missing columns NULL) and collapsed by one aggregate."""
+    stacked = a.unionByName(b, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in a.columns + b.columns])
 
 
 PARTITIONED_FACT = T.StructType(schemas.FACT_ORDER.fields + [T.StructField("order_month", T.IntegerType())])
