@@ -63,3 +63,14 @@ def test_versioned_table_survives_failed_write(spark, tmp_path):
     store.replace("dim", spark.createDataFrame([(2, "b")], "id long, name string"))
     assert current_version(spark, store.path("dim")).endswith("v00000003")
     assert [tuple(r) for r in store.read("dim", schemas.DIM_CUSTOMER).collect()] == [(2, "b")]
+
+
+def test_catalog_tables_created_once(spark, tmp_path):
+    from kolam.sources.catalog import append_to_catalog, ensure_catalog_tables
+
+    names = ensure_catalog_tables(spark, "kolam_test_wh", str(tmp_path / "wh"))
+    assert names == ["kolam_test_wh.dim_customer", "kolam_test_wh.dim_date", "kolam_test_wh.fact_order_accumulating"]
+    append_to_catalog(spark.createDataFrame([("x", 7)], "name string, id long"), "kolam_test_wh.dim_customer")
+    ensure_catalog_tables(spark, "kolam_test_wh", str(tmp_path / "wh"))
+    assert [tuple(r) for r in spark.table("kolam_test_wh.dim_customer").collect()] == [(7, "x")]
+    assert spark.table("kolam_test_wh.fact_order_accumulating").schema == schemas.FACT_ORDER
