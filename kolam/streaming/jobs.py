@@ -8,12 +8,11 @@ same checkpoint resumes after the last committed batch.
 Two patterns are used:
 
 * **State-store aggregation** (line totals, latest customer state, payments
-  per day, daily review ratings): Spark keeps per-key state across batches
+  per day, daily review ratings, orders awaiting an invoice): Spark keeps per-key state across batches
   and emits only keys changed by a batch (``update`` mode); ``foreachBatch``
   records those rows in a :class:`KeyedLog`, one folder per batch id, so a
   batch costs O(changed keys) to write and a replay rewrites the same folder.
-* **Landing and recompute** (fact upsert, awaiting-invoice alerts, review
-  ingest): each batch is first written to a folder named by its batch id
+* **Landing and recompute** (fact upsert, review ingest): each batch is first written to a folder named by its batch id
   (a replay overwrites the same folder), then the keys it touches are
   recomputed from everything landed so far and recorded in the output log.
   A row arriving before its parent takes effect when the parent arrives,
@@ -311,36 +310,32 @@ def stream_orders_awaiting_invoice(spark: SparkSession, orders_landing: str, inv
                                    files_per_batch: int = 1) -> KeyedLog:
     """Orders still without an invoice ``wait_days`` after ordering, kept current as rows arrive.
 
-    An invoice arriving before its order still counts: the order's arrival
-    recomputes it against every invoice landed so far.
+    Orders and invoices are merged into one stream keyed by order number; the
+    state store keeps, per order, its header and whether any invoice named it,
+    and each batch emits only the orders it touched.  An invoice arriving
+    before its order still counts, and an order leaves the list as soon as its
+    invoice arrives (a tombstone in the output log).
     """
     log = KeyedLog(spark, f"{root}/orders_awaiting_invoice", ["order_number"], AWAITING)
-    landed = Landed(spark, f"{root}/_landed")
-    tables = {"customer_orders": schemas.CUSTOMER_ORDERS, "invoices": schemas.INVOICES}
-    wide = _wide_columns(tables)
-    union = envelope(read_landing(spark, orders_landing, schemas.CUSTOMER_ORDERS, files_per_batch),
-                     "customer_orders", wide).unionByName(
-        envelope(read_landing(spark, invoices_landing, schemas.INVOICES, files_per_batch), "invoices", wide))
+    orders = read_landing(spark, orders_landing, schemas.CUSTOMER_ORDERS, files_per_batch).select(
+        "order_number", F.struct(F.lit(True).alias("known"), "customer_id", "date").alias("header"),
+        F.lit(False).alias("invoiced"))
+    invoices = read_landing(spark, invoices_landing, schemas.INVOICES, files_per_batch).select(
+        "order_number", F.lit(None).cast("struct<known:boolean,customer_id:bigint,date:date>").alias("header"),
+        F.lit(True).alias("invoiced"))
+    state = orders.unionByName(invoices).where(F.col("order_number").isNotNull()).groupBy("order_number").agg(
+        F.max("header").alias("header"), F.max("invoiced").alias("invoiced"))
     cut = F.lit(as_of - dt.timedelta(days=wait_days))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for table, schema in tables.items():
-            part = _unwrap(batch, table, schema)
-            if not part.isEmpty():
-                landed.land(table, part, batch_id)
-        affected = batch.select("order_number").where(F.col("order_number").isNotNull()).distinct()
-        orders = with_keys(landed.read("customer_orders", schemas.CUSTOMER_ORDERS), affected, "order_number")
-        invoiced = landed.read("invoices", schemas.INVOICES).select("order_number")
-        waiting = (
-            orders.where(F.col("date") <= cut).join(invoiced, "order_number", "left_anti")
-            .select("order_number", "customer_id", "date",
-                    F.datediff(F.lit(as_of), F.col("date")).cast("int").alias("days_waiting"))
-        )
-        log.write(waiting, batch_id, touched=affected)
-        batch.unpersist()
-
-    run_to_end(union.writeStream.foreachBatch(write), checkpoint)
+        waiting = batch.where(
+            F.col("header.known") & ~F.col("invoiced") & (F.col("header.date") <= cut)
+        ).select(
+            "order_number", F.col("header.customer_id").alias("customer_id"), F.col("header.date").alias("date"),
+            F.datediff(F.lit(as_of), F.col("header.date")).cast("int").alias("days_waiting"))
+        log.write(waiting, batch_id, touched=batch.select("order_number"))
+
+    run_to_end(state.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return log
 
 
