@@ -61,11 +61,12 @@ def known_customer_ids(customers: DataFrame) -> DataFrame:
 def order_snapshot(source: Source, payment_lag: str = "payment") -> DataFrame:
     """Build the 11-column fact for every order of ``source``.
 
-    ``payment_lag="payment"`` measures invoice-to-payment days; ``"reference"``
-    repeats the order-to-invoice lag in that column, as the original load did.
+    ``payment_lag="payment"`` measures invoice-to-payment days;
+    ``"order_to_invoice"`` repeats the order-to-invoice lag in that column, for
+    compatibility with warehouses loaded that way.
     """
-    if payment_lag not in ("payment", "reference"):
-        raise ValueError("payment_lag must be 'payment' or 'reference'")
+    if payment_lag not in ("payment", "order_to_invoice"):
+        raise ValueError("payment_lag must be 'payment' or 'order_to_invoice'")
     known = known_customer_ids(source.customers)
     orders = (
         source.orders.select("order_number", "customer_id", F.col("date").alias("order_date"))

@@ -84,8 +84,8 @@ def test_fused_refresh_equals_append_then_sync(spark, source):
     assert _rows(two_step) == _rows(facts.refresh_fact(run1, later))
 
 
-def test_reference_payment_lag_repeats_invoice_lag(spark, source):
-    fact = facts.order_snapshot(source, payment_lag="reference").collect()
+def test_order_to_invoice_payment_lag_repeats_invoice_lag(spark, source):
+    fact = facts.order_snapshot(source, payment_lag="order_to_invoice").collect()
     assert all(r.invoice_to_payment_lag_days == r.order_to_invoice_lag_days for r in fact)
 
 
