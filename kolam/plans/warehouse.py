@@ -257,3 +257,17 @@ def source_extract_as_of(spark: SparkSession, base: str, day: dt.date = EXTRACT_
 
     extract = write_extract(spark, as_of(read_source(spark, base), day), work_dir(spark, "extract"))
     return extract_counts(extract)
+
+
+def latest_order_day(spark: SparkSession, base: str) -> dt.date | None:
+    """The latest order date in the source (one aggregated value)."""
+    return read_table(spark, base, "customer_orders").agg(F.max("date")).first()[0]
+
+
+def dim_date_build(spark: SparkSession, base: str) -> DataFrame:
+    """The calendar of the load year: every day of the year of the latest order date."""
+    day = latest_order_day(spark, base)
+    if day is None:
+        return spark.createDataFrame([], schemas.DIM_DATE)
+    first, last = dates.year_bounds(day)
+    return dates.calendar(spark, first, last)
