@@ -100,3 +100,18 @@ def test_delete_orders_ignores_null_and_repeats(spark, source):
 def test_fact_plan_has_no_python_or_cartesian(spark, source):
     plan = facts.order_snapshot(source)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_refresh_on_disk_is_repeatable(spark, source, tmp_path):
+    from kolam.plans.warehouse import refresh_warehouse
+
+    root = str(tmp_path / "wh")
+    refresh_warehouse(spark, as_of(source, "2022-08-11"), root, "2022-08-11")
+    store = refresh_warehouse(spark, as_of(source, "2022-08-15"), root, "2022-08-15")
+    snapshot = {name: sorted(map(tuple, store.read(name, schema).collect()), key=str)
+                for name, schema in schemas.WAREHOUSE_SCHEMAS.items()}
+    assert _rows(store.read("fact_order_accumulating", schemas.FACT_ORDER)) == AFTER_RUN_2
+    assert len(snapshot["dim_date"]) == 365 and len(snapshot["dim_customer"]) == 3
+    again = refresh_warehouse(spark, as_of(source, "2022-08-15"), root, "2022-08-15")
+    for name, schema in schemas.WAREHOUSE_SCHEMAS.items():
+        assert sorted(map(tuple, again.read(name, schema).collect()), key=str) == snapshot[name]
