@@ -105,7 +105,7 @@ class TableStore:
         df.select(*[f.name for f in schema.fields]).write.mode("append").parquet(version)
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str, changed: DataFrame | None = None) -> None:
+def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Rewrite the partitions of ``path`` that ``df`` covers, leaving others untouched.
 
     ``df`` holds the complete new rows of every partition to rewrite.  With
