@@ -173,24 +173,51 @@ def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 PARTITIONED_FACT = T.StructType(schemas.FACT_ORDER.fields + [T.StructField("order_month", T.IntegerType())])
+MONTH_MANIFEST = T.StructType([T.StructField("order_month", T.IntegerType()), T.StructField("revision", T.StringType())])
 
 
-def refresh_partitioned_fact(spark: SparkSession, source: Source, path: str, staging: str,
+def read_partitioned_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The current month-partitioned fact: for each month, the revision the manifest names.
+
+    Each revision folder is read with a partition filter on its months, so a
+    query on some months reads only those months' files.
+    """
+    manifest = TableStore(spark, path).read("_manifest", MONTH_MANIFEST).collect()
+    by_revision: dict[str, list] = {}
+    for row in manifest:
+        by_revision.setdefault(row.revision, []).append(row.order_month)
+    parts = []
+    for revision, months in sorted(by_revision.items()):
+        keep = F.col("order_month").isin([m for m in months if m is not None])
+        if None in months:
+            keep = keep | F.col("order_month").isNull()
+        parts.append(spark.read.schema(PARTITIONED_FACT).parquet(f"{path}/{revision}").where(keep))
+    if not parts:
+        return spark.createDataFrame([], PARTITIONED_FACT)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def refresh_partitioned_fact(spark: SparkSession, source: Source, path: str,
                              payment_lag: str = "payment") -> None:
     """Refresh a fact stored partitioned by order month, rewriting only changed months.
 
     Months touched by the refresh are those of open orders' old rows and of
-    every rebuilt row.  Their new rows are staged once, then written with
-    dynamic partition overwrite (each month folder replaced atomically); a
-    touched month left without rows has its folder removed.
+    every rebuilt row.  Their new rows are written once, partitioned by month,
+    into a new revision folder; then a new version of the small month manifest
+    points those months at the new revision, keeps every other month where it
+    was, and leaves out touched months that have no rows any more.  Readers see
+    the new state only when the manifest version is complete; nothing written
+    before is modified or deleted.
     """
+    import uuid
+
     from kolam.operators.incremental import new_rows, without_keys
-    from kolam.sources.storage import TableStore, list_dirs, remove_dir
 
-    if any(d.startswith("order_month=") for d in list_dirs(spark, path)):
-        old = spark.read.schema(PARTITIONED_FACT).parquet(path).select(*schemas.FACT_COLUMNS)
-    else:
-        old = spark.createDataFrame([], schemas.FACT_ORDER)
+    store = TableStore(spark, path)
+    old = read_partitioned_fact(spark, path).select(*schemas.FACT_COLUMNS)
     open_keys = facts.open_order_numbers(old)
     closed = without_keys(old, open_keys, "order_number")
     rebuilt = facts.snapshot_of(source, new_rows(source.orders, closed, "order_number"), payment_lag)
@@ -199,33 +226,23 @@ def refresh_partitioned_fact(spark: SparkSession, source: Source, path: str, sta
         .unionByName(rebuilt.select(facts.order_month().alias("order_month")))
         .distinct()
     )
-    store = TableStore(spark, staging)
-    staged_path = store.replace(
-        "touched_months",
+    touched_rows = (
         closed.unionByName(rebuilt).withColumn("order_month", facts.order_month())
         .join(touched.select(F.col("order_month").alias("_tm")), F.col("order_month").eqNullSafe(F.col("_tm")),
-              "left_semi"),
+              "left_semi")
     )
-    touched_path = store.replace("touched_keys", touched)
-    staged = spark.read.parquet(staged_path)
-    write_partitions_dynamic(staged, path)
-    present = staged.select(F.col("order_month").alias("_present")).distinct()
-    emptied = spark.read.parquet(touched_path).join(
-        present, F.col("order_month").eqNullSafe(F.col("_present")), "left_anti")
-    for row in emptied.toLocalIterator():
-        value = "__HIVE_DEFAULT_PARTITION__" if row.order_month is None else str(row.order_month)
-        remove_dir(spark, f"{path}/order_month={value}")
-
-
-def write_partitions_dynamic(df: DataFrame, path: str) -> None:
-    from kolam.sources.storage import write_partitions
-
-    write_partitions(df, path, "order_month")
+    revision = f"rev-{uuid.uuid4().hex[:12]}"
+    touched_rows.write.partitionBy("order_month").parquet(f"{path}/{revision}")
+    written = spark.read.schema(PARTITIONED_FACT).parquet(f"{path}/{revision}").select("order_month").distinct()
+    manifest = store.read("_manifest", MONTH_MANIFEST)
+    touched_months = touched.select(F.col("order_month").alias("_tm"))
+    kept = manifest.join(touched_months, F.col("order_month").eqNullSafe(F.col("_tm")), "left_anti")
+    store.replace("_manifest", kept.unionByName(written.withColumn("revision", F.lit(revision))))
 
 
 def partition_report(spark: SparkSession, path: str) -> DataFrame:
     """Fact rows and distinct orders per stored order month."""
-    return spark.read.schema(PARTITIONED_FACT).parquet(path).groupBy("order_month").agg(
+    return read_partitioned_fact(spark, path).groupBy("order_month").agg(
         F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
         F.count_distinct("order_number").cast("bigint").alias("orders"),
     )

@@ -13,9 +13,9 @@ write leaves the previous version current.  Appends add files to the current
 version through the same commit protocol.  Old versions are kept; pruning them
 is an operator's decision.
 
-A month-partitioned layout is provided for the fact (:func:`write_partitions`):
-only the month folders whose rows changed are rewritten, and months left
-empty are removed.
+Nothing written is ever modified or deleted: a replace adds a version, an
+append adds files.  (The month-partitioned fact in ``kolam.plans.warehouse``
+follows the same rule with revision folders and a versioned month manifest.)
 """
 
 from __future__ import annotations
@@ -44,13 +44,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def remove_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the current run."""
-    fs, jpath = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
 def _versions(spark: SparkSession, table_path: str) -> list[str]:
     return [d for d in list_dirs(spark, table_path) if d.startswith(VERSION_PREFIX) and d[1:].isdigit()]
 
@@ -103,16 +96,3 @@ class TableStore:
             self.replace(name, df)
             return
         df.select(*[f.name for f in schema.fields]).write.mode("append").parquet(version)
-
-
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Rewrite the partitions of ``path`` that ``df`` covers, leaving others untouched.
-
-    ``df`` holds the complete new rows of every partition to rewrite.  With
-    dynamic partition overwrite, Spark replaces exactly those partition
-    folders, each atomically at job commit.
-    """
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col)
-       .parquet(path))

@@ -10,8 +10,8 @@ Two patterns are used:
 * **State-store aggregation** (line totals, latest customer state, payments
   per day, daily review ratings, orders awaiting an invoice): Spark keeps per-key state across batches
   and emits only keys changed by a batch (``update`` mode); ``foreachBatch``
-  records those rows in a :class:`KeyedLog`, one folder per batch id, so a
-  batch costs O(changed keys) to write and a replay rewrites the same folder.
+  records those rows in a :class:`KeyedLog`, one write-once folder per batch
+  id, so a batch costs O(changed keys) to write and a replay writes nothing new.
 * **Landing and recompute** (fact upsert, review ingest): each batch is first written to a folder named by its batch id
   (a replay overwrites the same folder), then the keys it touches are
   recomputed from everything landed so far and recorded in the output log.
@@ -207,14 +207,17 @@ def stream_dim_customer_append(spark: SparkSession, landing: str, root: str, che
 # --- landing and recompute ----------------------------------------------------
 
 class Landed:
-    """Micro-batches written under ``root/<table>/batch_id=<n>``; a replay overwrites its own folder."""
+    """Micro-batches written once under ``root/<table>/batch_id=<n>``; a replayed
+    batch whose folder is complete writes nothing (it would write the same rows)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def land(self, table: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{table}/batch_id={batch_id}")
+        target = f"{self.root}/{table}/batch_id={batch_id}"
+        if not path_exists(self.spark, f"{target}/_SUCCESS"):
+            df.write.mode("append").parquet(target)
 
     def read(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         path = f"{self.root}/{table}"
