@@ -5,10 +5,10 @@ single-partition window: rows are range-partitioned on the sort key, numbered
 inside each partition, and each partition's offset comes from the per-
 partition counts (one small row per partition).
 
-``running_sum_by_bucket`` computes a per-key running total in two levels:
-inside (key, bucket) groups, plus the sum of earlier buckets of the key.  A
-key holding a third of all rows is then spread over its buckets instead of
-landing in one task.
+``running_sums`` computes per-key running totals in two levels: rows are
+range-partitioned on (key, order) into chunks, totals run inside each chunk,
+and each chunk adds the totals of the key's earlier chunks.  A key holding a
+third of all rows is then spread over many tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -52,39 +52,6 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     )
 
 
-def running_sums_by_bucket(df: DataFrame, key: str, bucket: Column, order: list[Column],
-                           sums: dict[str, str]) -> DataFrame:
-    """Per ``key``, running sums (in ``order``) of several columns: ``sums`` maps
-    output name to input column.  ``bucket`` is a coarse, order-compatible slice
-    of the sort order (for example the month of a date)."""
-    staged = df.withColumn("_bucket", bucket)
-    within = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = staged.groupBy(key, "_bucket").agg(*[F.sum(v).alias(f"_b_{o}") for o, v in sums.items()])
-    offsets = per_bucket.select(
-        key, "_bucket", *[F.coalesce(F.sum(f"_b_{o}").over(earlier), F.lit(0)).alias(f"_o_{o}") for o in sums])
-    result = staged
-    for o, v in sums.items():
-        result = result.withColumn(f"_r_{o}", F.sum(v).over(within))
-    result = result.join(offsets, [key, "_bucket"], "left")
-    for o in sums:
-        result = result.withColumn(o, F.col(f"_o_{o}") + F.col(f"_r_{o}"))
-    return result.drop("_bucket", *[f"_r_{o}" for o in sums], *[f"_o_{o}" for o in sums])
-
-
-def running_sum_by_bucket(df: DataFrame, key: str, bucket: Column, order: list[Column],
-                          value: str, out: str, seq: str | None = None) -> DataFrame:
-    """Per ``key``, the running sum of ``value`` (and optionally a 1-based ``seq``)."""
-    sums = {out: value}
-    if seq:
-        df = df.withColumn("_one", F.lit(1))
-        sums[seq] = "_one"
-    result = running_sums_by_bucket(df, key, bucket, order, sums)
-    if seq:
-        result = result.withColumn(seq, F.col(seq).cast("int")).drop("_one")
-    return result
-
-
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
                     rank: str = "rank", spread: int = 64, spread_key: Column | None = None) -> DataFrame:
     """The first ``k`` rows of each group in ``order`` (a total order), ranked 1..k.
@@ -151,3 +118,28 @@ def next_in_order(chunked: DataFrame, key: str, order: list[Column], col: str, o
     joined = staged.join(carried, [key, "_chunk"], "left")
     return joined.withColumn(out, F.when(F.col("_is_last"), F.col("_next_first")).otherwise(F.col("_lead"))).drop(
         "_lead", "_is_last", "_next_first")
+
+
+def running_sums(df: DataFrame, key: str, order: list[Column], sums: dict[str, str],
+                 count: str | None = None) -> DataFrame:
+    """Per ``key``, running sums in ``order`` (ascending columns, ending in a
+    tie-breaker): ``sums`` maps output name to input column; ``count`` names an
+    optional 1-based running row number."""
+    staged = df.withColumn("_one", F.lit(1)) if count else df
+    sums = {**sums, count: "_one"} if count else dict(sums)
+    chunked = ordered_chunks(staged, key, order)
+    local, across = chunk_windows(key, order)
+    frame = local.rowsBetween(Window.unboundedPreceding, 0)
+    per_chunk = chunked.groupBy(key, "_chunk").agg(*[F.sum(v).alias(f"_c_{o}") for o, v in sums.items()])
+    offsets = per_chunk.select(key, "_chunk", *[
+        F.coalesce(F.sum(f"_c_{o}").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"_o_{o}")
+        for o in sums])
+    result = chunked
+    for o, v in sums.items():
+        result = result.withColumn(f"_r_{o}", F.sum(v).over(frame))
+    result = result.join(offsets, [key, "_chunk"], "left")
+    for o in sums:
+        result = result.withColumn(o, F.col(f"_o_{o}") + F.col(f"_r_{o}"))
+    if count:
+        result = result.withColumn(count, F.col(count).cast("int"))
+    return result.drop("_chunk", "_one", *[f"_r_{o}" for o in sums], *[f"_o_{o}" for o in sums])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kolam import schemas
 from kolam.functions.dates import is_weekend, lag_days, month_key
 from kolam.operators.orders import aging_bucket, first_payments, invoices_of_known_orders, order_values
-from kolam.operators.ranking import global_positions, running_sum_by_bucket
+from kolam.operators.ranking import global_positions, running_sums
 from kolam.sources.tables import read_table
 
 RFM_AS_OF = dt.date(2024, 12, 31)
@@ -149,14 +149,14 @@ def customer_payment_behaviour(spark: SparkSession, base: str) -> DataFrame:
 def customer_running_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Each customer's cumulative spend order by order (by date, then order number).
 
-    Running totals are computed per (customer, month) and offset by the
-    customer's earlier months, so a very large customer is spread over many
-    tasks rather than one.
+    Orders are range-partitioned on (customer, date, order number); totals run
+    within each chunk and add the customer's earlier chunks, so a very large
+    customer is spread over many tasks rather than one.
     """
     orders = order_values(_dated_customer_orders(spark, base), _t(spark, base, "order_lines"))
-    out = running_sum_by_bucket(
-        orders, "customer_id", month_key("date"), [F.col("date"), F.col("order_number")],
-        "value", "cumulative_value", seq="order_seq",
+    out = running_sums(
+        orders, "customer_id", [F.col("date"), F.col("order_number")],
+        {"cumulative_value": "value"}, count="order_seq",
     )
     return out.select(
         "order_number", "customer_id", "date", F.col("order_seq").cast("int"),

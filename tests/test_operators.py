@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from kolam.operators.ranking import global_positions, running_sums_by_bucket, top_k_per_group
+from kolam.operators.ranking import global_positions, running_sums, top_k_per_group
 from kolam.operators.sketches import heavy_hitter_estimates
 
 
@@ -27,12 +27,13 @@ def test_global_positions(spark):
 def test_running_sums(spark):
     rows = _skewed()
     df = spark.createDataFrame(rows, "k long, t long, v long, id long")
-    out = running_sums_by_bucket(df, "k", F.floor(F.col("t") / 50), [F.col("t"), F.col("id")], {"run": "v"})
-    got = {r.id: r.run for r in out.collect()}
-    want, acc = {}, collections.Counter()
+    out = running_sums(df, "k", [F.col("t"), F.col("id")], {"run": "v"}, count="seq")
+    got = {r.id: (r.run, r.seq) for r in out.collect()}
+    want, acc, seq = {}, collections.Counter(), collections.Counter()
     for k, t, v, i in sorted(rows, key=lambda r: (r[0], r[1], r[3])):
         acc[k] += v
-        want[i] = acc[k]
+        seq[k] += 1
+        want[i] = (acc[k], seq[k])
     assert got == want
 
 
