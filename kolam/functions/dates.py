@@ -57,6 +57,13 @@ def days_since_day_start(day: Column | str, ts: Column | str) -> Column:
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
 
 
+def recorded_after(day: Column | str, ts: Column | str, days: int = 1) -> Column:
+    """True when instant ``ts`` is more than ``days`` whole days (of 24 hours) after
+    00:00 UTC of ``day``."""
+    start = F.unix_date(_c(day)).cast("long") * F.lit(MICROS_PER_DAY)
+    return F.unix_micros(_c(ts)) - start > F.lit(days * MICROS_PER_DAY)
+
+
 def utc_day(ts: Column | str) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

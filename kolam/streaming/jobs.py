@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kolam import schemas
-from kolam.functions.dates import utc_day, utc_midnight
+from kolam.functions.dates import recorded_after, utc_day
 from kolam.operators import facts
 from kolam.operators import reviews as rv
 from kolam.operators.incremental import with_keys
@@ -134,7 +134,7 @@ def stream_payments_daily(spark: SparkSession, landing: str, root: str, checkpoi
     counts_log = KeyedLog(spark, f"{root}/payments_counts", ["date"], _PAY_COUNTS)
     invoices_log = KeyedLog(spark, f"{root}/payments_invoices", ["date"], _PAY_INVOICES)
     pays = read_landing(spark, landing, schemas.PAYMENTS, files_per_batch).where(F.col("date").isNotNull())
-    late = F.col("created_at") > utc_midnight("date") + F.expr("INTERVAL 1 DAY")
+    late = recorded_after("date", "created_at", 1)
     counts = pays.groupBy("date").agg(
         F.count(F.lit(1)).alias("payments"), F.count(F.when(late, 1)).alias("recorded_late"))
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(log_batches(counts_log)), f"{checkpoint}/counts")

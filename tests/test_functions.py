@@ -63,3 +63,18 @@ def test_rating_and_time_parsing(spark):
     assert out[0].r == 5 and out[0].t == expected_t
     assert out[1].r == 4 and out[1].t == expected_t - 5_000_000
     assert [r.r for r in out[2:]] == [None, None, None] and [r.t for r in out[2:]] == [None, None, None]
+
+
+def test_day_arithmetic_ignores_session_time_zone(spark):
+    # 2024-03-10 is a daylight-saving switch in the America/Los_Angeles zone.
+    day = dt.date(2024, 3, 10)
+    just_over = dt.datetime(2024, 3, 11, 0, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(day, just_over)], "d date, t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = df.select(dates.recorded_after("d", "t").alias("late"), dates.days_since_day_start("d", "t").alias("n"),
+                        dates.utc_day("t").alias("u")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row.late, row.n, row.u) == (True, 1, dt.date(2024, 3, 11))
