@@ -58,9 +58,13 @@ def known_customer_ids(customers: DataFrame) -> DataFrame:
     return customers.select(F.col("id").alias("known_id")).where(F.col("known_id").isNotNull()).distinct()
 
 
-def order_snapshot(source: Source, payment_lag: str = "payment") -> DataFrame:
+def order_snapshot(source: Source, payment_lag: str = "payment", line_totals: DataFrame | None = None) -> DataFrame:
     """Build the 11-column fact for every order of ``source``.
 
+    ``line_totals`` (order_number, total_quantity, total_usd_amount) may be
+    given instead of summing ``source.order_lines``, e.g. when lines arrive
+    already summed per order.
+
     ``payment_lag="payment"`` measures invoice-to-payment days;
     ``"order_to_invoice"`` repeats the order-to-invoice lag in that column, for
     compatibility with warehouses loaded that way.
@@ -73,9 +77,9 @@ def order_snapshot(source: Source, payment_lag: str = "payment") -> DataFrame:
         .join(known, F.col("customer_id") == F.col("known_id"), "left")
         .select("order_number", F.col("known_id").alias("customer_id"), "order_date")
     )
-    totals = order_line_totals(source.order_lines).select(
-        "order_number", "total_quantity", "total_usd_amount"
-    )
+    if line_totals is None:
+        line_totals = order_line_totals(source.order_lines)
+    totals = line_totals.select("order_number", "total_quantity", "total_usd_amount")
     invoices = source.invoices.select(
         "invoice_number", "order_number", F.col("date").alias("invoice_date")
     )
@@ -114,9 +118,10 @@ def open_order_numbers(fact: DataFrame) -> DataFrame:
     return fact.where(is_open()).select("order_number")
 
 
-def snapshot_of(source: Source, orders: DataFrame, payment_lag: str = "payment") -> DataFrame:
+def snapshot_of(source: Source, orders: DataFrame, payment_lag: str = "payment",
+                line_totals: DataFrame | None = None) -> DataFrame:
     """Fact rows of the given subset of the source's orders."""
-    return order_snapshot(replace(source, orders=orders), payment_lag)
+    return order_snapshot(replace(source, orders=orders), payment_lag, line_totals)
 
 
 def new_order_rows(fact: DataFrame, source: Source, payment_lag: str = "payment") -> DataFrame:

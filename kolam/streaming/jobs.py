@@ -249,6 +249,11 @@ def _wide_columns(tables: dict[str, T.StructType]) -> dict[str, T.DataType]:
     return cols
 
 
+LINE_PARTIALS = T.StructType([
+    T.StructField("order_number", T.StringType()), T.StructField("quantity", T.LongType()),
+    T.StructField("amount", schemas.TOTAL_MONEY),
+])
+
 FACT_TABLES = {
     "customers": schemas.CUSTOMERS,
     "customer_orders": schemas.CUSTOMER_ORDERS,
@@ -263,9 +268,10 @@ def stream_fact_upsert(spark: SparkSession, landings: dict[str, str], root: str,
     """Keep the accumulating fact current as the five source tables arrive.
 
     ``landings`` maps each source table name to its landing folder.  Every
-    batch lands its rows, finds the orders they touch (a payment through its
-    invoice, a customer through its orders), rebuilds those orders' fact rows
-    from everything landed and replaces them in the stored fact.
+    batch lands its rows (order lines already summed per order), finds the
+    orders they touch (a payment through its invoice, a customer through its
+    orders), rebuilds those orders' fact rows from everything landed and
+    records them in the stored fact.
     """
     log = KeyedLog(spark, f"{root}/fact_order_accumulating", ["order_number"], schemas.FACT_ORDER)
     landed = Landed(spark, f"{root}/_landed")
@@ -279,11 +285,15 @@ def stream_fact_upsert(spark: SparkSession, landings: dict[str, str], root: str,
         batch = batch.persist()
         for table, schema in FACT_TABLES.items():
             part = _unwrap(batch, table, schema)
+            if table == "order_lines":
+                # Lines are only ever used summed per order: land one partial row per order.
+                part = part.groupBy("order_number").agg(
+                    F.sum("quantity").alias("quantity"), F.sum(facts.line_amount()).alias("amount"))
             if not part.isEmpty():
                 landed.land(table, part, batch_id)
         src = Source(**{field: landed.read(table, FACT_TABLES[table]) for field, table in (
-            ("customers", "customers"), ("orders", "customer_orders"), ("order_lines", "order_lines"),
-            ("invoices", "invoices"), ("payments", "payments"))})
+            ("customers", "customers"), ("orders", "customer_orders"), ("invoices", "invoices"),
+            ("payments", "payments"))}, order_lines=None)
         touched_invoices = _unwrap(batch, "payments", schemas.PAYMENTS).select("invoice_number")
         touched_customers = _unwrap(batch, "customers", schemas.CUSTOMERS).select(F.col("id").alias("customer_id"))
         affected = (
@@ -294,7 +304,13 @@ def stream_fact_upsert(spark: SparkSession, landings: dict[str, str], root: str,
             .unionByName(with_keys(src.orders, touched_customers, "customer_id").select("order_number"))
             .where(F.col("order_number").isNotNull()).distinct()
         )
-        rebuilt = facts.snapshot_of(src, with_keys(src.orders, affected, "order_number"))
+        line_totals = (
+            with_keys(landed.read("order_lines", LINE_PARTIALS), affected, "order_number")
+            .groupBy("order_number").agg(
+                F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
+                F.coalesce(F.sum("amount"), F.lit(0)).cast(schemas.TOTAL_MONEY).alias("total_usd_amount"))
+        )
+        rebuilt = facts.snapshot_of(src, with_keys(src.orders, affected, "order_number"), line_totals=line_totals)
         log.write(rebuilt, batch_id, touched=affected)
         batch.unpersist()
 
