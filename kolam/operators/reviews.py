@@ -37,13 +37,20 @@ PARSED_COLUMNS = ["record_id", "received_at", "order_number", "product_id", "cus
 CLEAN_COLUMNS = ["record_id", "product_id", "customer_id", "rating", "text", "clean", "tokens", "content_tokens"]
 
 
-def payload_reason(payload: Column) -> Column:
-    """Why a payload cannot be used, or NULL when it is a usable review object."""
+def payload_reason(payload: Column, review_id: Column | None = None) -> Column:
+    """Why a payload cannot be used, or NULL when it is a usable review object.
+
+    Well-formedness is checked strictly by parsing the payload wrapped in an
+    object (trailing text makes the wrapper malformed); a well-formed payload
+    whose first non-blank character is ``{`` is an object.  ``review_id`` may
+    come from a parse the caller already made; otherwise it is parsed here.
+    """
     trimmed = F.trim(payload)
     wrapped = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), "v string")
     well_formed = wrapped.getField("v").isNotNull() | (trimmed == "null")
-    is_object = well_formed & F.json_object_keys(payload).isNotNull()
-    review_id = F.from_json(payload, "review_id bigint").getField("review_id")
+    is_object = well_formed & payload.rlike(r"^\s*\{")
+    if review_id is None:
+        review_id = F.from_json(payload, "review_id bigint").getField("review_id")
     return (
         F.when(payload.isNull() | (trimmed == "") | ~well_formed, F.lit("malformed"))
         .when(~is_object, F.lit("not_object"))
@@ -66,10 +73,11 @@ def payload_time(raw: Column) -> Column:
 
 def classify_records(records: DataFrame) -> DataFrame:
     """Every raw record with its quarantine ``reason`` (NULL when valid) and parsed fields."""
-    return records.select(
+    parsed = records.select("record_id", "payload", "received_at", F.from_json("payload", PAYLOAD_SCHEMA).alias("j"))
+    return parsed.select(
         "record_id", "payload", "received_at",
-        payload_reason(F.col("payload")).alias("reason"),
-        F.from_json("payload", PAYLOAD_SCHEMA).alias("j"),
+        payload_reason(F.col("payload"), F.col("j.review_id")).alias("reason"),
+        "j",
     )
 
 

@@ -8,11 +8,11 @@ same checkpoint resumes after the last committed batch.
 Two patterns are used:
 
 * **State-store aggregation** (line totals, latest customer state, payments
-  per day, daily review ratings, orders awaiting an invoice): Spark keeps per-key state across batches
+  per day, daily review ratings, review ingest, orders awaiting an invoice): Spark keeps per-key state across batches
   and emits only keys changed by a batch (``update`` mode); ``foreachBatch``
   records those rows in a :class:`KeyedLog`, one write-once folder per batch
   id, so a batch costs O(changed keys) to write and a replay writes nothing new.
-* **Landing and recompute** (fact upsert, review ingest): each batch is first written to a folder named by its batch id
+* **Landing and recompute** (fact upsert): each batch is first written to a folder named by its batch id
   (a replay overwrites the same folder), then the keys it touches are
   recomputed from everything landed so far and recorded in the output log.
   A row arriving before its parent takes effect when the parent arrives,
@@ -151,36 +151,50 @@ def payments_daily_table(logs: tuple[KeyedLog, KeyedLog]) -> DataFrame:
         "date", "payments", F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"), "recorded_late")
 
 
-DAILY_RATINGS = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("reviews", T.LongType()),
-    T.StructField("rated", T.LongType()), T.StructField("rating_sum", T.LongType()),
+REVIEW_DAYS = T.StructType([
+    T.StructField("record_id", T.LongType()), T.StructField("day", T.DateType()),
+    T.StructField("rating", T.IntegerType()),
 ])
 
 
+def _first_valid_copies(records: DataFrame) -> DataFrame:
+    """Streaming state per valid record id: its first copy by (received_at, payload).
+
+    Emitted (update mode) when a record first appears or a copy received
+    earlier arrives later, so the result does not depend on arrival order.
+    """
+    valid = rv.classify_records(records).where(F.col("reason").isNull() & F.col("record_id").isNotNull())
+    return valid.groupBy("record_id").agg(F.min(F.struct("received_at", "payload")).alias("w")).select(
+        "record_id", F.col("w.received_at").alias("received_at"), F.col("w.payload").alias("payload"))
+
+
 def stream_daily_review_ratings(spark: SparkSession, landing: str, root: str, checkpoint: str,
                                 files_per_batch: int = 1) -> KeyedLog:
     """Daily review volume and rating by review time, late records included.
 
-    Valid records are kept once (the first arrival of each record id, held in
-    the de-duplication state), then counted per UTC day of their review time.
+    Each valid record counts once, in its first copy by (received_at,
+    payload); the per-record day and rating are kept in a keyed log and
+    :func:`daily_ratings_table` sums them per UTC day.
     """
-    log = KeyedLog(spark, f"{root}/daily_ratings", ["day"], DAILY_RATINGS)
-    records = read_landing(spark, landing, schemas.REVIEW_RECORDS, files_per_batch)
-    classified = rv.classify_records(records).where(F.col("reason").isNull())
-    first = classified.dropDuplicates(["record_id"])
-    day = utc_day(rv.payload_time(F.col("j.created_at")))
-    rating = rv.rating_value(F.col("j.rating"))
-    daily = first.select(day.alias("day"), rating.alias("rating")).where(F.col("day").isNotNull()).groupBy("day").agg(
-        F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("rated"),
-        F.coalesce(F.sum("rating"), F.lit(0)).cast("bigint").alias("rating_sum"))
-    run_to_end(daily.writeStream.outputMode("update").foreachBatch(log_batches(log)), checkpoint)
+    log = KeyedLog(spark, f"{root}/review_days", ["record_id"], REVIEW_DAYS)
+    firsts = _first_valid_copies(read_landing(spark, landing, schemas.REVIEW_RECORDS, files_per_batch))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        j = F.from_json("payload", rv.PAYLOAD_SCHEMA)
+        rows = batch.select("record_id", j.alias("j")).select(
+            "record_id", utc_day(rv.payload_time(F.col("j.created_at"))).alias("day"),
+            rv.rating_value(F.col("j.rating")).alias("rating"))
+        log.write(rows, batch_id)
+
+    run_to_end(firsts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return log
 
 
 def daily_ratings_table(log: KeyedLog) -> DataFrame:
-    t = log.read()
-    return t.select("day", "reviews", "rated",
-                    F.try_divide(F.col("rating_sum"), F.col("rated")).cast("double").alias("avg_rating"))
+    """Reviews, rated reviews and mean rating per UTC day of review time."""
+    return log.read().where(F.col("day").isNotNull()).groupBy("day").agg(
+        F.count(F.lit(1)).cast("bigint").alias("reviews"), F.count("rating").cast("bigint").alias("rated"),
+        F.avg("rating").cast("double").alias("avg_rating"))
 
 
 def stream_dim_customer_append(spark: SparkSession, landing: str, root: str, checkpoint: str,
@@ -359,28 +373,40 @@ def stream_orders_awaiting_invoice(spark: SparkSession, orders_landing: str, inv
 
 
 def stream_review_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                         files_per_batch: int = 1) -> TableStore:
+                         files_per_batch: int = 1) -> KeyedLog:
     """Continuously clean the raw review feed; quarantine bad payloads with a reason.
 
-    A record id already ingested by an earlier batch is not ingested again;
-    within a batch the first received valid row of a record wins.
+    Two queries read the landing folder: a stateless one lands invalid rows
+    in the quarantine, batch by batch; the other keeps each valid record's
+    first copy by (received_at, payload) in the state store and records the
+    cleaned row in a keyed log, once per record id, replaced only if a copy
+    received earlier turns up later.
     """
     landed = Landed(spark, root)
+    log = KeyedLog(spark, f"{root}/reviews_clean", ["record_id"], _CLEAN)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        classified = rv.classify_records(batch).persist()
-        landed.land("review_quarantine", rv.quarantined(classified), batch_id)
-        earlier = landed.read("reviews_clean", _CLEAN, before=batch_id).select("record_id")
-        fresh = rv.with_clean_text(rv.parsed_reviews(classified)).select(*rv.CLEAN_COLUMNS).join(
-            earlier, "record_id", "left_anti")
-        landed.land("reviews_clean", fresh, batch_id)
-        classified.unpersist()
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        landed.land("review_quarantine", rv.quarantined(rv.classify_records(batch)), batch_id)
+
+    def clean(batch: DataFrame, batch_id: int) -> None:
+        parsed = batch.select("record_id", "received_at", "payload", F.lit(None).cast("string").alias("reason"),
+                              F.from_json("payload", rv.PAYLOAD_SCHEMA).alias("j"))
+        log.write(rv.with_clean_text(rv.parsed_reviews(parsed)).select(*rv.CLEAN_COLUMNS), batch_id)
 
     records = read_landing(spark, landing, schemas.REVIEW_RECORDS, files_per_batch)
-    run_to_end(records.writeStream.foreachBatch(write), checkpoint)
-    return TableStore(spark, root)
+    run_to_end(records.writeStream.foreachBatch(quarantine), f"{checkpoint}/quarantine")
+    run_to_end(_first_valid_copies(records).writeStream.outputMode("update").foreachBatch(clean), f"{checkpoint}/clean")
+    return log
+
 
+def quarantined_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return Landed(spark, root).read("review_quarantine", QUARANTINE)
 
+
+QUARANTINE = T.StructType([
+    T.StructField("record_id", T.LongType()), T.StructField("payload", T.StringType()),
+    T.StructField("received_at", T.TimestampType()), T.StructField("reason", T.StringType()),
+])
 _CLEAN = T.StructType([
     T.StructField("record_id", T.LongType()), T.StructField("product_id", T.LongType()),
     T.StructField("customer_id", T.LongType()), T.StructField("rating", T.IntegerType()),
@@ -388,7 +414,3 @@ _CLEAN = T.StructType([
     T.StructField("tokens", T.ArrayType(T.StringType())),
     T.StructField("content_tokens", T.ArrayType(T.StringType())),
 ])
-
-
-def ingested_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return Landed(spark, root).read("reviews_clean", _CLEAN)
