@@ -115,3 +115,25 @@ def test_refresh_on_disk_is_repeatable(spark, source, tmp_path):
     again = refresh_warehouse(spark, as_of(source, "2022-08-15"), root, "2022-08-15")
     for name, schema in schemas.WAREHOUSE_SCHEMAS.items():
         assert sorted(map(tuple, again.read(name, schema).collect()), key=str) == snapshot[name]
+
+
+def test_partitioned_fact_drops_emptied_month_and_keeps_files(spark, source, tmp_path):
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+
+    from kolam.plans.warehouse import partition_report, read_partitioned_fact, refresh_partitioned_fact
+    from kolam.sources.storage import list_dirs
+
+    path = str(tmp_path / "fact")
+    refresh_partitioned_fact(spark, as_of(source, "2022-08-11"), path)
+    first = {r.order_month for r in partition_report(spark, path).collect()}
+    assert first == {202112, 202208}
+    # O5 (the only order of 2021-12, still open) disappears from the source before the second load.
+    later = as_of(source, "2022-08-15")
+    later = replace(later, orders=later.orders.where(F.col("order_number") != "O5"))
+    refresh_partitioned_fact(spark, later, path)
+    assert {r.order_month for r in partition_report(spark, path).collect()} == {202208}
+    expected = {r for r in AFTER_RUN_2 if r[4] != "O5"}
+    assert _rows(read_partitioned_fact(spark, path).drop("order_month")) == expected
+    assert len([d for d in list_dirs(spark, path) if d.startswith("rev-")]) == 2
