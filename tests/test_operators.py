@@ -64,3 +64,32 @@ def test_heavy_hitter_bounds(spark):
         assert exact[item] - n / (k + 1) <= est <= exact[item]
     for item in (1, 2, 3):
         assert item in got
+
+
+def test_kmeans_matches_plain_lloyd(spark):
+    import math
+
+    import numpy as np
+
+    from kolam.plans.models import kmeans_segments
+
+    rnd = random.Random(11)
+    # Made-up customer features in three loose groups, plus a hot group of identical rows.
+    rows = [(i, float(rnd.randint(0, 9000)), rnd.gauss(c, 0.4), rnd.gauss(-c, 0.3), rnd.gauss(c * 2, 0.5))
+            for i, c in ((i, rnd.choice([0.0, 1.5, 3.0])) for i in range(1, 600))]
+    rows += [(1000 + i, 5.0, 0.5, 0.5, 0.5) for i in range(200)]
+    df = spark.createDataFrame(rows, "customer_id long, monetary double, x0 double, x1 double, x2 double")
+    got = {r.customer_id: r.cluster for r in kmeans_segments(df).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    X = np.array([r[2:] for r in ordered])
+    n = len(X)
+    C = np.array([X[math.ceil((2 * i + 1) * n / 8) - 1] for i in range(4)])
+    prev = None
+    for _ in range(100):
+        a = np.sqrt(((X[:, None, :] - C[None]) ** 2).sum(-1)).argmin(1)
+        if prev is not None and (a == prev).all():
+            break
+        prev = a
+        C = np.array([X[a == i].mean(0) if (a == i).any() else C[i] for i in range(4)])
+    a = np.sqrt(((X[:, None, :] - C[None]) ** 2).sum(-1)).argmin(1)
+    assert got == {r[0]: int(c) for r, c in zip(ordered, a)}
