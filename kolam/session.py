@@ -54,13 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            # DataFrame.checkpoint() writes to the context's folder; point it at the shared one.
+            spark.sparkContext.setCheckpointDir(str(root))
         return str(root).rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="kolam-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kolam-"))
+    return str(spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
