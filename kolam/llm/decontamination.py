@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from kolam.llm.frames import column
 from kolam.llm.repeats import spaced
 from kolam.llm.text_arrays import (
-    _sliding,
     ascii_lower,
     binary_array,
     byte_table,
     row_slices,
     run_hashes,
+    sliding,
     text_buffer,
     word_hashes,
     word_spans,
@@ -50,7 +50,7 @@ def _passages(batches: Iterator[pa.RecordBatch], window: int, gram: int, known:
             words.append(length)
             picked = []
             for size in range(1, window + 1) if known is None else known[1]:
-                lowest = _sliding(run_hashes(hashes, 1, gram), window - gram + 1, np.minimum) if size == window and len(hashes) >= window else run_hashes(hashes, 1, size)
+                lowest = sliding(run_hashes(hashes, 1, gram), window - gram + 1, np.minimum) if size == window and len(hashes) >= window else run_hashes(hashes, 1, size)
                 if known is None and size < window:
                     at = rows[:-1][length == size]
                 else:

@@ -11,7 +11,8 @@ search goes in two rounds, and no round sends more than it must:
 2. *Contexts.*  Around each remaining sample the text of all passages that can
    hold it travels to the sample's part, where the passages are compared.
 
-Copies within a task are settled there, and only one of them travels.  A context
+Exact copies of a whole text are set aside first.  Equal contexts within a task
+are settled there, and only one of them travels.  A context
 is keyed by well over half a passage, not by the sample alone, so that a phrase
 which very many documents share spreads over the parts by what surrounds it.
 """
@@ -37,11 +38,14 @@ from kolam.llm.text_arrays import (
     run_hashes,
     text_buffer,
     unpack,
+    sliding,
     window_minima,
     word_hashes,
     word_spans,
 )
 
+#: Instead of a run of passages: all of them.
+COPY = -1
 RESULT = "n_letters BIGINT, n_removed BIGINT, n_spans BIGINT, kept BINARY"
 
 
@@ -145,15 +149,21 @@ class RepeatSearch:
     def around(self, base: np.ndarray, covers: int, rows: np.ndarray, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
         """(row, first letter, end, key) of each sample's contexts: one for the passages that
         begin near it, keyed by what follows it in all of them, and one for the others,
-        keyed by what comes before it in all of them."""
-        half = self.reach // 2
+        keyed by what comes before it in all of them.  Only passages whose lowest hash is
+        the sample's count."""
+        half, grams = self.reach // 2, run_hashes(base, covers, self.gram)
+        lowest = sliding(grams, self.reach, np.minimum)
+        begin = at[:, None] - np.arange(self.reach)
+        own = (begin >= rows[row][:, None]) & (begin + self.length <= rows[row + 1][:, None])
+        own &= lowest[np.clip(begin, 0, len(lowest) - 1)] == grams[at][:, None]
         after, before = run_hashes(base, covers, self.length - half), run_hashes(base, covers, self.gram + half + 1)
-        near, far = at + self.length - half <= rows[row + 1], at - half - 1 >= rows[row]
-        low = np.concatenate([np.maximum(at - half, rows[row])[near], np.maximum(at - self.reach + 1, rows[row])[far]])
-        high = np.concatenate([np.minimum(at + self.length, rows[row + 1])[near], np.minimum(at - half - 1 + self.length, rows[row + 1])[far]])
-        row, key = np.concatenate([row[near], row[far]]), np.concatenate([after[at[near]], before[at[far] - half - 1]])
-        fits = high - low >= self.length
-        return row[fits], low[fits], high[fits], key[fits]
+        near, far = own[:, :half + 1], own[:, half + 1:]
+        out = []
+        for some, back, keys, key_back in ((near, 0, after, 0), (far, half + 1, before, half + 1)):
+            has = np.flatnonzero(some.any(axis=1))
+            newest, oldest = some[has].argmax(axis=1), some.shape[1] - 1 - some[has][:, ::-1].argmax(axis=1)
+            out.append((row[has], at[has] - back - oldest, at[has] - back - newest + self.length, keys[at[has] - key_back]))
+        return tuple(map(np.concatenate, zip(*out, strict=True)))
 
     def repeated(self, table: pa.Table) -> pa.Table:
         """Round 2, per part: runs of passages that a smaller id has too."""
@@ -190,10 +200,13 @@ class RepeatSearch:
             out: list[tuple[np.ndarray, ...]] = []
             for first, last, (starts, stops, rows, _, _), data in self.slices(batch, text):
                 mine = slice(*np.searchsorted(row_of, [first, last]))
-                begin = rows[row_of[mine] - first] + values[mine] // 256
+                row, value = row_of[mine] - first, values[mine]
+                begin = np.where(value == COPY, rows[row], rows[row] + value // 256)
+                end = np.where(value == COPY, rows[row + 1], begin + value % 256 - 1 + self.length)
+                begin = np.where((value == COPY) & (end - begin < self.length), end, begin)
                 edge = np.zeros(rows[-1] + 1, np.int32)
                 np.add.at(edge, begin, 1)
-                np.add.at(edge, begin + values[mine] % 256 - 1 + self.length, -1)
+                np.add.at(edge, end, -1)
                 gone = np.cumsum(edge[:-1]) > 0
                 if whole_characters and self.separator is None:
                     gone = whole_character_mask(data, gone)
@@ -277,19 +290,21 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch, doc_id: str, text: str
     keys = [column(doc_id).cast("long").alias("id"), column(text_hash).alias("text_hash")]
 
     def per_part(blocks: DataFrame, function: Callable, value: str) -> DataFrame:
-        found = blocks.groupBy("part").applyInArrow(lambda table: function(table), f"id BIGINT, text_hash BIGINT, {value} BIGINT")
-        return found.groupBy("id", "text_hash").agg(F.collect_list(value).alias("_values"))
+        return blocks.groupBy("part").applyInArrow(lambda table: function(table), f"id BIGINT, text_hash BIGINT, {value} BIGINT")
 
     def joined(found: DataFrame) -> DataFrame:
-        found = found.select(column("id").alias("_id"), column("text_hash").alias("_text_hash"), column("_values").alias("_found"))
+        found = found.toDF("_id", "_text_hash", "_value").groupBy("_id", "_text_hash").agg(F.collect_list("_value").alias("_found"))
         both = rows.join(found, (column(doc_id).cast("long") == F.col("_id")) & (column(text_hash) == F.col("_text_hash")), "left")
         return both.select(*[rows[f"`{c}`"] for c in rows.columns], F.col("_found").alias(places))
 
-    samples = rows.where(column(doc_id).isNotNull()).select(*keys, column(text).alias("text")).mapInArrow(
-        lambda batches: search.samples(batches, parts), "part INT, block BINARY")
+    texts = rows.where(column(doc_id).isNotNull()).select(*keys, F.xxhash64(F.lit(1), column(text)).alias("second_hash"))
+    firsts = texts.groupBy("text_hash", "second_hash").agg(F.min("id").alias("first"))
+    copies = texts.join(firsts, ["text_hash", "second_hash"]).where("id > first").select("id", "text_hash", F.lit(COPY).cast("long").alias("run")).distinct()
+    originals = joined(copies).where(column(places).isNull() & column(doc_id).isNotNull())
+    samples = originals.select(*keys, column(text).alias("text")).mapInArrow(lambda batches: search.samples(batches, parts), "part INT, block BINARY")
     with_places = joined(per_part(samples, search.shared, "place"))
     contexts = with_places.mapInArrow(lambda batches: search.contexts(batches, parts, (text, doc_id, text_hash, places)), "part INT, block BINARY")
-    with_runs = joined(per_part(contexts, search.repeated, "run"))
+    with_runs = joined(per_part(contexts, search.repeated, "run").union(copies))
     schema = with_fields(docs, RESULT)
     names = pa.schema([(f.name, pa.null()) for f in schema.fields])
     return with_runs.mapInArrow(lambda batches: search.remove(batches, text, places, names, whole_characters), schema)

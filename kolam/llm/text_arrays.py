@@ -86,7 +86,7 @@ def run_hashes(base: np.ndarray, covers: int, length: int) -> np.ndarray:
     return base[:count]
 
 
-def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` over every run of ``width`` neighbours, by doubling."""
     done = 1
     while done * 2 <= width:
@@ -103,9 +103,9 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """
     if len(hashes) < width:
         return np.empty(0, np.int64)
-    low = _sliding(hashes, width, np.minimum)
+    low = sliding(hashes, width, np.minimum)
     edge = np.zeros(width - 1, np.uint64)
-    return np.flatnonzero(_sliding(np.concatenate([edge, low, edge]), width, np.maximum) == hashes)
+    return np.flatnonzero(sliding(np.concatenate([edge, low, edge]), width, np.maximum) == hashes)
 
 
 def byte_table(members: bytes) -> np.ndarray:
