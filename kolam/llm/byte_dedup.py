@@ -44,7 +44,7 @@ class SuffixArrays:
         return earlier
 
 
-def in_batches(hashes: list[np.ndarray], docs: np.ndarray, most: int = 1 << 21) -> np.ndarray:
+def in_batches(hashes: list[np.ndarray], docs: np.ndarray, most: int = 1 << 20) -> np.ndarray:
     """Feed one part's suffixes to the arrays in order of document ids."""
     arrays, earlier = SuffixArrays(), np.zeros(len(docs), bool)
     order = np.argsort(docs, kind="stable") if len(docs) > most else np.arange(len(docs))

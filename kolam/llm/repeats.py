@@ -31,6 +31,7 @@ from kolam.llm.frames import column, shuffle_partitions, spare_names, with_field
 from kolam.llm.text_arrays import (
     binary_array,
     gather_ranges,
+    in_pieces,
     lanes,
     mix,
     pack,
@@ -89,7 +90,7 @@ class RepeatSearch:
 
     def samples(self, batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
         """Round 1, per task: sample hashes with their places, one block for each part."""
-        for batch in batches:
+        for batch in in_pieces(batches, "text"):
             found: list[tuple[np.ndarray, ...]] = []
             for first, _, (_, _, rows, base, covers), _ in self.slices(batch, "text"):
                 grams = run_hashes(base, covers, self.gram)
@@ -123,35 +124,38 @@ class RepeatSearch:
     def contexts(self, batches: Iterator[pa.RecordBatch], parts: int, names: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
         """Round 2, per task: the text around each shared sample, one block for each part."""
         text, doc_id, text_hash, places = names
-        for batch in batches:
+        for batch in in_pieces(batches, text):
             lists = batch.column(places)
             ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             if not len(ends) or not ends[-1]:
                 continue
             values, row_of = lists.flatten().to_numpy(), np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-            for first, last, (starts, stops, rows, base, covers), data in self.slices(batch, text):
+            data, offsets = text_buffer(batch.column(text))
+            found: list[tuple[np.ndarray, ...]] = []
+            for first, last, (starts, stops, rows, base, covers), _ in self.slices(batch, text):
                 mine = slice(*np.searchsorted(row_of, [first, last]))
                 if mine.start == mine.stop:
                     continue
-                row = row_of[mine] - first
-                row, low, high, key = self.around(base, covers, rows, row, values[mine] + rows[row])
-                grams = run_hashes(base, covers, self.gram)
+                row, grams = row_of[mine] - first, run_hashes(base, covers, self.gram)
+                row, low, high, key = self.around(base, covers, grams, rows, row, values[mine] + rows[row])
                 whole = mix(grams[low] + (high - low).astype(np.uint64))
                 for step in range(self.gram, self.reach - 1 + self.length, self.gram):
                     whole = mix(whole * np.uint64(31) + grams[np.minimum(low + step, high - self.gram)])
-                docs = batch.column(doc_id).to_numpy(zero_copy_only=False)[row + first].astype(np.int64)
-                known = docs > smallest_of_groups(whole, docs)
-                around, offsets = gather_ranges(data, starts[low], np.where(known, starts[low], stops[high - 1]))
-                part = np.where(known, mix(docs.view(np.uint64) + low.astype(np.uint64)), mix(key)) % np.uint64(parts)
-                yield from blocks(part, id=docs, text_hash=batch.column(text_hash).to_numpy()[row + first], first=(low - rows[row]).astype(np.uint32),
-                                  passages=np.where(known, high - low - self.length + 1, 0).astype(np.uint8), around=binary_array(around, offsets))
-
-    def around(self, base: np.ndarray, covers: int, rows: np.ndarray, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+                found.append((row + first, low - rows[row], high - low - self.length + 1, key, whole, starts[low] + offsets[first], stops[high - 1] + offsets[first]))
+            row, first, passages, key, whole, start, stop = map(np.concatenate, zip(*found, strict=True))
+            docs = batch.column(doc_id).to_numpy(zero_copy_only=False)[row].astype(np.int64)
+            known = docs > smallest_of_groups(whole, docs)
+            around, ends = gather_ranges(data, start, np.where(known, start, stop))
+            part = np.where(known, mix(docs.view(np.uint64) + first.astype(np.uint64)), mix(key)) % np.uint64(parts)
+            yield from blocks(part, id=docs, text_hash=batch.column(text_hash).to_numpy()[row], first=first.astype(np.uint32),
+                              passages=np.where(known, passages, 0).astype(np.uint8), around=binary_array(around, ends))
+
+    def around(self, base: np.ndarray, covers: int, grams: np.ndarray, rows: np.ndarray, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
         """(row, first letter, end, key) of each sample's contexts: one for the passages that
         begin near it, keyed by what follows it in all of them, and one for the others,
         keyed by what comes before it in all of them.  Only passages whose lowest hash is
         the sample's count."""
-        half, grams = self.reach // 2, run_hashes(base, covers, self.gram)
+        half = self.reach // 2
         lowest = sliding(grams, self.reach, np.minimum)
         begin = at[:, None] - np.arange(self.reach)
         own = (begin >= rows[row][:, None]) & (begin + self.length <= rows[row + 1][:, None])
@@ -193,7 +197,7 @@ class RepeatSearch:
 
     def remove(self, batches: Iterator[pa.RecordBatch], text: str, runs: str, schema: pa.Schema, whole_characters: bool) -> Iterator[pa.RecordBatch]:
         """The texts without the letters of repeated passages."""
-        for batch in batches:
+        for batch in in_pieces(batches, text):
             lists = batch.column(runs)
             ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             values, row_of = lists.flatten().to_numpy(), np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
@@ -300,8 +304,9 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch, doc_id: str, text: str
     texts = rows.where(column(doc_id).isNotNull()).select(*keys, F.xxhash64(F.lit(1), column(text)).alias("second_hash"))
     firsts = texts.groupBy("text_hash", "second_hash").agg(F.min("id").alias("first"))
     copies = texts.join(firsts, ["text_hash", "second_hash"]).where("id > first").select("id", "text_hash", F.lit(COPY).cast("long").alias("run")).distinct()
-    originals = joined(copies).where(column(places).isNull() & column(doc_id).isNotNull())
-    samples = originals.select(*keys, column(text).alias("text")).mapInArrow(lambda batches: search.samples(batches, parts), "part INT, block BINARY")
+    # Texts left out are emptied, not filtered, so that all three joins read one shuffle of the texts.
+    original = F.when(column(places).isNull() & column(doc_id).isNotNull(), column(text))
+    samples = joined(copies).select(F.coalesce(keys[0], F.lit(0)).alias("id"), keys[1], original.alias("text")).mapInArrow(lambda batches: search.samples(batches, parts), "part INT, block BINARY")
     with_places = joined(per_part(samples, search.shared, "place"))
     contexts = with_places.mapInArrow(lambda batches: search.contexts(batches, parts, (text, doc_id, text_hash, places)), "part INT, block BINARY")
     with_runs = joined(per_part(contexts, search.repeated, "run").union(copies))
