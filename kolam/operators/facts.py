@@ -86,11 +86,9 @@ def order_snapshot(source: Source, payment_lag: str = "payment", line_totals: Da
     payments = source.payments.select(
         "payment_number", "invoice_number", F.col("date").alias("payment_date")
     )
-    rows = (
-        orders.join(totals, "order_number", "left")
-        .join(invoices, "order_number", "left")
-        .join(payments, "invoice_number", "left")
-    )
+    # Payments meet invoices first: after the order join, orders without an invoice would share one NULL key.
+    paid = invoices.join(payments, "invoice_number", "left")
+    rows = orders.join(totals, "order_number", "left").join(paid, "order_number", "left")
     invoice_lag = lag_days_or_zero("order_date", "invoice_date")
     pay_lag = lag_days_or_zero("invoice_date", "payment_date") if payment_lag == "payment" else invoice_lag
     return rows.select(

@@ -34,14 +34,6 @@ def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return df.join(_keys(keys, key), key, "left_anti").select(*df.columns)
 
 
-def replace_keys(target: DataFrame, keys: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """``target`` with every row of each key in ``keys`` replaced by ``rows``.
-
-    A key present in ``keys`` but absent from ``rows`` loses its rows.
-    """
-    return without_keys(target, keys, key).unionByName(rows.select(*target.columns))
-
-
 def has_rows(df: DataFrame) -> bool:
     """True if ``df`` returns any row; stops after the first one."""
     return not df.isEmpty()

@@ -40,14 +40,17 @@ CLEAN_COLUMNS = ["record_id", "product_id", "customer_id", "rating", "text", "cl
 def payload_reason(payload: Column, review_id: Column | None = None) -> Column:
     """Why a payload cannot be used, or NULL when it is a usable review object.
 
-    Well-formedness is checked strictly by parsing the payload wrapped in an
-    object (trailing text makes the wrapper malformed); a well-formed payload
+    Well-formedness is checked strictly by parsing the payload as the one value of
+    an object and as the one element of a list (trailing text breaks the object,
+    and a second value or a stray bracket the list); a well-formed payload
     whose first non-blank character is ``{`` is an object.  ``review_id`` may
     come from a parse the caller already made; otherwise it is parsed here.
     """
     trimmed = F.trim(payload)
     wrapped = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), "v string")
-    well_formed = wrapped.getField("v").isNotNull() | (trimmed == "null")
+    alone = F.size(F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>")) == 1
+    is_null = payload.rlike(r"^\s*null\s*$")
+    well_formed = is_null | (wrapped.getField("v").isNotNull() & F.coalesce(alone, F.lit(False)))
     is_object = well_formed & payload.rlike(r"^\s*\{")
     if review_id is None:
         review_id = F.from_json(payload, "review_id bigint").getField("review_id")
@@ -60,7 +63,8 @@ def payload_reason(payload: Column, review_id: Column | None = None) -> Column:
 
 def rating_value(raw: Column) -> Column:
     """An integer rating 1-5 from a JSON number or numeric string, else NULL."""
-    num = F.trim(raw).try_cast("double")
+    plain = F.regexp_extract(raw, r"^\s*([+-]?\d+(?:\.\d*)?(?:[eE][+-]?\d+)?)\s*$", 1)
+    num = plain.try_cast("double")
     return F.when((num >= 1) & (num <= 5) & (num == F.floor(num)), num.cast("int"))
 
 

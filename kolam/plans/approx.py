@@ -63,13 +63,13 @@ def approx_heavy_products(spark: SparkSession, base: str) -> DataFrame:
         F.col("item").alias("product_id"), F.col("estimate").cast("bigint").alias("lines"))
 
 
-def stratified_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; the same seed and
-    input files give the same rows.  Every stratum is therefore sampled at the
-    same rate, without grouping or counting the strata."""
-    return df.where(F.rand(seed) < F.lit(fraction))
+def stratified_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
+    """Each ``key`` kept with probability ``fraction`` by a seeded hash, so the same seed
+    gives the same rows however the input is split.  Every stratum is therefore
+    sampled at the same rate, without grouping or counting the strata."""
+    return df.where(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1_000_000)) < F.lit(fraction * 1_000_000))
 
 
 def orders_stratified_sample(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Reproducible 1% sample of orders, at the same rate in every order year."""
-    return stratified_sample(read_table(spark, base, "customer_orders"), fraction, seed)
+    return stratified_sample(read_table(spark, base, "customer_orders"), "order_number", fraction, seed)

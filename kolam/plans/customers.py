@@ -7,6 +7,8 @@ never by arrival.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,14 @@ def latest_customer_state(changes: DataFrame) -> DataFrame:
     )
 
 
+AUDIT_TIME = dt.datetime(2023, 6, 30, 12, tzinfo=dt.timezone.utc)
+
+
+def customer_latest_as_of(spark: SparkSession, base: str, as_of: dt.datetime = AUDIT_TIME) -> DataFrame:
+    """The state of every customer in the change feed as it stood at ``as_of``, however late a change arrived."""
+    return latest_customer_state(read_table(spark, base, "customer_updates").where(F.col("changed_at") <= F.lit(as_of)))
+
+
 def customer_latest_from_updates(spark: SparkSession, base: str) -> DataFrame:
     """Current name and deleted flag of every customer in the change feed."""
     return latest_customer_state(read_table(spark, base, "customer_updates"))

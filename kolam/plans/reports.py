@@ -28,6 +28,27 @@ def _t(spark, base, name):
     return read_table(spark, base, name)
 
 
+def sales_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Sales by month, quarter, year and all time, per product category and over all categories.
+
+    Lines are summed per order and category first; one grouping-sets aggregation
+    then gives every subtotal.
+    """
+    orders = _t(spark, base, "customer_orders").where(F.col("date").isNotNull()).select("order_number", "date")
+    products = _t(spark, base, "products").select(F.col("id").alias("product_id"), "category")
+    lines = _t(spark, base, "order_lines").join(products, "product_id", "left").groupBy("order_number", "category").agg(
+        F.sum("quantity").alias("quantity"), F.sum(F.col("quantity") * F.col("usd_amount")).alias("usd_amount"))
+    dated = lines.join(orders, "order_number").select(
+        "order_number", "category", "quantity", "usd_amount", F.year("date").alias("year"), F.quarter("date").alias("quarter_of_year"), F.month("date").alias("month"))
+    periods = [[], ["year"], ["year", "quarter_of_year"], ["year", "quarter_of_year", "month"]]
+    sets = [[F.col(c) for c in p + more] for p in periods for more in ([], ["category"])]
+    return dated.groupingSets(sets, "year", "quarter_of_year", "month", "category").agg(
+        (F.grouping("category") == 1).alias("all_categories"), F.count_distinct("order_number").alias("orders"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
+        F.coalesce(F.sum("usd_amount"), F.lit(0)).cast(schemas.TOTAL_MONEY).alias("usd_amount"),
+    ).select("year", "quarter_of_year", "month", "all_categories", "category", "orders", "quantity", "usd_amount")
+
+
 def customer_order_summary(spark: SparkSession, base: str) -> DataFrame:
     """One profile row per customer: orders, first and last order date, units, value."""
     orders = order_values(_t(spark, base, "customer_orders"), _t(spark, base, "order_lines"))

@@ -18,7 +18,7 @@ from kolam.functions import dates
 from kolam.operators import dimensions, facts
 from kolam.sources.storage import TableStore
 from kolam.sources.tables import Source, as_of, read_source, read_table
-from kolam.session import work_dir
+from kolam.session import checkpoint_root, work_dir
 
 FACT = "fact_order_accumulating"
 DIM_CUSTOMER = "dim_customer"
@@ -145,6 +145,17 @@ def open_orders_aging(spark: SparkSession, base: str, as_of: dt.date = dt.date(2
     )
 
 
+def fact_month_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Per order month of the fact: rows, and the number and value of open and closed orders."""
+    per_order = _fact_from(spark, base).groupBy("order_number").agg(
+        F.first(facts.order_month()).alias("order_month"), F.count(F.lit(1)).alias("rows"),
+        F.max(facts.is_open()).alias("open"), F.first("total_order_usd_amount").alias("amount"))
+    value = lambda which: F.coalesce(F.sum(F.when(which, F.col("amount"))), F.lit(0)).cast(schemas.TOTAL_MONEY)
+    return per_order.groupBy("order_month").agg(
+        F.sum("rows").alias("fact_rows"), F.count_if("open").alias("open_orders"), F.count_if(~F.col("open")).alias("closed_orders"),
+        value(F.col("open")).alias("open_usd_amount"), value(~F.col("open")).alias("closed_usd_amount"))
+
+
 def fact_line_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Fact totals against order lines, and the overcount from summing the fact naively."""
     src = read_source(spark, base)
@@ -204,8 +215,8 @@ def refresh_partitioned_fact(spark: SparkSession, source: Source, path: str,
                              payment_lag: str = "payment") -> None:
     """Refresh a fact stored partitioned by order month, rewriting only changed months.
 
-    Months touched by the refresh are those of open orders' old rows and of
-    every rebuilt row.  Their new rows are written once, partitioned by month,
+    A month is changed if an open order's old and rebuilt rows differ in it or a new
+    order falls into it.  Its new rows are written once, partitioned by month,
     into a new revision folder; then a new version of the small month manifest
     points those months at the new revision, keeps every other month where it
     was, and leaves out touched months that have no rows any more.  Readers see
@@ -214,25 +225,28 @@ def refresh_partitioned_fact(spark: SparkSession, source: Source, path: str,
     """
     import uuid
 
-    from kolam.operators.incremental import new_rows, without_keys
+    from kolam.operators.incremental import has_rows, new_rows, without_keys
 
     store = TableStore(spark, path)
     old = read_partitioned_fact(spark, path).select(*schemas.FACT_COLUMNS)
     open_keys = facts.open_order_numbers(old)
     closed = without_keys(old, open_keys, "order_number")
-    rebuilt = facts.snapshot_of(source, new_rows(source.orders, closed, "order_number"), payment_lag)
-    touched = (
-        old.join(open_keys.distinct(), "order_number", "left_semi").select(facts.order_month().alias("order_month"))
-        .unionByName(rebuilt.select(facts.order_month().alias("order_month")))
-        .distinct()
-    )
+    checkpoint_root(spark)
+    rebuilt = facts.snapshot_of(source, new_rows(source.orders, closed, "order_number"), payment_lag).checkpoint()
+    was_open = old.join(open_keys.distinct(), "order_number", "left_semi").select(*schemas.FACT_COLUMNS)
+    differing = was_open.exceptAll(rebuilt).unionByName(rebuilt.exceptAll(was_open))
+    touched = differing.select(facts.order_month().alias("order_month")).distinct().checkpoint()
+    if not has_rows(touched):
+        return
     touched_rows = (
         closed.unionByName(rebuilt).withColumn("order_month", facts.order_month())
         .join(touched.select(F.col("order_month").alias("_tm")), F.col("order_month").eqNullSafe(F.col("_tm")),
               "left_semi")
     )
     revision = f"rev-{uuid.uuid4().hex[:12]}"
-    touched_rows.write.partitionBy("order_month").parquet(f"{path}/{revision}")
+    # A few tasks share each month, so that it gets few files and a large one is not one task's work.
+    spread = touched_rows.repartition("order_month", F.pmod(F.xxhash64("order_number"), F.lit(8)))
+    spread.write.partitionBy("order_month").parquet(f"{path}/{revision}")
     written = spark.read.schema(PARTITIONED_FACT).parquet(f"{path}/{revision}").select("order_month").distinct()
     manifest = store.read("_manifest", MONTH_MANIFEST)
     touched_months = touched.select(F.col("order_month").alias("_tm"))

@@ -48,8 +48,3 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     (df.write.format("jdbc").option("url", url).option("dbtable", table)
        .option("batchsize", batch_size).options(**dict(properties or {}))
        .mode("append").save())
-
-
-def key_column(df: DataFrame, key: str) -> DataFrame:
-    """A table's key column in its own type, NULLs removed, repeats kept."""
-    return df.select(key).where(F.col(key).isNotNull())

@@ -9,17 +9,20 @@ reads destroys the input.  So every table is a folder of numbered versions:
 A replace writes the whole new contents into the next version folder.  Spark's
 commit protocol writes ``_SUCCESS`` only after every task has committed, so a
 version is visible to readers only once it is complete; a stopped or failed
-write leaves the previous version current.  Appends add files to the current
-version through the same commit protocol.  Old versions are kept; pruning them
-is an operator's decision.
+write leaves the previous version current.  An append writes a folder of its own
+beside the version it adds to, ``v00000001-a00000001``, which counts only once it
+is complete too, so a stopped append leaves no rows behind.  Old versions are
+kept; pruning them is an operator's decision.
 
 Nothing written is ever modified or deleted: a replace adds a version, an
-append adds files.  (The month-partitioned fact in ``kolam.plans.warehouse``
+append adds a folder.  (The month-partitioned fact in ``kolam.plans.warehouse``
 follows the same rule with revision folders and a versioned month manifest.)
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -56,6 +59,20 @@ def current_version(spark: SparkSession, table_path: str) -> str | None:
     return None
 
 
+def complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The one attempt under ``folder`` that readers use: the first by name that is complete."""
+    done = (a for a in list_dirs(spark, folder) if path_exists(spark, f"{folder}/{a}/_SUCCESS"))
+    return next((f"{folder}/{a}" for a in done), None)
+
+
+def write_once(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as the contents of ``folder`` unless an earlier attempt was completed.
+
+    Every attempt has a folder of its own, so what a stopped one left is never read."""
+    if complete_attempt(df.sparkSession, folder) is None:
+        df.write.parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
+
+
 class TableStore:
     """A set of versioned Parquet tables under one root folder."""
 
@@ -79,7 +96,12 @@ class TableStore:
         version = current_version(self.spark, self.path(name))
         if version is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(version)
+        return self.spark.read.schema(schema).parquet(version, *self._appends(version, complete=True))
+
+    def _appends(self, version: str, complete: bool = False) -> list[str]:
+        table, name = version.rsplit("/", 1)
+        found = [f"{table}/{d}" for d in list_dirs(self.spark, table) if d.startswith(f"{name}-a")]
+        return [p for p in found if not complete or path_exists(self.spark, f"{p}/_SUCCESS")]
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the table's next version and return its path."""
@@ -95,4 +117,5 @@ class TableStore:
         if version is None:
             self.replace(name, df)
             return
-        df.select(*[f.name for f in schema.fields]).write.mode("append").parquet(version)
+        number = int((self._appends(version) or ["-a0"])[-1].rsplit("-a", 1)[1]) + 1
+        df.select(*[f.name for f in schema.fields]).write.parquet(f"{version}-a{number:08d}")

@@ -33,9 +33,9 @@ from kolam.functions.dates import recorded_after, utc_day
 from kolam.operators import facts
 from kolam.operators import reviews as rv
 from kolam.operators.incremental import with_keys
-from kolam.sources.storage import TableStore, path_exists
+from kolam.sources.storage import TableStore, write_once
 from kolam.sources.tables import Source
-from kolam.streaming.keyed_log import KeyedLog
+from kolam.streaming.keyed_log import KeyedLog, read_batches
 
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -221,27 +221,19 @@ def stream_dim_customer_append(spark: SparkSession, landing: str, root: str, che
 # --- landing and recompute ----------------------------------------------------
 
 class Landed:
-    """Micro-batches written once under ``root/<table>/batch_id=<n>``; a replayed
-    batch whose folder is complete writes nothing (it would write the same rows)."""
+    """Micro-batches written once under ``root/<table>/batch_id=<n>``; readers see
+    complete attempts only, and a replayed batch that has one writes nothing."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def land(self, table: str, df: DataFrame, batch_id: int) -> None:
-        target = f"{self.root}/{table}/batch_id={batch_id}"
-        if not path_exists(self.spark, f"{target}/_SUCCESS"):
-            df.write.mode("append").parquet(target)
+        write_once(df, f"{self.root}/{table}/batch_id={batch_id}")
 
     def read(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        path = f"{self.root}/{table}"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        df = self.spark.read.schema(full).parquet(path)
-        if before is not None:
-            df = df.where(F.col("batch_id") < before)
-        return df.drop("batch_id")
+        found = read_batches(self.spark, f"{self.root}/{table}", schema, lambda n: before is None or n < before)
+        return self.spark.createDataFrame([], schema) if found is None else found.drop("batch_id")
 
 
 def envelope(df: DataFrame, kind: str, columns: dict[str, T.DataType]) -> DataFrame:

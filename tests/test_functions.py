@@ -78,3 +78,14 @@ def test_day_arithmetic_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (row.late, row.n, row.u) == (True, 1, dt.date(2024, 3, 11))
+
+
+def test_payloads_with_stray_ends_and_odd_ratings(spark):
+    # Made-up review payloads for the test, deliberately broken.
+    cases = {'{"review_id":9}}': "malformed", '{"review_id":1},"x":2': "malformed", "null\n": "not_object", '{"review_id":1}, {"review_id":2}': "malformed",
+             ' {"review_id": 3}\n': None, "[1, 2]": "not_object", '"a"': "not_object", "": "malformed"}
+    df = spark.createDataFrame([(p,) for p in cases], "payload string")
+    assert {r.payload: r.r for r in df.select("payload", rv.payload_reason(F.col("payload")).alias("r")).collect()} == cases
+    ratings = {"4d": None, "0x1p1": None, "4": 4, " 5 ": 5, "3.0": 3, "3.5": None, "6": None, "2e0": 2, "": None}
+    df = spark.createDataFrame([(r,) for r in ratings], "raw string")
+    assert {r.raw: r.v for r in df.select("raw", rv.rating_value(F.col("raw")).alias("v")).collect()} == ratings
