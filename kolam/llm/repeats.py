@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,7 +144,7 @@ class RepeatSearch:
                     whole = mix(whole * np.uint64(31) + grams[np.minimum(low + step, high - self.gram)])
                 found.append((row + first, low - rows[row], high - low - self.length + 1, key, whole, starts[low] + offsets[first], stops[high - 1] + offsets[first]))
             row, first, passages, key, whole, start, stop = map(np.concatenate, zip(*found, strict=True))
-            docs = batch.column(doc_id).to_numpy(zero_copy_only=False)[row].astype(np.int64)
+            docs = batch.column(doc_id).cast(pa.int64()).fill_null(0).to_numpy()[row]
             known = docs > smallest_of_groups(whole, docs)
             around, ends = gather_ranges(data, start, np.where(known, start, stop))
             part = np.where(known, mix(docs.view(np.uint64) + first.astype(np.uint64)), mix(key)) % np.uint64(parts)
@@ -304,9 +305,15 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch, doc_id: str, text: str
     texts = rows.where(column(doc_id).isNotNull()).select(*keys, F.xxhash64(F.lit(1), column(text)).alias("second_hash"))
     firsts = texts.groupBy("text_hash", "second_hash").agg(F.min("id").alias("first"))
     copies = texts.join(firsts, ["text_hash", "second_hash"]).where("id > first").select("id", "text_hash", F.lit(COPY).cast("long").alias("run")).distinct()
-    # Texts left out are emptied, not filtered, so that all three joins read one shuffle of the texts.
-    original = F.when(column(places).isNull() & column(doc_id).isNotNull(), column(text))
-    samples = joined(copies).select(F.coalesce(keys[0], F.lit(0)).alias("id"), keys[1], original.alias("text")).mapInArrow(lambda batches: search.samples(batches, parts), "part INT, block BINARY")
+    def originals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, content = batch.column(doc_id).cast(pa.int64()), batch.column(text)
+            free = pc.and_(batch.column(places).is_null(), ids.is_valid())
+            yield pa.RecordBatch.from_arrays([ids.fill_null(0), batch.column(text_hash), pc.if_else(free, content, pa.scalar(None, content.type))],
+                                             names=["id", "text_hash", "text"])
+
+    # Rows are neither filtered nor cut to some columns here, so that all three joins read one shuffle of the texts.
+    samples = joined(copies).mapInArrow(lambda batches: search.samples(originals(batches), parts), "part INT, block BINARY")
     with_places = joined(per_part(samples, search.shared, "place"))
     contexts = with_places.mapInArrow(lambda batches: search.contexts(batches, parts, (text, doc_id, text_hash, places)), "part INT, block BINARY")
     with_runs = joined(per_part(contexts, search.repeated, "run").union(copies))
