@@ -17,7 +17,7 @@ from kolam import schemas
 from kolam.functions import dates
 from kolam.operators import dimensions, facts
 from kolam.sources.storage import TableStore
-from kolam.sources.tables import Source, as_of, read_source, read_table
+from kolam.sources.tables import SOURCE_TABLES, Source, as_of, read_source, read_table
 from kolam.session import checkpoint_root, work_dir
 
 FACT = "fact_order_accumulating"
@@ -51,18 +51,18 @@ def refresh_warehouse(spark: SparkSession, source: Source, root: str, as_of_day:
                       payment_lag: str = "payment") -> TableStore:
     """One daily load of the warehouse under ``root``.
 
-    1. create the three tables if absent;
+    1. create the dimensions if absent;
     2. append customers with unseen ids to ``dim_customer`` (never update);
     3. append the missing days of ``as_of_day``'s year to ``dim_date``;
     4. append new orders and rebuild open orders in the fact, fused into one
-       pass over the source and one atomic write of the fact's next version.
+       pass over the source; only order months whose rows change are written.
 
     Each step is idempotent, so a stopped run is completed by running it again
     without duplicating rows, and a third run on the same source changes nothing.
     """
     store = TableStore(spark, root)
-    for name, schema in schemas.WAREHOUSE_SCHEMAS.items():
-        store.ensure(name, schema)
+    for name in (DIM_CUSTOMER, DIM_DATE):
+        store.ensure(name, schemas.WAREHOUSE_SCHEMAS[name])
 
     dim = store.read(DIM_CUSTOMER, schemas.DIM_CUSTOMER)
     added = dimensions.new_dimension_rows(dim, source.customers.select("id", "name"), "id")
@@ -72,32 +72,30 @@ def refresh_warehouse(spark: SparkSession, source: Source, root: str, as_of_day:
     cal = store.read(DIM_DATE, schemas.DIM_DATE)
     store.append(DIM_DATE, dimensions.missing_calendar_days(spark, cal, first, last), schemas.DIM_DATE)
 
-    fact = store.read(FACT, schemas.FACT_ORDER)
-    store.replace(FACT, facts.refresh_fact(fact, source, payment_lag))
+    refresh_partitioned_fact(spark, source, store.path(FACT), payment_lag)
     return store
 
 
 def two_run_refresh(spark: SparkSession, base: str, first_day: str, second_as_of: str,
-                    second_cut: str | None = None) -> tuple[TableStore, str]:
+                    second_cut: str | None = None) -> tuple[TableStore, DataFrame]:
     """Load an empty warehouse from the source as of ``first_day``, then refresh
     it from the source cut at ``second_cut`` (the whole source when None) with
     as_of ``second_as_of``.
 
-    Returns the store and the path of the fact version written by the first run.
+    Returns the store and the fact as the first run left it.
     """
-    from kolam.sources.storage import current_version
-
     root = work_dir(spark, "warehouse")
     source = read_source(spark, base)
     store = refresh_warehouse(spark, as_of(source, first_day), root, first_day)
-    run1 = current_version(spark, store.path(FACT))
+    run1 = fact_of_store(store)
     second_source = source if second_cut is None else as_of(source, second_cut)
     refresh_warehouse(spark, second_source, root, second_as_of)
     return store, run1
 
 
 def fact_of_store(store: TableStore) -> DataFrame:
-    return store.read(FACT, schemas.FACT_ORDER)
+    """The fact as it is now; a later refresh does not change what is returned."""
+    return read_partitioned_fact(store.spark, store.path(FACT)).select(*schemas.FACT_COLUMNS)
 
 
 def dim_date_full_range(spark: SparkSession, base: str) -> DataFrame:
@@ -265,20 +263,30 @@ def partition_report(spark: SparkSession, path: str) -> DataFrame:
 EXTRACT_DAY = dt.date(2023, 6, 30)
 
 
+EXTRACT_LIST = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("version", T.StringType())])
+
+
 def write_extract(spark: SparkSession, source: Source, root: str) -> Source:
     """Write the five source tables under ``root`` and return them read back.
 
-    Each table lands as a complete version (``_SUCCESS`` written last), so a
-    warehouse run reading the extract sees one fixed snapshot even while the
-    operational database keeps changing.
+    The list of the versions that belong together is written last.  Readers go by
+    it, so they see the tables of one extract, never some of a stopped one.
     """
-    from kolam.sources.tables import SOURCE_TABLES
+    store = TableStore(spark, root)
+    written = [(SOURCE_TABLES[field], store.replace(SOURCE_TABLES[field], df).rsplit("/", 1)[1]) for field, df in source.items()]
+    store.replace("_extract", spark.createDataFrame(written, EXTRACT_LIST))
+    return read_extract(spark, root)
+
 
+def read_extract(spark: SparkSession, root: str) -> Source:
+    """The newest complete extract under ``root``."""
     store = TableStore(spark, root)
-    for field, df in source.items():
-        store.replace(SOURCE_TABLES[field], df)
+    versions = {r.table_name: r.version for r in store.read("_extract", EXTRACT_LIST).collect()}
+    if not versions:
+        raise FileNotFoundError(f"no complete extract under {root}")
     return Source(**{
-        field: store.read(table, schemas.SOURCE_SCHEMAS[table]) for field, table in SOURCE_TABLES.items()
+        field: spark.read.schema(schemas.SOURCE_SCHEMAS[table]).parquet(f"{store.path(table)}/{versions[table]}")
+        for field, table in SOURCE_TABLES.items()
     })
 
 

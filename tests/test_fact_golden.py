@@ -103,18 +103,20 @@ def test_fact_plan_has_no_python_or_cartesian(spark, source):
 
 
 def test_refresh_on_disk_is_repeatable(spark, source, tmp_path):
-    from kolam.plans.warehouse import refresh_warehouse
+    from kolam.plans.warehouse import FACT, fact_of_store, refresh_warehouse
+
+    def tables(store):
+        read = {name: store.read(name, schema) for name, schema in schemas.WAREHOUSE_SCHEMAS.items() if name != FACT}
+        return {name: sorted(map(tuple, df.collect()), key=str) for name, df in (read | {FACT: fact_of_store(store)}).items()}
 
     root = str(tmp_path / "wh")
     refresh_warehouse(spark, as_of(source, "2022-08-11"), root, "2022-08-11")
     store = refresh_warehouse(spark, as_of(source, "2022-08-15"), root, "2022-08-15")
-    snapshot = {name: sorted(map(tuple, store.read(name, schema).collect()), key=str)
-                for name, schema in schemas.WAREHOUSE_SCHEMAS.items()}
-    assert _rows(store.read("fact_order_accumulating", schemas.FACT_ORDER)) == AFTER_RUN_2
+    snapshot = tables(store)
+    assert _rows(fact_of_store(store)) == AFTER_RUN_2
     assert len(snapshot["dim_date"]) == 365 and len(snapshot["dim_customer"]) == 3
     again = refresh_warehouse(spark, as_of(source, "2022-08-15"), root, "2022-08-15")
-    for name, schema in schemas.WAREHOUSE_SCHEMAS.items():
-        assert sorted(map(tuple, again.read(name, schema).collect()), key=str) == snapshot[name]
+    assert tables(again) == snapshot
 
 
 def test_partitioned_fact_drops_emptied_month_and_keeps_files(spark, source, tmp_path):

@@ -56,3 +56,11 @@ def test_sample_ignores_partitioning(spark, sf001):
     orders = read_source(spark, sf001).orders
     sample = lambda df: _rows(approx.stratified_sample(df, "order_number", 0.02, 7).select("order_number"))
     assert sample(orders) == sample(orders.repartition(7))
+
+
+def test_stopped_extract(spark, sf001, tmp_path):
+    source = read_source(spark, sf001)
+    first = warehouse.write_extract(spark, as_of(source, "2023-06-30"), str(tmp_path)).orders.count()
+    # A later extract that stopped after its first table.
+    TableStore(spark, str(tmp_path)).replace("customer_orders", source.orders)
+    assert warehouse.read_extract(spark, str(tmp_path)).orders.count() == first < source.orders.count()
