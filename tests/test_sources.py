@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kolam import schemas
 from kolam.sources import jdbc, json as kjson
 from kolam.sources.storage import TableStore, current_version
-from kolam.sources.tables import read_table
+from kolam.sources.tables import SOURCE_TABLES, read_source, read_table
 
 from .helpers import bag
 
@@ -28,6 +28,21 @@ def test_jdbc_round_trip(spark, sf001, tmp_path):
     assert new_only.count() == customers.where(F.col("id") % 3 == 0).count()
 
 
+def test_jdbc_source_in_slices(spark, sf001, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    source = read_source(spark, sf001)
+    for field, df in source.items():
+        jdbc.append_jdbc(df.limit(300), url, SOURCE_TABLES[field], DERBY)
+    got = jdbc.read_jdbc_source(spark, url, {
+        "customer_orders": {"partition_column": "date", "partitions": 4},
+        "order_lines": {"bucket": 'LENGTH("order_number") + "quantity"', "partitions": 3},
+    }, DERBY)
+    assert got.orders.rdd.getNumPartitions() == 4 and got.order_lines.rdd.getNumPartitions() == 3
+    for field, df in got.items():
+        whole = jdbc.read_jdbc(spark, url, SOURCE_TABLES[field], df.schema, properties=DERBY)
+        assert bag(df.collect()) == bag(whole.collect()) and df.count() == min(300, getattr(source, field).count())
+
+
 def test_json_layouts(spark, tmp_path):
     array_file = tmp_path / "array.json"
     array_file.write_text('[\n {"id": 1, "t": "a"},\n {"id": 2, "t": "b"}\n]\n')
