@@ -1,0 +1,24 @@
+"""Groups of linked keys, found by passing the smallest key along the links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def smallest_linked(links: DataFrame) -> DataFrame:
+    """(node, smallest) for each node of ``links`` (a, b): the smallest node reachable from it.
+
+    In each round a node takes the smallest key among its own and its neighbours',
+    and then the one that key itself had reached, which doubles the distance
+    covered.  Rounds are checkpointed and end when no key changes.
+    """
+    both = links.union(links.select("b", "a")).toDF("node", "other").distinct().checkpoint()
+    reached = both.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("smallest")).checkpoint()
+    while True:
+        heard = both.join(reached.toDF("other", "theirs"), "other").groupBy("node").agg(F.min("theirs").alias("theirs"))
+        near = reached.join(heard, "node").select("node", F.col("smallest").alias("before"), F.least("smallest", "theirs").alias("via"))
+        after = near.join(reached.toDF("via", "beyond"), "via").select("node", "before", F.least("via", "beyond").alias("smallest")).checkpoint()
+        reached = after.select("node", "smallest")
+        if after.where("smallest <> before").isEmpty():
+            return reached

@@ -37,14 +37,13 @@ PARSED_COLUMNS = ["record_id", "received_at", "order_number", "product_id", "cus
 CLEAN_COLUMNS = ["record_id", "product_id", "customer_id", "rating", "text", "clean", "tokens", "content_tokens"]
 
 
-def payload_reason(payload: Column, review_id: Column | None = None) -> Column:
+def payload_reason(payload: Column) -> Column:
     """Why a payload cannot be used, or NULL when it is a usable review object.
 
     Well-formedness is checked strictly by parsing the payload as the one value of
     an object and as the one element of a list (trailing text breaks the object,
     and a second value or a stray bracket the list); a well-formed payload
-    whose first non-blank character is ``{`` is an object.  ``review_id`` may
-    come from a parse the caller already made; otherwise it is parsed here.
+    whose first non-blank character is ``{`` is an object.
     """
     trimmed = F.trim(payload)
     wrapped = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), "v string")
@@ -52,8 +51,7 @@ def payload_reason(payload: Column, review_id: Column | None = None) -> Column:
     is_null = payload.rlike(r"^\s*null\s*$")
     well_formed = is_null | (wrapped.getField("v").isNotNull() & F.coalesce(alone, F.lit(False)))
     is_object = well_formed & payload.rlike(r"^\s*\{")
-    if review_id is None:
-        review_id = F.from_json(payload, "review_id bigint").getField("review_id")
+    review_id = F.from_json(payload, "review_id bigint").getField("review_id")
     return (
         F.when(payload.isNull() | (trimmed == "") | ~well_formed, F.lit("malformed"))
         .when(~is_object, F.lit("not_object"))
@@ -76,13 +74,8 @@ def payload_time(raw: Column) -> Column:
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Every raw record with its quarantine ``reason`` (NULL when valid) and parsed fields."""
-    parsed = records.select("record_id", "payload", "received_at", F.from_json("payload", PAYLOAD_SCHEMA).alias("j"))
-    return parsed.select(
-        "record_id", "payload", "received_at",
-        payload_reason(F.col("payload"), F.col("j.review_id")).alias("reason"),
-        "j",
-    )
+    """Every raw record with its quarantine ``reason`` (NULL when valid)."""
+    return records.select("record_id", "payload", "received_at", payload_reason(F.col("payload")).alias("reason"))
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
@@ -91,13 +84,17 @@ def quarantined(classified: DataFrame) -> DataFrame:
 
 
 def parsed_reviews(classified: DataFrame) -> DataFrame:
-    """One typed row per valid record id (first received valid row wins)."""
+    """One typed row per valid record id (first received valid row wins).
+
+    Payloads are parsed after the choice, so each text is shuffled once.
+    """
     valid = classified.where(F.col("reason").isNull() & F.col("record_id").isNotNull())
-    first = valid.groupBy("record_id").agg(F.min(F.struct("received_at", "payload", "j")).alias("w"))
-    j = F.col("w.j")
-    return first.select(
+    first = valid.groupBy("record_id").agg(F.min(F.struct("received_at", "payload")).alias("w"))
+    parsed = first.select("record_id", "w.received_at", F.from_json("w.payload", PAYLOAD_SCHEMA).alias("j"))
+    j = F.col("j")
+    return parsed.select(
         "record_id",
-        F.col("w.received_at").alias("received_at"),
+        "received_at",
         j.order_number.alias("order_number"),
         j.product_id.alias("product_id"),
         j.customer_id.alias("customer_id"),

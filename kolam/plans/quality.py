@@ -169,7 +169,8 @@ def source_validation_report(spark: SparkSession, base: str) -> DataFrame:
     })
     lines = _t(spark, base, "order_lines")
     products = _keys(_t(spark, base, "products"), "id", "_p").withColumn("_kp", F.lit(True))
-    grouped = lines.groupBy(*LINE_COLUMNS).agg(
+    # Rows placed by order number serve both the grouping and the join with the orders.
+    grouped = lines.repartition("order_number").groupBy(*LINE_COLUMNS).agg(
         F.count(F.lit(1)).alias("_n"),
     )
     line_checks = (

@@ -129,20 +129,32 @@ def rfm_features(spark: SparkSession, base: str, as_of: dt.date = RFM_AS_OF) ->
     )
 
 
-def _score(df: DataFrame, order, name: str, n: F.Column) -> DataFrame:
-    ranked = global_positions(df, order + [F.col("customer_id").asc()], "_p")
-    return ranked.withColumn(name, (1 + F.floor(5 * (F.col("_p") - 1) / n)).cast("int")).drop("_p")
+def _score(feats: DataFrame, value: F.Column, n: int) -> F.Column:
+    """Score 1-5 by position in order of (``value``, customer id).
+
+    Only the four rows at which a score begins are fetched; every row then
+    gets its score by comparing it with them.
+    """
+    narrow = feats.select(value.alias("value"), "customer_id")
+    ranked = global_positions(narrow, [F.col("value").asc(), F.col("customer_id").asc()], "position")
+    begins = [-(-n * s // 5) + 1 for s in range(1, 5)]
+    rows = {r.position: r for r in ranked.where(F.col("position").isin(begins)).collect()}
+    kind, own = narrow.schema["value"].dataType, F.struct(value.alias("value"), "customer_id")
+    passed = [own >= F.struct(F.lit(rows[b].value).cast(kind).alias("value"), F.lit(rows[b].customer_id).cast("long").alias("customer_id"))
+              for b in begins if b in rows]
+    return sum((p.cast("int") for p in passed), F.lit(1))
 
 
 def customer_rfm_segments(spark: SparkSession, base: str) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 (5 best) from global positions."""
     feats = rfm_features(spark, base).checkpoint()
     n = feats.count()
-    nlit = F.lit(max(n, 1))
-    scored = _score(feats, [F.col("recency_days").desc()], "r_score", nlit)
-    scored = _score(scored, [F.col("frequency").asc()], "f_score", nlit)
-    scored = _score(scored, [F.col("monetary").asc()], "m_score", nlit)
-    return scored.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
+    return feats.select(
+        "customer_id", "recency_days", "frequency", "monetary",
+        _score(feats, -F.col("recency_days"), n).alias("r_score"),
+        _score(feats, F.col("frequency"), n).alias("f_score"),
+        _score(feats, F.col("monetary"), n).alias("m_score"),
+    )
 
 
 def customer_payment_behaviour(spark: SparkSession, base: str) -> DataFrame:

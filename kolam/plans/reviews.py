@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kolam.operators import reviews as rv
+from kolam.operators.components import smallest_linked
 from kolam.operators.ranking import top_k_per_group
 from kolam.sources.storage import TableStore
 from kolam.sources.tables import read_table
@@ -176,19 +177,19 @@ def _seeded_hash(seed: int):
 BANDS, ROWS = 20, 5
 
 
-def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, min_tokens: int = 5,
-                         bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Pairs of reviews whose distinct-token sets have Jaccard similarity >= ``threshold``.
+def similar_token_sets(reviews: DataFrame, threshold: float = 0.8, min_tokens: int = 5,
+                       bands: int = BANDS, rows: int = ROWS) -> tuple[DataFrame, DataFrame]:
+    """(set_id, record_id) of each review, and pairs (a, b, jaccard) of distinct token sets
+    whose Jaccard similarity is at least ``threshold``.
 
-    Identical sets are grouped first, so repeated texts are hashed once and
-    their members paired directly; MinHash bands then propose candidate pairs
-    of distinct sets, which are verified with the exact similarity.
+    Identical sets are grouped first, so repeated texts are hashed once; a set
+    is named by its smallest record id.  MinHash bands then propose candidate
+    pairs of distinct sets, which are verified with the exact similarity.
     """
     sets = reviews.select("record_id", F.array_sort(F.array_distinct("tokens")).alias("s")).where(
         F.size("s") >= min_tokens
-    )
-    groups = sets.groupBy("s").agg(F.min("record_id").alias("set_id"))
-    sets = sets.join(groups, "s")
+    ).checkpoint()
+    groups = sets.groupBy("s").agg(F.min("record_id").alias("set_id")).checkpoint()
     hashes = [F.array_min(F.transform("s", _seeded_hash(i))) for i in range(bands * rows)]
     banded = groups.select(
         "set_id", "s",
@@ -204,7 +205,13 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, min_tokens:
         candidates.join(sa, "a").join(sb, "b").select("a", "b", jac.cast("double").alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
     )
-    members = sets.select("set_id", "record_id")
+    return sets.join(groups, "s").select("set_id", "record_id"), similar_sets
+
+
+def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, min_tokens: int = 5,
+                         bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """Pairs of reviews whose distinct-token sets have Jaccard similarity >= ``threshold``."""
+    members, similar_sets = similar_token_sets(reviews, threshold, min_tokens, bands, rows)
     ma = members.select(F.col("set_id").alias("a"), F.col("record_id").alias("ra"))
     mb = members.select(F.col("set_id").alias("b"), F.col("record_id").alias("rb"))
     across = similar_sets.join(ma, "a").join(mb, "b").select(
@@ -219,3 +226,18 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, min_tokens:
 def review_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of reviews with nearly the same words (Jaccard >= 0.8 on distinct words)."""
     return near_duplicate_pairs(cleaned(spark, base))
+
+
+def review_near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Each review with the smallest record id it reaches over near-duplicate links.
+
+    One row per review, however often a text was posted.  A review without near
+    duplicates, or with too few words to compare, is a group of its own.
+    """
+    reviews = cleaned(spark, base).select("record_id", "tokens").checkpoint()
+    members, similar_sets = similar_token_sets(reviews)
+    linked = smallest_linked(similar_sets.select("a", "b"))
+    named = members.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "record_id", F.coalesce("smallest", "set_id").alias("group_id"))
+    return reviews.select("record_id").join(named, "record_id", "left").select(
+        "record_id", F.coalesce("group_id", "record_id").alias("group_id"))

@@ -3,13 +3,11 @@
 Jobs that must write tables (the warehouse, quarantines, models, streaming
 checkpoints) put them under the folder the cluster names in
 ``spark.checkpoint.dir``.  That folder is shared by all executors, so a lost
-executor never takes a written table with it.  Only a local session without
-that setting gets a fresh private folder, as in tests.
+executor never takes a written table with it.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state on disk instead of the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -43,12 +43,9 @@ def build_session(master: str | None = None, app_name: str = "kolam", **conf: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or given to the context's ``setCheckpointDir``.
 
-    When the setting is absent and the session is local, a fresh private
-    folder is created and registered, so local runs behave like a cluster.
-    On a cluster the setting is required: a machine-local folder would vanish
-    with its executor.
+    One of them is required: a machine-local folder would vanish with its executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -58,10 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             # DataFrame.checkpoint() writes to the context's folder; point it at the shared one.
             spark.sparkContext.setCheckpointDir(str(root))
         return str(root).rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kolam-"))
-    return str(spark.sparkContext.getCheckpointDir()).rstrip("/")
+    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

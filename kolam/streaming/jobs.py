@@ -381,9 +381,8 @@ def stream_review_ingest(spark: SparkSession, landing: str, root: str, checkpoin
         landed.land("review_quarantine", rv.quarantined(rv.classify_records(batch)), batch_id)
 
     def clean(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.select("record_id", "received_at", "payload", F.lit(None).cast("string").alias("reason"),
-                              F.from_json("payload", rv.PAYLOAD_SCHEMA).alias("j"))
-        log.write(rv.with_clean_text(rv.parsed_reviews(parsed)).select(*rv.CLEAN_COLUMNS), batch_id)
+        valid = batch.withColumn("reason", F.lit(None).cast("string"))
+        log.write(rv.with_clean_text(rv.parsed_reviews(valid)).select(*rv.CLEAN_COLUMNS), batch_id)
 
     records = read_landing(spark, landing, schemas.REVIEW_RECORDS, files_per_batch)
     run_to_end(records.writeStream.foreachBatch(quarantine), f"{checkpoint}/quarantine")

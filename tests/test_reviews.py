@@ -160,6 +160,11 @@ def test_exact_and_near_duplicates(spark, feed):
             true_pairs[(a, b)] = round(j, 9)
     got = {(r.record_id_a, r.record_id_b): round(r.jaccard, 9) for r in reviews.review_near_duplicates(spark, feed).collect()}
     assert got == true_pairs
+    smallest = {rid: rid for rid in want}
+    for _ in want:
+        for a, b in true_pairs:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    assert {tuple(r) for r in reviews.review_near_duplicate_groups(spark, feed).collect()} == set(smallest.items())
 
 
 def test_length_stats(spark, feed):
