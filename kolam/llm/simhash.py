@@ -59,6 +59,17 @@ def links(prints: DataFrame) -> DataFrame:
     return a.join(b, "point").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int) -> DataFrame:
+    """(id, text_hash, fingerprint, root, component_id) of each document; ``root`` is the smallest fingerprint of its group."""
+    narrow = docs.select(column(doc_id).cast("long").alias("id"), F.xxhash64(column(text)).alias("text_hash"), column(text).alias("text"))
+    prints = narrow.mapInArrow(lambda batches: _fingerprints(batches, shingle), FINGERPRINTS).checkpoint()
+    owners = prints.groupBy("fingerprint").agg(F.min("id").alias("owner"))
+    roots = smallest_reachable(links(owners)).withColumnRenamed("node", "fingerprint")
+    rooted = owners.join(roots, "fingerprint", "left").select("fingerprint", "owner", F.coalesce("root", "fingerprint").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("owner").alias("component_id"))
+    return prints.join(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
     """One row per document: its fingerprint and the group of near copies it belongs to.
 
@@ -69,21 +80,17 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     the id, ``text_hash``, ``fingerprint`` (16 hex digits) and ``component_id``,
     the smallest id in the group; rows without an id never name a group.
     """
-    narrow = docs.select(column(doc_id).cast("long").alias("id"), F.xxhash64(column(text)).alias("text_hash"), column(text).alias("text"))
-    prints = narrow.mapInArrow(lambda batches: _fingerprints(batches, shingle), FINGERPRINTS).checkpoint()
-    owners = prints.groupBy("fingerprint").agg(F.min("id").alias("owner"))
-    roots = smallest_reachable(links(owners)).withColumnRenamed("node", "fingerprint")
-    rooted = owners.join(roots, "fingerprint", "left").select("fingerprint", "owner", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("owner").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(
+    return _grouped(docs, doc_id, text, shingle).select(
         F.col("id").alias(doc_id), "text_hash", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each group of near copies."""
-    found = near_copies(docs, doc_id, text, shingle)
-    kept = found.groupBy("component_id").agg(F.min(F.struct(F.col(doc_id).isNull(), doc_id, "text_hash")).alias("kept")).select(
-        F.col(f"kept.{doc_id}").alias("_id"), F.col("kept.text_hash").alias("_text_hash"))
+    """``docs`` with one document, that of the smallest id, of each group of near copies.
+
+    Groups are told apart by their fingerprints: ids can be missing or name several texts.
+    """
+    found = _grouped(docs, doc_id, text, shingle)
+    kept = found.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("kept")).select(
+        F.col("kept.id").alias("_id"), F.col("kept.text_hash").alias("_text_hash"))
     own = column(doc_id).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(column(text)) == F.col("_text_hash"))
     return docs.join(kept, own, "left_semi").dropDuplicates([doc_id, text])

@@ -75,6 +75,14 @@ def test_near_copies(spark):
     assert near_copies(docs.where("false")).count() == 0
 
 
+def test_one_of_each_without_usable_ids(spark):
+    r = random.Random(5)
+    texts = [" ".join(f"w{r.randrange(999)}" for _ in range(200)) for _ in range(8)]
+    rows = [(None, t) for t in texts[:5]] + [(None, texts[0])] + [(7, t) for t in texts[5:]] + [(9, texts[5])]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(None, t) for t in texts[:5]] + [(7, t) for t in texts[5:]]))
+
+
 def test_evaluation_passages(spark):
     r = random.Random(4)
     word = lambda: r.choice(["a", "the", "É1", "or", "xy", "2"]) + r.choice("abcdefgh")
