@@ -1,8 +1,8 @@
 """Mixing document sources to target weights.
 
 Each source's documents are dealt into blocks by hash.  A source's target is met
-by taking all its blocks as often as they fit and a random choice of them once
-more.  A splitting tree divides each source's blocks among the output shards:
+by taking all its blocks as often as they fit and a random choice of them again,
+blocks that are large against the target first.  A splitting tree divides each source's blocks among the output shards:
 at every node a multivariate hypergeometric draw says how many of each source
 go left, so every shard gets a random mix of exactly the right total.
 """
@@ -40,16 +40,33 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
 
 
 def choose_blocks(blocks: pd.DataFrame, seed: int) -> pd.DataFrame:
-    """How often each block of one source is taken: in random order, whatever still fits the target."""
+    """How often each block of one source is taken: all as often as they fit, then whatever still fits.
+
+    Blocks of over a tenth of the room left come first, largest first, as others
+    would shut them out; the rest follow in random order.  What room then remains
+    goes to further copies.  The largest blocks are put last only where that comes
+    closer to the target by over a hundredth of the room.
+    """
     order = blocks.sort_values("block").sample(frac=1, random_state=seed)
-    total, target = order["size"].sum(), order["target"].iloc[0]
+    sizes, target = order["size"].to_numpy(), order["target"].iloc[0]
+    total = sizes.sum()
     full = min(int(target // total), MOST_REPEATS) if total else 0
-    copies, rest = np.full(len(order), full), target - full * total
-    if full < MOST_REPEATS:
-        for i, size in enumerate(order["size"].to_numpy()):
-            if 0 < size <= rest:
+    room = target - full * total
+    large = np.flatnonzero(10 * sizes > room)
+    large = large[np.argsort(-sizes[large], kind="stable")]
+    large = large[sizes[large] <= room]
+    small = np.setdiff1d(np.arange(len(sizes)), large)
+    tries = []
+    for last in range(min(len(large), 10) + 1):
+        copies, left = np.full(len(sizes), full), room
+        for i in np.tile(np.concatenate([large[last:], small, large[:last]]), MOST_REPEATS - full):
+            if 0 < sizes[i] <= left:
                 copies[i] += 1
-                rest -= size
+                left -= sizes[i]
+        tries.append((left, copies))
+        if left * 100 <= room:
+            break
+    copies = min(tries, key=lambda t: t[0] * 100 // max(room, 1))[1]
     return order.assign(copies=copies)[["source", "block", "copies"]]
 
 

@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from kolam.llm.licenses import BASE_NOTICES, scan_licenses
-from kolam.llm.mixing import mix_sources, plan_mix
+from kolam.llm.mixing import choose_blocks, mix_sources, plan_mix
 
 
 def test_licenses(spark, sf001):
@@ -59,3 +61,13 @@ def test_mix(spark):
     assert Counter(map(key, mixed)) == Counter(key(x) for x in plan for _ in x.shards)
     assert set(Counter(x.shard for x in mixed)) == set(range(5))
     assert plan_mix(docs.where("false")).count() == 0
+
+
+@pytest.mark.parametrize(("sizes", "target", "taken"), [
+    ([80] + [1] * 20, 90, 90), ([80] + [1] * 20, 190, 190), ([80] + [1] * 20, 150, 140), ([80] + [1] * 20, 50, 50), ([60, 50, 50], 100, 100), ([5, 0], 99, 15), ([0], 0, 0)])
+def test_dominant_documents(sizes, target, taken):
+    blocks = pd.DataFrame({"source": "s", "block": range(len(sizes)), "size": sizes, "target": float(target)})
+    for seed in range(20):
+        chosen = choose_blocks(blocks, seed).sort_values("block")
+        assert (chosen["copies"].to_numpy() * sizes).sum() == taken and chosen["copies"].max() <= 3
+        assert chosen["copies"].iloc[0] > 0 or sizes[0] > target or sizes[0] in (0, 60)
