@@ -6,7 +6,8 @@ others too, those whose slots lie nearest to its projections first.  How many it
 needs is measured on a bounded sample, for the wanted recall.  Buckets are packed
 into parts of bounded size, and one that is too large is dealt over several; a
 query goes once to each part that has a bucket of its, and the candidates of all
-tables are ranked by their exact inner product.
+tables are ranked by their exact inner product.  The queries of a part are bounded
+too: where more visit it, they are dealt over several copies of it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kolam.llm.frames import column
+from kolam.llm.text_arrays import mix
 
 FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
@@ -81,14 +83,14 @@ def fit_tables(sample: np.ndarray, longest: float, recall: float, k: int, tables
     return replace(fitted, probes=min(int(np.quantile(needed, recall)) + 1, fitted.buckets) if needed.size else fitted.buckets)
 
 
-def best_of_part(queries: np.ndarray, query_ids: np.ndarray, order: np.ndarray, vectors: np.ndarray, ids: np.ndarray, cells: np.ndarray, probes: int, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Each query's ``k`` best of one part's vectors, among those in buckets it visits."""
+def best_of_part(table: Tables, queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, cells: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each query's ``k`` best of one part's vectors, among those in buckets of the one table that it visits."""
     by_id = np.argsort(ids, kind="stable")
     vectors, ids, cells = vectors[by_id], ids[by_id], cells[by_id]
     for at in range(0, len(queries), 256):
         rows = slice(at, at + 256)
         scores = queries[rows] @ vectors.T
-        scores[(order[rows][:, cells] >= probes) | (query_ids[rows, None] == ids)] = -np.inf
+        scores[(table.order(queries[rows])[0][:, cells] >= table.probes) | (query_ids[rows, None] == ids)] = -np.inf
         last = -np.partition(-scores, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
         # Equal vectors can differ in the last digits of a matrix product, so near ties are ranked again, exactly.
         q, v = np.nonzero((scores >= last[:, None] - 1e-9 * (1 + np.abs(last[:, None]))) & (scores > -np.inf))
@@ -99,8 +101,8 @@ def best_of_part(queries: np.ndarray, query_ids: np.ndarray, order: np.ndarray,
         yield query_ids[rows][q[best]], ids[v[best]], exact[best]
 
 
-def search(vectors: DataFrame, queries: DataFrame, tables: Tables, k: int, part_rows: int) -> DataFrame:
-    """(query_id, vec_id, score): the ``k`` best of every part that a query visits."""
+def deal(vectors: DataFrame, queries: DataFrame, tables: Tables, part_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The queries and the vectors of each ``part``: about ``part_rows`` at most of either."""
     spark = vectors.sparkSession
     shared = spark.sparkContext.broadcast(tables)
 
@@ -122,15 +124,9 @@ def search(vectors: DataFrame, queries: DataFrame, tables: Tables, k: int, part_
             part, room = part + 1, part_rows
         first[cell] = part
         part, room = part + spread[cell] - 1, room - size if spread[cell] == 1 else 0
-    layout = spark.sparkContext.broadcast((first, spread, sizes > 0))
-
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cell, ids = batch.column("cell").to_numpy(), batch.column("id").to_numpy()
-            part = layout.value[0][cell] + ids % layout.value[1][cell]
-            yield pa.RecordBatch.from_arrays([pa.array(part), *batch.columns], names=["part", *batch.schema.names])
+    layout, parts = spark.sparkContext.broadcast((first, spread, sizes > 0)), part + 1
 
-    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         first, spread, used = layout.value
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
@@ -139,21 +135,53 @@ def search(vectors: DataFrame, queries: DataFrame, tables: Tables, k: int, part_
                     query, cell = np.nonzero((order < shared.value.probes) & used[table * order.shape[1]:(table + 1) * order.shape[1]])
                     cell += table * order.shape[1]
                     pairs = np.unique(np.column_stack([np.repeat(query, spread[cell]), np.repeat(first[cell] - np.cumsum(spread[cell]) + spread[cell], spread[cell]) + np.arange(spread[cell].sum())]), axis=0)
-                    chosen = rows.take(pa.array(pairs[:, 0]))
-                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1]), *chosen.columns], names=["part", *rows.schema.names])
+                    yield rows, pairs[:, 0], pairs[:, 1]
+
+    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(parts, np.int64)
+        for _, _, part in visited(batches):
+            total += np.bincount(part, minlength=parts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts)), pa.array(total)], names=["part", "visits"])
+
+    counts = queries.mapInArrow(visits, "part BIGINT, visits BIGINT").groupBy("part").agg(F.sum("visits").alias("visits")).toArrow()
+    copies = np.zeros(parts, np.int64)
+    copies[counts["part"].to_numpy()] = -(-counts["visits"].to_numpy() // part_rows)
+    copied = spark.sparkContext.broadcast((np.cumsum(copies) - copies, copies))
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (first, spread, _), (start, copies) = layout.value, copied.value
+        for batch in batches:
+            cell, ids = batch.column("cell").to_numpy(), batch.column("id").to_numpy()
+            part = first[cell] + (mix(ids.astype(np.uint64)) % spread[cell].astype(np.uint64)).astype(np.int64)
+            for copy in range(copies[part].max(initial=0)):
+                has = np.flatnonzero(copies[part] > copy)
+                yield pa.RecordBatch.from_arrays([pa.array(start[part[has]] + copy), *batch.take(pa.array(has)).columns], names=["part", *batch.schema.names])
+
+    def asking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, copies = copied.value
+        for rows, query, part in visited(batches):
+            chosen = rows.take(pa.array(query))
+            copy = mix(chosen.column("id").to_numpy().astype(np.uint64)) % copies[part].astype(np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(start[part] + copy.astype(np.int64)), *chosen.columns], names=["part", *rows.schema.names])
+
+    return (queries.mapInArrow(asking, "part BIGINT, id BIGINT, vec ARRAY<DOUBLE>"),
+            filed.mapInArrow(dealt, "part BIGINT, cell BIGINT, id BIGINT, vec ARRAY<DOUBLE>"))
+
+
+def search(vectors: DataFrame, queries: DataFrame, tables: Tables, k: int, part_rows: int) -> DataFrame:
+    """(query_id, vec_id, score): the ``k`` best of every part that a query visits."""
+    shared = vectors.sparkSession.sparkContext.broadcast(tables)
 
     def meet(asked: pa.Table, held: pa.Table) -> pa.Table:
         found = []
         if len(asked) and len(held):
             table, cells = divmod(held["cell"].to_numpy(), shared.value.buckets)
-            asked_vectors = matrix(asked["vec"].combine_chunks())
-            order = shared.value.order(asked_vectors)[table[0]]
-            found = list(best_of_part(asked_vectors, asked["id"].to_numpy(), order, matrix(held["vec"].combine_chunks()), held["id"].to_numpy(), cells, shared.value.probes, k))
+            own = replace(shared.value, directions=shared.value.directions[table[:1]], shifts=shared.value.shifts[table[:1]])
+            found = list(best_of_part(own, matrix(asked["vec"].combine_chunks()), asked["id"].to_numpy(), matrix(held["vec"].combine_chunks()), held["id"].to_numpy(), cells, k))
         query, vector, score = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         return pa.table({"query_id": query, "vec_id": vector, "score": score})
 
-    held = filed.mapInArrow(dealt, "part BIGINT, cell BIGINT, id BIGINT, vec ARRAY<DOUBLE>")
-    asked = queries.mapInArrow(visits, "part BIGINT, id BIGINT, vec ARRAY<DOUBLE>")
+    asked, held = deal(vectors, queries, tables, part_rows)
     return asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(lambda a, b: meet(a, b), FOUND)
 
 

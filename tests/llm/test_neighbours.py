@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from kolam.llm.neighbours import nearest_neighbours
+from kolam.llm.neighbours import deal, fit_tables, nearest_neighbours
 
 
 def brute_force(ids, vectors, k):
@@ -40,3 +40,11 @@ def test_odd_vectors(spark):
     few = nearest_neighbours(table.where("vec_id in (1, 8, 9, 100)"), "vec_id = 9").collect()
     assert [(x.rank, x.vec_id) for x in sorted(few, key=lambda x: x["rank"])] == [(1, 100), (2, 8)]
     assert nearest_neighbours(table.where("vec_id < 9"), "true").count() == 0
+
+
+def test_both_sides_of_a_part_are_bounded(spark):
+    vectors = np.random.default_rng(1).standard_normal((3000, 8))
+    table = spark.createDataFrame([(20 * i, v.tolist()) for i, v in enumerate(vectors)], "id long, vec array<double>")
+    tables = fit_tables(vectors, np.linalg.norm(vectors, axis=1).max(), 1.0, 5)
+    for side in deal(table, table, tables, 400):
+        assert side.groupBy("part").count().agg({"count": "max"}).first()[0] <= 500
