@@ -48,6 +48,8 @@ from kolam.llm.text_arrays import (
 
 #: Instead of a run of passages: all of them.
 COPY = -1
+#: A run of passages is stored as its first letter times this, plus its length.
+RUN = 1 << 24
 RESULT = "n_letters BIGINT, n_removed BIGINT, n_spans BIGINT, kept BINARY"
 
 
@@ -149,7 +151,7 @@ class RepeatSearch:
             around, ends = gather_ranges(data, start, np.where(known, start, stop))
             part = np.where(known, mix(docs.view(np.uint64) + first.astype(np.uint64)), mix(key)) % np.uint64(parts)
             yield from blocks(part, id=docs, text_hash=batch.column(text_hash).to_numpy()[row], first=first.astype(np.uint32),
-                              passages=np.where(known, passages, 0).astype(np.uint8), around=binary_array(around, ends))
+                              passages=np.where(known, passages, 0).astype(np.uint32), around=binary_array(around, ends))
 
     def around(self, base: np.ndarray, covers: int, grams: np.ndarray, rows: np.ndarray, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
         """(row, first letter, end, key) of each sample's contexts: one for the passages that
@@ -194,7 +196,7 @@ class RepeatSearch:
         known = np.flatnonzero(settled)
         row = np.concatenate([context[new], known])
         begin = np.concatenate([first[context[new]].astype(np.int64) + place[new], first[known].astype(np.int64)])
-        return pa.table({"id": ids[row], "text_hash": text_hash[row], "run": begin * 256 + np.concatenate([run, settled[known]])})
+        return pa.table({"id": ids[row], "text_hash": text_hash[row], "run": begin * RUN + np.concatenate([run, settled[known]])})
 
     def remove(self, batches: Iterator[pa.RecordBatch], text: str, runs: str, schema: pa.Schema, whole_characters: bool) -> Iterator[pa.RecordBatch]:
         """The texts without the letters of repeated passages."""
@@ -206,8 +208,8 @@ class RepeatSearch:
             for first, last, (starts, stops, rows, _, _), data in self.slices(batch, text):
                 mine = slice(*np.searchsorted(row_of, [first, last]))
                 row, value = row_of[mine] - first, values[mine]
-                begin = np.where(value == COPY, rows[row], rows[row] + value // 256)
-                end = np.where(value == COPY, rows[row + 1], begin + value % 256 - 1 + self.length)
+                begin = np.where(value == COPY, rows[row], rows[row] + value // RUN)
+                end = np.where(value == COPY, rows[row + 1], begin + value % RUN - 1 + self.length)
                 begin = np.where((value == COPY) & (end - begin < self.length), end, begin)
                 edge = np.zeros(rows[-1] + 1, np.int32)
                 np.add.at(edge, begin, 1)

@@ -69,6 +69,16 @@ def test_words_match_replay(spark, seed):
     assert mine == replay(rows, 50, lambda t: (t or "").encode().split(), b" ".join)
 
 
+def test_long_passages(spark):
+    r = random.Random(7)
+    text = lambda n: "".join(r.choice("abcdefgh ") for _ in range(n))
+    shared = text(3000)
+    rows = [(1, text(50) + shared), (2, text(900) + shared[:2500] + text(9)), (3, shared[700:])]
+    got = remove_repeated_bytes(frame(spark, rows), length=1200).collect()
+    mine = sorted([(x.doc_id, x.n_letters, x.n_removed, x.n_spans, bytes(x.kept)) for x in got], key=str)
+    assert mine == replay(rows, 1200, lambda t: [bytes([b]) for b in t.encode()], b"".join)
+
+
 def test_arrays_match_in_any_batching():
     import numpy as np
 
