@@ -14,7 +14,9 @@ search goes in two rounds, and no round sends more than it must:
 Exact copies of a whole text are set aside first.  Equal contexts within a task
 are settled there, and only one of them travels.  A context
 is keyed by well over half a passage, not by the sample alone, so that a phrase
-which very many documents share spreads over the parts by what surrounds it.
+which many documents share spreads over the parts by what surrounds it.  Around
+a sample that too many share for one task, the key is made as long as a passage:
+each passage travels by itself, as a hash, once for each batch of texts.
 """
 
 from __future__ import annotations
@@ -50,6 +52,11 @@ from kolam.llm.text_arrays import (
 COPY = -1
 #: A run of passages is stored as its first letter times this, plus its length.
 RUN = 1 << 24
+#: How many contexts may share a key, and for how many bytes of text there is one part at least.
+MOST_CONTEXTS = 1 << 16
+PART_BYTES = 16 << 20
+#: Samples are counted in one of so many documents.
+COUNTED = 16
 RESULT = "n_letters BIGINT, n_removed BIGINT, n_spans BIGINT, kept BINARY"
 
 
@@ -91,18 +98,29 @@ class RepeatSearch:
             cuts = offsets[first:last + 1]
             yield first, last, self.cut(data[cuts[0]:cuts[-1]], cuts - cuts[0]), data[cuts[0]:cuts[-1]]
 
+    def sampled(self, batch: pa.RecordBatch) -> list[tuple[np.ndarray, ...]]:
+        """(hash, row, place in the row) of the samples, slice by slice."""
+        found = []
+        for first, _, (_, _, rows, base, covers), _ in self.slices(batch, "text"):
+            grams = run_hashes(base, covers, self.gram)
+            at = window_minima(grams, self.reach)
+            row = np.searchsorted(rows, at, side="right") - 1
+            fits = (at + self.gram <= rows[row + 1]) & (rows[row + 1] - rows[row] >= self.length)
+            at, row = at[fits], row[fits]
+            found.append((grams[at] >> np.uint64(16), row + first, at - rows[row]))
+        return found
+
+    def counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each sample occurs that a batch has more than once; without a sample, the bytes of text."""
+        for batch in in_pieces(batches, "text"):
+            key, count = np.unique(np.concatenate([np.empty(0, np.uint64), *(f[0] for f in self.sampled(batch))]), return_counts=True)
+            size = int(np.diff(text_buffer(batch.column("text"))[1]).sum())
+            yield pa.RecordBatch.from_arrays([pa.array([None, *key[count > 1].tolist()], pa.int64()), pa.array([size, *count[count > 1].tolist()], pa.int64())], names=["sample", "n"])
+
     def samples(self, batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
         """Round 1, per task: sample hashes with their places, one block for each part."""
         for batch in in_pieces(batches, "text"):
-            found: list[tuple[np.ndarray, ...]] = []
-            for first, _, (_, _, rows, base, covers), _ in self.slices(batch, "text"):
-                grams = run_hashes(base, covers, self.gram)
-                at = window_minima(grams, self.reach)
-                row = np.searchsorted(rows, at, side="right") - 1
-                fits = (at + self.gram <= rows[row + 1]) & (rows[row + 1] - rows[row] >= self.length)
-                at, row = at[fits], row[fits]
-                found.append((grams[at] >> np.uint64(16), row + first, at - rows[row]))
-            if found:
+            if found := self.sampled(batch):
                 key, row, at = map(np.concatenate, zip(*found, strict=True))
                 docs = batch.column("id").to_numpy()[row]
                 lead, many = first_of_groups(key, docs)
@@ -124,8 +142,9 @@ class RepeatSearch:
         return pa.table({"id": docs[keep], "text_hash": got["text_hash"].to_numpy()[keep],
                          "place": got["at"].to_numpy()[keep].astype(np.int64)})
 
-    def contexts(self, batches: Iterator[pa.RecordBatch], parts: int, names: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-        """Round 2, per task: the text around each shared sample, one block for each part."""
+    def contexts(self, batches: Iterator[pa.RecordBatch], parts: int, names: tuple[str, ...], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Round 2, per task: the text around each shared sample, or the hashes of the passages
+        around a ``common`` one, one block for each part."""
         text, doc_id, text_hash, places = names
         for batch in in_pieces(batches, text):
             lists = batch.column(places)
@@ -134,27 +153,39 @@ class RepeatSearch:
                 continue
             values, row_of = lists.flatten().to_numpy(), np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
             data, offsets = text_buffer(batch.column(text))
+            ids = batch.column(doc_id).cast(pa.int64()).fill_null(0).to_numpy()
             found: list[tuple[np.ndarray, ...]] = []
             for first, last, (starts, stops, rows, base, covers), _ in self.slices(batch, text):
                 mine = slice(*np.searchsorted(row_of, [first, last]))
                 if mine.start == mine.stop:
                     continue
                 row, grams = row_of[mine] - first, run_hashes(base, covers, self.gram)
-                row, low, high, key = self.around(base, covers, grams, rows, row, values[mine] + rows[row])
+                row, low, high, key, sample = self.around(base, covers, grams, rows, row, values[mine] + rows[row])
                 whole = mix(grams[low] + (high - low).astype(np.uint64))
                 for step in range(self.gram, self.reach - 1 + self.length, self.gram):
                     whole = mix(whole * np.uint64(31) + grams[np.minimum(low + step, high - self.gram)])
-                found.append((row + first, low - rows[row], high - low - self.length + 1, key, whole, starts[low] + offsets[first], stops[high - 1] + offsets[first]))
-            row, first, passages, key, whole, start, stop = map(np.concatenate, zip(*found, strict=True))
-            docs = batch.column(doc_id).cast(pa.int64()).fill_null(0).to_numpy()[row]
-            known = docs > smallest_of_groups(whole, docs)
+                passages, split = high - low - self.length + 1, np.isin(grams[sample] >> np.uint64(16), common)
+                # Of equal contexts only the first is split; the others are settled by it as they are.
+                lead = np.flatnonzero(split)
+                lead = lead[ids[row[lead] + first] == smallest_of_groups(whole[lead], ids[row[lead] + first])]
+                of, many = np.repeat(lead, passages[lead]), passages[lead]
+                begin = low[of] + np.arange(len(of)) - np.repeat(np.cumsum(many) - many, many)
+                passage = run_hashes(base, covers, self.length)[begin] if len(of) else np.empty(0, np.uint64)
+                none = np.zeros(len(of), np.int64)
+                found += [(row + first, low - rows[row], passages, key, whole, np.zeros(len(row), np.uint64), starts[low] + offsets[first], stops[high - 1] + offsets[first], split),
+                          (row[of] + first, begin - rows[row[of]], none + 1, passage, passage, passage, none, none, none > 0)]
+            columns = list(map(np.concatenate, zip(*found, strict=True)))
+            known = ids[columns[0]] > smallest_of_groups(columns[4], ids[columns[0]])
+            stays = known | ~columns[-1]
+            known, (row, first, passages, key, _, passage, start, stop, _) = known[stays], [c[stays] for c in columns]
+            docs = ids[row]
             around, ends = gather_ranges(data, start, np.where(known, start, stop))
             part = np.where(known, mix(docs.view(np.uint64) + first.astype(np.uint64)), mix(key)) % np.uint64(parts)
             yield from blocks(part, id=docs, text_hash=batch.column(text_hash).to_numpy()[row], first=first.astype(np.uint32),
-                              passages=np.where(known, passages, 0).astype(np.uint32), around=binary_array(around, ends))
+                              passages=np.where(known, passages, 0).astype(np.uint32), passage=np.where(known, np.uint64(0), passage), around=binary_array(around, ends))
 
     def around(self, base: np.ndarray, covers: int, grams: np.ndarray, rows: np.ndarray, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-        """(row, first letter, end, key) of each sample's contexts: one for the passages that
+        """(row, first letter, end, key, sample) of each sample's contexts: one for the passages that
         begin near it, keyed by what follows it in all of them, and one for the others,
         keyed by what comes before it in all of them.  Only passages whose lowest hash is
         the sample's count."""
@@ -169,7 +200,7 @@ class RepeatSearch:
         for some, back, keys, key_back in ((near, 0, after, 0), (far, half + 1, before, half + 1)):
             has = np.flatnonzero(some.any(axis=1))
             newest, oldest = some[has].argmax(axis=1), some.shape[1] - 1 - some[has][:, ::-1].argmax(axis=1)
-            out.append((row[has], at[has] - back - oldest, at[has] - back - newest + self.length, keys[at[has] - key_back]))
+            out.append((row[has], at[has] - back - oldest, at[has] - back - newest + self.length, keys[at[has] - key_back], at[has]))
         return tuple(map(np.concatenate, zip(*out, strict=True)))
 
     def repeated(self, table: pa.Table) -> pa.Table:
@@ -188,7 +219,10 @@ class RepeatSearch:
                 into.append(run_hashes(base, covers, depth)[rows[context] + place])
             contexts.append((context + start).astype(np.int32))
             places.append(place.astype(np.int32))
-        context, place = np.concatenate(contexts), np.concatenate(places)
+        alone = np.flatnonzero((settled == 0) & (np.diff(offsets) == 0))
+        for into in hashes:
+            into.append(got["passage"].to_numpy()[alone])
+        context, place = np.concatenate([*contexts, alone.astype(np.int32)]), np.concatenate([*places, np.zeros(len(alone), np.int32)])
         hit = np.flatnonzero(self.compare([np.concatenate(h) for h in hashes], ids[context]))
         context, place = context[hit], place[hit]
         new = np.flatnonzero(np.concatenate([[True], (np.diff(context) != 0) | (np.diff(place) != 1)])) if len(hit) else np.empty(0, np.int64)
@@ -290,12 +324,19 @@ def spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.nd
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch, doc_id: str, text: str, whole_characters: bool = False) -> DataFrame:
     """``docs`` with what is left of each text (see RESULT); rows without an id stay as they are."""
-    spark, parts = docs.sparkSession, shuffle_partitions(docs.sparkSession)
+    spark = docs.sparkSession
     docs = without(docs, ["n_letters", "n_removed", "n_spans", "kept"])
     text_hash, places = spare_names(docs, "text_hash", "places")
     rows = docs.withColumn(text_hash, F.xxhash64(column(text)))
     keys = [column(doc_id).cast("long").alias("id"), column(text_hash).alias("text_hash")]
 
+    some = docs.where(F.pmod(F.xxhash64(column(doc_id)), F.lit(COUNTED)) == 0).select(column(text).alias("text"))
+    counts = some.mapInArrow(search.counts, "sample BIGINT, n BIGINT").groupBy("sample").agg(F.sum("n").alias("n"))
+    counts = counts.where(F.col("sample").isNull() | (F.col("n") * COUNTED > MOST_CONTEXTS)).toArrow()
+    size = pc.sum(counts.filter(pc.is_null(counts["sample"]))["n"]).as_py() or 0
+    parts = max(shuffle_partitions(spark), -(-size * COUNTED // PART_BYTES))
+    common = spark.sparkContext.broadcast(counts["sample"].drop_null().to_numpy().astype(np.uint64))
+
     def per_part(blocks: DataFrame, function: Callable, value: str) -> DataFrame:
         return blocks.groupBy("part").applyInArrow(lambda table: function(table), f"id BIGINT, text_hash BIGINT, {value} BIGINT")
 
@@ -317,7 +358,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch, doc_id: str, text: str
     # Rows are neither filtered nor cut to some columns here, so that all three joins read one shuffle of the texts.
     samples = joined(copies).mapInArrow(lambda batches: search.samples(originals(batches), parts), "part INT, block BINARY")
     with_places = joined(per_part(samples, search.shared, "place"))
-    contexts = with_places.mapInArrow(lambda batches: search.contexts(batches, parts, (text, doc_id, text_hash, places)), "part INT, block BINARY")
+    contexts = with_places.mapInArrow(lambda batches: search.contexts(batches, parts, (text, doc_id, text_hash, places), common.value), "part INT, block BINARY")
     with_runs = joined(per_part(contexts, search.repeated, "run").union(copies))
     schema = with_fields(docs, RESULT)
     names = pa.schema([(f.name, pa.null()) for f in schema.fields])

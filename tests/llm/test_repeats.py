@@ -2,12 +2,15 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kolam.llm import byte_dedup, passage_dedup
+from kolam.llm import byte_dedup, passage_dedup, repeats
 from kolam.llm.byte_dedup import remove_repeated_bytes
 from kolam.llm.passage_dedup import remove_repeated_passages
+from kolam.llm.text_arrays import byte_table
 
 
 def replay(rows, length, letters, joined):
@@ -69,6 +72,43 @@ def test_words_match_replay(spark, seed):
     assert mine == replay(rows, 50, lambda t: (t or "").encode().split(), b" ".join)
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
+def test_common_notice(spark, monkeypatch, remove):
+    """A notice in most texts, with other words around it, is found when its passages travel by themselves."""
+    r = random.Random(8)
+    text = lambda n: " ".join(f"w{r.randrange(9999)}" for _ in range(n))
+    notice = text(55)
+    rows = [(i, f"{text(40)} {notice} {text(40)}" if i % 4 else text(60)) for i in range(240)]
+    monkeypatch.setattr(repeats, "COUNTED", 1)
+    monkeypatch.setattr(repeats, "MOST_CONTEXTS", 50)
+    got = remove(frame(spark, rows)).collect()
+    mine = sorted([(x.doc_id, x.n_letters, x.n_removed, x.n_spans, bytes(x.kept)) for x in got], key=str)
+    words = remove is remove_repeated_passages
+    assert mine == replay(rows, 50, (lambda t: t.encode().split()) if words else (lambda t: [bytes([b]) for b in t.encode()]), b" ".join if words else b"".join)
+
+
+def test_common_sample_spreads_over_parts():
+    """Texts that share a notice, with other words around it, do not all meet in one part."""
+    r = random.Random(9)
+    text = lambda n: " ".join(f"w{r.randrange(99999)}" for _ in range(n))
+    shared = text(50)
+    texts = [f"{text(30)} {shared} {text(30)}" for _ in range(200)]
+    search = repeats.RepeatSearch(compare=passage_dedup.deep_nodes, depths=(30, 50), gram=25, separator=byte_table(passage_dedup.SPACES))
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts), "id": pa.array(range(200)), "text_hash": pa.array(range(200))})
+    key, row, at = map(np.concatenate, zip(*search.sampled(batch), strict=True))
+    keys, counts = np.unique(key, return_counts=True)
+    common = keys[counts > 50]
+    here = np.isin(key, common)
+    places = pa.array([at[here & (row == i)].tolist() for i in range(200)], pa.list_(pa.int64()))
+
+    def largest(common):
+        blocks = search.contexts([batch.append_column("places", places)], 64, ("text", "id", "text_hash", "places"), common)
+        sizes = [len(repeats.unpack([b])) for found in blocks for b in found.column("block").to_pylist()]
+        return max(sizes) / sum(sizes)
+
+    assert largest(common) < 1 / 16 < largest(common[:0])
+
+
 def test_long_passages(spark):
     r = random.Random(7)
     text = lambda n: "".join(r.choice("abcdefgh ") for _ in range(n))
@@ -80,8 +120,6 @@ def test_long_passages(spark):
 
 
 def test_arrays_match_in_any_batching():
-    import numpy as np
-
     r = np.random.default_rng(3)
     suffixes, docs = r.integers(0, 300, 4000).astype(np.uint64), r.integers(0, 50, 4000)
     whole = byte_dedup.in_batches([suffixes], docs)
