@@ -38,7 +38,11 @@ def without_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that share no ten-word passage with the benchmark."""
+    """Documents that share no ten-word passage with the benchmark.
+
+    An item of fewer words counts as one passage: each document that holds all
+    of it, in order, goes too.
+    """
     found = evaluation_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("n_hit > 0")
     found = found.select(F.col("doc_id").alias("_id"), "text_hash")
     return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("text_hash")), "left_anti")
