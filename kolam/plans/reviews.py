@@ -229,7 +229,7 @@ def review_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def review_near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
-    """Each review with the smallest record id it reaches over near-duplicate links.
+    """Each review with the smallest record id it reaches over near-duplicate links, and how many reach it.
 
     One row per review, however often a text was posted.  A review without near
     duplicates, or with too few words to compare, is a group of its own.
@@ -239,5 +239,7 @@ def review_near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     linked = smallest_linked(similar_sets.select("a", "b"))
     named = members.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "record_id", F.coalesce("smallest", "set_id").alias("group_id"))
-    return reviews.select("record_id").join(named, "record_id", "left").select(
-        "record_id", F.coalesce("group_id", "record_id").alias("group_id"))
+    grouped = reviews.select("record_id").join(named, "record_id", "left").select(
+        "record_id", F.coalesce("group_id", "record_id").alias("group_id")).checkpoint()
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return grouped.join(sizes, "group_id").select("record_id", "group_id", "group_size")

@@ -164,7 +164,8 @@ def test_exact_and_near_duplicates(spark, feed):
     for _ in want:
         for a, b in true_pairs:
             smallest[a] = smallest[b] = min(smallest[a], smallest[b])
-    assert {tuple(r) for r in reviews.review_near_duplicate_groups(spark, feed).collect()} == set(smallest.items())
+    sizes = collections.Counter(smallest.values())
+    assert {tuple(r) for r in reviews.review_near_duplicate_groups(spark, feed).collect()} == {(r, g, sizes[g]) for r, g in smallest.items()}
 
 
 def test_length_stats(spark, feed):
