@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kolam.llm.byte_dedup import remove_repeated_bytes
 from kolam.llm.decontamination import evaluation_passages
+from kolam.llm.importance import bucket_gains, draw, weigh
 from kolam.llm.language import identify_languages, learn_languages
 from kolam.llm.licenses import scan_licenses
 from kolam.llm.main_text import extract_main_text, learn_main_text
@@ -90,3 +91,10 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix by source weights takes from each document."""
     plan = plan_mix(_table(spark, folder, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is among the 5% drawn by it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    weighed = weigh(docs, bucket_gains(docs, _table(spark, folder, "benchmark"))).drop("text")
+    return draw(weighed).select("doc_id", "n_features", "weight", "score", "rank")

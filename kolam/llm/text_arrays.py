@@ -188,3 +188,32 @@ def pack(**columns: np.ndarray | pa.Array) -> bytes:
 def unpack(blocks: list[bytes]) -> pa.Table:
     """The rows of blocks made by ``pack``, together."""
     return pa.concat_tables([pa.ipc.open_stream(b).read_all() for b in blocks])
+
+
+def _separator_after(data: np.ndarray, at: int, end: int, separator: np.ndarray) -> int:
+    """The first separator at or after ``at``, or ``end``."""
+    while at < end:
+        found = separator[data[at:min(at + 4096, end)]]
+        if found.any():
+            return at + int(found.argmax())
+        at += 4096
+    return end
+
+
+def word_pieces(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray, overlap: int, most: int = SLICE_BYTES) -> Iterator[tuple]:
+    """The words of many rows, some ``most`` bytes at a time.
+
+    Yields (first row, last row, bytes, starts, ends, row offsets, seen), the
+    latter four in words and as ``word_spans`` gives them.  A longer row comes in
+    several pieces, each of which begins with the last ``overlap`` words of the one
+    before; ``seen`` counts them.
+    """
+    for first, last in row_slices(offsets, most):
+        begin, cut, end, seen = int(offsets[first]), int(offsets[first]), int(offsets[last]), 0
+        while cut < end:
+            cut = _separator_after(data, cut + most, end, separator)
+            part = data[begin:cut]
+            starts, ends, rows = word_spans(part, np.clip(offsets[first:last + 1], begin, cut) - begin, separator)
+            yield first, last, part, starts, ends, rows, seen
+            seen = min(overlap, len(starts))
+            begin = begin + int(starts[-seen]) if seen else cut
