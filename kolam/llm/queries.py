@@ -7,11 +7,14 @@ what the operator did, so that two runs can be compared without the texts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kolam.llm.byte_dedup import remove_repeated_bytes
 from kolam.llm.decontamination import evaluation_passages
+from kolam.llm.exact_search import exact_neighbours
 from kolam.llm.importance import bucket_gains, draw, weigh
 from kolam.llm.language import identify_languages, learn_languages
 from kolam.llm.licenses import scan_licenses
@@ -21,6 +24,7 @@ from kolam.llm.neighbours import nearest_neighbours
 from kolam.llm.passage_dedup import remove_repeated_passages
 from kolam.llm.quality import learn_quality, score_quality
 from kolam.llm.simhash import near_copies
+from kolam.llm.vector_codes import compress_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +102,18 @@ def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     weighed = weigh(docs, bucket_gains(docs, _table(spark, folder, "benchmark"))).drop("text")
     return draw(weighed).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code, what it loses by it, and what all vectors of its label lose."""
+    coded, books = compress_vectors(_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel()).encode()).hexdigest()
+    coded = coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label").checkpoint()
+    per_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    joined = coded.join(per_label, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def embedding_top_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors of the largest inner product, exactly, for every hundredth one."""
+    return exact_neighbours(_table(spark, folder, "embeddings"), "vec_id % 100 = 0")
