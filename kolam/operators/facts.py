@@ -208,6 +208,21 @@ def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     ).where(F.col("change").isNotNull())
 
 
+def row_differences(old: DataFrame, new: DataFrame, *by: str) -> DataFrame:
+    """Per ``by`` (or in all): ``old_rows``, ``new_rows``, and how many rows were ``removed`` and ``added``.
+
+    Rows compare by all columns, NULL equal to NULL, and as often as they occur.
+    One aggregation of both sides together; groups without rows do not appear.
+    """
+    sides = old.withColumn("_old", F.lit(1)).withColumn("_new", F.lit(0)).unionByName(new.withColumn("_old", F.lit(0)).withColumn("_new", F.lit(1)))
+    counted = sides.groupBy(*old.columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    return counted.groupBy(*by).agg(
+        total("_old").alias("old_rows"), total("_new").alias("new_rows"),
+        total(F.greatest(F.col("_old") - F.col("_new"), F.lit(0))).alias("removed"),
+        total(F.greatest(F.col("_new") - F.col("_old"), F.lit(0))).alias("added"))
+
+
 def order_month() -> Column:
     """The fact's partition column: yyyyMM of the order date key."""
     return F.floor(F.col("order_date_id") / 100).cast("int")

@@ -6,9 +6,28 @@ the job as ``<name>.sql`` and serves as an independent check of it.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+FACT = re.compile(r"\{fact(?: until (\S+))?\}")
+
 
 def sql_text(name: str) -> str:
     """The SQL statement stored beside the jobs as ``<name>.sql``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return with_fact(resources.files(__package__).joinpath(f"{name}.sql").read_text())
+
+
+def with_fact(statement: str) -> str:
+    """``statement`` with the fact's own query in the place of ``{fact}``.
+
+    ``{fact until 2023-06-30}`` is the fact of the orders, invoices and payments dated up to then.
+    """
+    def query(found: re.Match) -> str:
+        fact = sql_text("fact_order_snapshot")
+        if found[1] is None:
+            return fact
+        dated = ("customer_orders", "invoices", "payments")
+        seen = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE date <= DATE '{found[1]}')" for t in dated)
+        return f"WITH {seen} SELECT * FROM ({fact})"
+
+    return FACT.sub(query, statement)

@@ -1,20 +1,17 @@
--- The accumulating fact, written in the join-then-group form: every line is
--- joined to every invoice and payment of its order, then grouped back.
-SELECT
-  CAST(strftime(o.date, '%Y%m%d') AS INTEGER) AS order_date_id,
-  CAST(strftime(i.date, '%Y%m%d') AS INTEGER) AS invoice_date_id,
-  CAST(strftime(p.date, '%Y%m%d') AS INTEGER) AS payment_date_id,
-  c.id AS customer_id,
-  o.order_number,
-  i.invoice_number,
-  p.payment_number,
-  CAST(coalesce(sum(ol.quantity), 0) AS INTEGER) AS total_order_quantity,
-  CAST(coalesce(sum(ol.quantity * ol.usd_amount), 0) AS DECIMAL(38, 2)) AS total_order_usd_amount,
-  CAST(coalesce(i.date - o.date, 0) AS INTEGER) AS order_to_invoice_lag_days,
-  CAST(coalesce(p.date - i.date, 0) AS INTEGER) AS invoice_to_payment_lag_days
-FROM customer_orders o
-LEFT JOIN invoices i ON i.order_number = o.order_number
-LEFT JOIN payments p ON p.invoice_number = i.invoice_number
-LEFT JOIN customers c ON c.id = o.customer_id
-LEFT JOIN order_lines ol ON ol.order_number = o.order_number
-GROUP BY c.id, o.order_number, i.invoice_number, p.payment_number, o.date, i.date, p.date
+-- The accumulating fact: each order with its line totals, then its invoices and their payments.
+WITH value_of AS (
+  SELECT order_number, sum(quantity) AS units, sum(quantity * usd_amount) AS usd FROM order_lines GROUP BY ALL),
+documents AS (
+  SELECT inv.order_number, inv.invoice_number, inv.date AS invoiced_on, pay.payment_number, pay.date AS paid_on
+  FROM invoices inv LEFT JOIN payments pay USING (invoice_number)),
+headers AS (
+  SELECT order_number, date AS ordered_on, CASE WHEN customer_id IN (SELECT id FROM customers) THEN customer_id END AS customer_id
+  FROM customer_orders)
+SELECT CAST(strftime(ordered_on, '%Y%m%d') AS INTEGER) AS order_date_id,
+       CAST(strftime(invoiced_on, '%Y%m%d') AS INTEGER) AS invoice_date_id,
+       CAST(strftime(paid_on, '%Y%m%d') AS INTEGER) AS payment_date_id,
+       customer_id, order_number, invoice_number, payment_number,
+       CAST(ifnull(units, 0) AS INTEGER) AS total_order_quantity, CAST(ifnull(usd, 0) AS DECIMAL(38, 2)) AS total_order_usd_amount,
+       CAST(ifnull(date_diff('day', ordered_on, invoiced_on), 0) AS INTEGER) AS order_to_invoice_lag_days,
+       CAST(ifnull(date_diff('day', invoiced_on, paid_on), 0) AS INTEGER) AS invoice_to_payment_lag_days
+FROM headers LEFT JOIN value_of USING (order_number) LEFT JOIN documents USING (order_number)

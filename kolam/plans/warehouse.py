@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from kolam import schemas
 from kolam.functions import dates
 from kolam.operators import dimensions, facts
+from kolam.sources.fact_store import FactStore
 from kolam.sources.storage import TableStore
 from kolam.sources.tables import SOURCE_TABLES, Source, as_of, read_source, read_table
 from kolam.session import checkpoint_root, work_dir
@@ -181,83 +182,20 @@ def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(c).alias(c) for c in a.columns + b.columns])
 
 
-PARTITIONED_FACT = T.StructType(schemas.FACT_ORDER.fields + [T.StructField("order_month", T.IntegerType())])
-MONTH_MANIFEST = T.StructType([T.StructField("order_month", T.IntegerType()), T.StructField("revision", T.StringType())])
-
-
 def read_partitioned_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The current month-partitioned fact: for each month, the revision the manifest names.
+    """The current month-partitioned fact, with its ``order_month``."""
+    return FactStore(spark, path).rows()
 
-    Each revision folder is read with a partition filter on its months, so a
-    query on some months reads only those months' files.
-    """
-    manifest = TableStore(spark, path).read("_manifest", MONTH_MANIFEST).collect()
-    by_revision: dict[str, list] = {}
-    for row in manifest:
-        by_revision.setdefault(row.revision, []).append(row.order_month)
-    parts = []
-    for revision, months in sorted(by_revision.items()):
-        keep = F.col("order_month").isin([m for m in months if m is not None])
-        if None in months:
-            keep = keep | F.col("order_month").isNull()
-        parts.append(spark.read.schema(PARTITIONED_FACT).parquet(f"{path}/{revision}").where(keep))
-    if not parts:
-        return spark.createDataFrame([], PARTITIONED_FACT)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def refresh_partitioned_fact(spark: SparkSession, source: Source, path: str,
-                             payment_lag: str = "payment") -> None:
-    """Refresh a fact stored partitioned by order month, rewriting only changed months.
-
-    A month is changed if an open order's old and rebuilt rows differ in it or a new
-    order falls into it.  Its new rows are written once, partitioned by month,
-    into a new revision folder; then a new version of the small month manifest
-    points those months at the new revision, keeps every other month where it
-    was, and leaves out touched months that have no rows any more.  Readers see
-    the new state only when the manifest version is complete; nothing written
-    before is modified or deleted.
-    """
-    import uuid
-
-    from kolam.operators.incremental import has_rows, new_rows, without_keys
-
-    store = TableStore(spark, path)
-    old = read_partitioned_fact(spark, path).select(*schemas.FACT_COLUMNS)
-    open_keys = facts.open_order_numbers(old)
-    closed = without_keys(old, open_keys, "order_number")
-    checkpoint_root(spark)
-    rebuilt = facts.snapshot_of(source, new_rows(source.orders, closed, "order_number"), payment_lag).checkpoint()
-    was_open = old.join(open_keys.distinct(), "order_number", "left_semi").select(*schemas.FACT_COLUMNS)
-    differing = was_open.exceptAll(rebuilt).unionByName(rebuilt.exceptAll(was_open))
-    touched = differing.select(facts.order_month().alias("order_month")).distinct().checkpoint()
-    if not has_rows(touched):
-        return
-    touched_rows = (
-        closed.unionByName(rebuilt).withColumn("order_month", facts.order_month())
-        .join(touched.select(F.col("order_month").alias("_tm")), F.col("order_month").eqNullSafe(F.col("_tm")),
-              "left_semi")
-    )
-    revision = f"rev-{uuid.uuid4().hex[:12]}"
-    # A few tasks share each month, so that it gets few files and a large one is not one task's work.
-    spread = touched_rows.repartition("order_month", F.pmod(F.xxhash64("order_number"), F.lit(8)))
-    spread.write.partitionBy("order_month").parquet(f"{path}/{revision}")
-    written = spark.read.schema(PARTITIONED_FACT).parquet(f"{path}/{revision}").select("order_month").distinct()
-    manifest = store.read("_manifest", MONTH_MANIFEST)
-    touched_months = touched.select(F.col("order_month").alias("_tm"))
-    kept = manifest.join(touched_months, F.col("order_month").eqNullSafe(F.col("_tm")), "left_anti")
-    store.replace("_manifest", kept.unionByName(written.withColumn("revision", F.lit(revision))))
+
+def refresh_partitioned_fact(spark: SparkSession, source: Source, path: str, payment_lag: str = "payment") -> None:
+    """Add new orders and rebuild open ones, rewriting only the months in which rows change."""
+    FactStore(spark, path).refresh(source, payment_lag)
 
 
 def partition_report(spark: SparkSession, path: str) -> DataFrame:
-    """Fact rows and distinct orders per stored order month."""
-    return read_partitioned_fact(spark, path).groupBy("order_month").agg(
-        F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
-        F.count_distinct("order_number").cast("bigint").alias("orders"),
-    )
+    """Fact rows and distinct orders per stored order month, from the index alone."""
+    return FactStore(spark, path).orders().groupBy("order_month").agg(
+        F.sum("fact_rows").alias("fact_rows"), F.count("*").alias("orders"))
 
 
 EXTRACT_DAY = dt.date(2023, 6, 30)

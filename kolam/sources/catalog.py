@@ -1,8 +1,12 @@
-"""Warehouse tables registered in the session catalog.
+"""Warehouse tables by name, in the session catalog.
 
-For deployments that keep the warehouse in a metastore rather than as bare
-folders: the three tables are created with ``CREATE TABLE IF NOT EXISTS``
-(an existing table is left alone), and loads append to them by name.
+Two ways to keep a warehouse in a metastore:
+
+* ``publish`` gives a name to the present state of a table whose files a load has
+  finished.  It is one catalog change, so readers by that name see the state
+  before a load or after it, never a part of it; what they have opened stays.
+* ``ensure_catalog_tables`` creates plain tables if absent (an existing one is left
+  alone), and loads append to them by name.
 """
 
 from __future__ import annotations
@@ -28,6 +32,21 @@ def ensure_catalog_tables(spark: SparkSession, database: str, location: str | No
     return names
 
 
+def publish(spark: SparkSession, name: str, schema: T.StructType, files: list[tuple[str, str]]) -> None:
+    """Let ``name`` (``database.table``) stand for the rows of some Parquet folders from now on.
+
+    ``files`` pairs a folder with the SQL condition for the rows that count, e.g.
+    ``("/wh/dim_date/v00000001", "true")``; none at all make an empty table.
+    """
+    def quoted(word: str) -> str:
+        return "`" + word.replace("`", "``") + "`"
+
+    columns = ", ".join(quoted(f.name) for f in schema.fields)
+    parts = [f"SELECT {columns} FROM parquet.{quoted(folder)} WHERE {condition}" for folder, condition in files]
+    empty = "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema.fields) + " WHERE false"
+    spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(quoted, name.split('.')))} AS " + (" UNION ALL ".join(parts) or empty))
+
+
 def append_to_catalog(df: DataFrame, table: str) -> None:
     """Append rows to a catalog table, matching columns by name; an empty frame adds nothing."""
     target = df.sparkSession.table(table)

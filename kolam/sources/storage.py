@@ -93,10 +93,13 @@ class TableStore:
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Current contents; an absent table reads as empty."""
+        folders = self.folders(name)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold the table's current contents."""
         version = current_version(self.spark, self.path(name))
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(version, *self._appends(version, complete=True))
+        return [version, *self._appends(version, complete=True)] if version else []
 
     def _appends(self, version: str, complete: bool = False) -> list[str]:
         table, name = version.rsplit("/", 1)
