@@ -24,6 +24,7 @@ from kolam.llm.checksums import RunningCrc
 from kolam.llm.frames import column, with_fields, without
 from kolam.llm.text_arrays import ascii_lower, byte_table, gather_ranges, text_buffer, word_pieces
 from kolam.operators.ranking import global_positions
+from kolam.session import checkpoint_root
 
 BUCKETS, LONGEST = 10_000, 3
 #: Words are ASCII letters and digits and everything beyond ASCII.
@@ -100,6 +101,8 @@ def draw(weighed: DataFrame, percent: int = 5, least_words: int = 20, doc_id: st
     Only documents of at least ``least_words`` words take part; ties go to the smaller id.
     """
     rows = weighed.select(F.struct("*").alias("row"), F.col("score").alias("by_score"), column(doc_id).alias("by_id"), (F.col("n_words") >= least_words).alias("fits"))
-    placed = global_positions(rows, [F.desc("fits"), F.desc("by_score"), F.asc("by_id")], "place")
+    checkpoint_root(weighed.sparkSession)
+    # Ranking first samples the scores to divide them into ranges, so they are kept.
+    placed = global_positions(rows.checkpoint(), [F.desc("fits"), F.desc("by_score"), F.asc("by_id")], "place")
     wanted = placed.where("fits").count() * percent // 100
     return placed.select("row.*", F.when(F.col("fits") & (F.col("place") <= wanted), F.col("place")).alias("rank"))
