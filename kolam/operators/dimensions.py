@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kolam.functions import dates
 from kolam.operators.incremental import new_rows
-from kolam.operators.ranking import next_in_order, ordered_chunks, previous_in_order
+from kolam.operators.ranking import chunk_windows, next_in_order, ordered_chunks, previous_in_order
 
 
 def new_dimension_rows(dim: DataFrame, src: DataFrame, key: str) -> DataFrame:
@@ -104,22 +104,35 @@ def scd2_from_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def version_as_of(history: DataFrame, facts: DataFrame, key: str, at: str) -> DataFrame:
-    """Attach to each row of ``facts`` the history version valid at its instant ``at``.
+def version_as_of(history: DataFrame, rows: DataFrame, key: str, at: str) -> DataFrame:
+    """``rows`` with ``version``: the customer's history version valid at the instant ``at``, or NULL.
 
-    An interval join on ``key``: the version with ``valid_from <= at`` and
-    (``valid_to`` NULL or ``at < valid_to``).  Versions of one key never
-    overlap, so each fact row matches at most one.  The equality on the key
-    lets Spark hash-partition both sides; the time predicate is checked
-    within each key.
+    Versions (those with a ``valid_from``) and rows are merged into one timeline per
+    customer, and each row takes the last version that began before it or with it,
+    unless that one has ended.  The timeline is range-partitioned on (customer, time),
+    so a customer with very many rows spreads over several tasks; only the version in
+    force where a task's range begins is handed on to it.
     """
-    h = history.select(
-        F.col("customer_id").alias("_hkey"), F.col("name").alias("_hname"),
-        F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
-    )
-    cond = (
-        (F.col(key) == F.col("_hkey"))
-        & (F.col("_from") <= F.col(at))
-        & (F.col("_to").isNull() | (F.col(at) < F.col("_to")))
-    )
-    return facts.join(h, cond, "left")
+    def typed_null(df: DataFrame) -> Column:
+        return F.lit(None).cast(df.select(F.struct("*").alias("s")).schema["s"].dataType)
+
+    begun = history.where(F.col("valid_from").isNotNull())
+    placed = F.col(key).isNotNull() & F.col(at).isNotNull()
+    timeline = begun.select(
+        F.col("customer_id").alias("of"), F.col("valid_from").alias("time"), F.lit(0).alias("kind"), F.lit(0).cast("long").alias("tie"),
+        F.struct("*").alias("version"), typed_null(rows).alias("row"),
+    ).unionByName(rows.where(placed).select(
+        F.col(key).alias("of"), F.col(at).alias("time"), F.lit(1).alias("kind"), F.xxhash64(F.struct("*")).alias("tie"),
+        typed_null(history).alias("version"), F.struct("*").alias("row")))
+    order = [F.col("time"), F.col("kind"), F.col("tie")]
+    chunked = ordered_chunks(timeline, "of", order)
+    local, across = chunk_windows("of", order)
+    last = chunked.where("kind = 0").groupBy("of", "_chunk").agg(F.max_by("version", "time").alias("last"))
+    # A customer's rows lie in consecutive chunks, so at most one enters each chunk from the one before.
+    entering = chunked.select("of", "_chunk").distinct().join(last, ["of", "_chunk"], "left").withColumn(
+        "entering", F.last("last", True).over(across.rowsBetween(Window.unboundedPreceding, -1))).where("entering is not null")
+    current = F.coalesce(F.last("version", True).over(local.rowsBetween(Window.unboundedPreceding, 0)), F.col("entering"))
+    found = chunked.join(F.broadcast(entering.drop("last")), ["of", "_chunk"], "left").withColumn("current", current).where("kind = 1")
+    valid = F.col("current.valid_to").isNull() | (F.col("time") < F.col("current.valid_to"))
+    return found.select("row.*", F.when(valid, F.col("current")).alias("version")).unionByName(
+        rows.where(~placed).withColumn("version", typed_null(history)))

@@ -9,25 +9,26 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-FACT = re.compile(r"\{fact(?: until (\S+))?\}")
+INCLUDED = re.compile(r"\{([a-z_]\w*)(?: until (\S+))?\}")
 
 
 def sql_text(name: str) -> str:
     """The SQL statement stored beside the jobs as ``<name>.sql``."""
-    return with_fact(resources.files(__package__).joinpath(f"{name}.sql").read_text())
+    return complete(resources.files(__package__).joinpath(f"{name}.sql").read_text())
 
 
-def with_fact(statement: str) -> str:
-    """``statement`` with the fact's own query in the place of ``{fact}``.
+def complete(statement: str) -> str:
+    """``statement`` with other jobs' statements in the place of their names in braces.
 
-    ``{fact until 2023-06-30}`` is the fact of the orders, invoices and payments dated up to then.
+    ``{fact_order_snapshot until 2023-06-30}`` is that job's statement over the orders,
+    invoices and payments dated up to then.
     """
     def query(found: re.Match) -> str:
-        fact = sql_text("fact_order_snapshot")
-        if found[1] is None:
-            return fact
+        inner = sql_text(found[1])
+        if found[2] is None:
+            return inner
         dated = ("customer_orders", "invoices", "payments")
-        seen = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE date <= DATE '{found[1]}')" for t in dated)
-        return f"WITH {seen} SELECT * FROM ({fact})"
+        seen = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE date <= DATE '{found[2]}')" for t in dated)
+        return f"WITH {seen} SELECT * FROM ({inner})"
 
-    return FACT.sub(query, statement)
+    return INCLUDED.sub(query, statement)

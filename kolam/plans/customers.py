@@ -119,6 +119,6 @@ def customer_name_as_of_order(spark: SparkSession, base: str) -> DataFrame:
     )
     matched = dimensions.version_as_of(customer_history(spark, base), orders, "customer_id", "order_time")
     return matched.select(
-        "order_number", "customer_id", F.col("_hname").alias("name_at_order"),
-        F.col("_hkey").isNotNull().alias("matched"),
+        "order_number", "customer_id", F.col("version.name").alias("name_at_order"),
+        F.col("version").isNotNull().alias("matched"),
     )

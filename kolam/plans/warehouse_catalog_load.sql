@@ -1,5 +1,5 @@
 -- What four daily loads, the last of them repeated, change in each warehouse table.
-WITH s1 AS ({fact until 2023-12-31}), s2 AS ({fact until 2024-06-30}), s3 AS ({fact until 2024-12-31}),
+WITH s1 AS ({fact_order_snapshot until 2023-12-31}), s2 AS ({fact_order_snapshot until 2024-06-30}), s3 AS ({fact_order_snapshot until 2024-12-31}),
 c1 AS (SELECT order_number FROM s1 GROUP BY ALL HAVING bool_and(invoice_date_id IS NOT NULL AND payment_date_id IS NOT NULL)),
 f2 AS (SELECT * FROM s1 SEMI JOIN c1 USING (order_number) UNION ALL SELECT * FROM s2 ANTI JOIN c1 USING (order_number)),
 c2 AS (SELECT order_number FROM f2 GROUP BY ALL HAVING bool_and(invoice_date_id IS NOT NULL AND payment_date_id IS NOT NULL)),
