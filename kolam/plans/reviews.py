@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from kolam.operators import reviews as rv
 from kolam.operators.components import smallest_linked
 from kolam.operators.ranking import top_k_per_group
+from kolam.sources.json import read_json_files
 from kolam.sources.storage import TableStore
 from kolam.sources.tables import read_table
 from kolam.session import work_dir
@@ -31,6 +32,12 @@ CLEAN_SCHEMA = T.StructType([
     T.StructField("content_tokens", T.ArrayType(T.StringType())),
 ])
 
+REVIEW_FILE_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()), T.StructField("product_id", T.LongType()),
+    T.StructField("rating", T.IntegerType()), T.StructField("text", T.StringType()),
+    T.StructField("created_at", T.TimestampType()), T.StructField("tags", T.ArrayType(T.StringType())),
+])
+
 
 def _records(spark, base) -> DataFrame:
     return read_table(spark, base, "review_records")
@@ -48,6 +55,13 @@ def review_json_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return store.read("review_quarantine", QUARANTINE_SCHEMA)
 
 
+def load_review_files(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load all JSON review files under ``folder``, in any common layout, into the table ``reviews`` under ``root``."""
+    store = TableStore(spark, root)
+    store.replace("reviews", read_json_files(spark, folder, REVIEW_FILE_SCHEMA))
+    return store.read("reviews", REVIEW_FILE_SCHEMA)
+
+
 def clean_json(spark: SparkSession, records: DataFrame, root: str) -> TableStore:
     """Validate, de-duplicate and clean raw review records into two tables under ``root``.
 

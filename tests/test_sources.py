@@ -60,6 +60,29 @@ def test_json_layouts(spark, tmp_path):
     assert {tuple(r) for r in kjson.read_json(spark, str(lines_file), st).collect()} == expected
 
 
+def test_files_of_any_layout(spark, tmp_path):
+    from pyspark.sql.types import _parse_datatype_string
+
+    schema = _parse_datatype_string("id long, t string, tags array<string>")
+    folder = tmp_path / "a folder"
+    folder.mkdir()
+    files = {
+        "array": '\n [\n {"id": 1, "t": "a\\n{b"},\n {"id": 2, "tags": []}\n]\n', "empty_array": "[]", "empty": "",
+        # Columns with different labels: a row exists if any column has its label.
+        "columns": '{"id": {"0": 3, "1": 4}, "t": {"2": "only text", "1": null, "0": "c"}, "tags": {"0": ["x", "x"]}}',
+        "columns_over_lines": '{\n "id": {\n  "0": 5\n },\n "t": {"0": "d"}\n}', "other_columns": '{"t": {"0": "e"}}',
+        "lines": '{"id": 6, "t": "f"}\n\n{"tags": ["y"], "id": 7}\n', "one_line": '{"t": null, "id": 8}',
+    }
+    for name, text in files.items():
+        (folder / f"{name}.json").write_text(text)
+    expected = [(1, "a\n{b", None), (2, None, []), (3, "c", ["x", "x"]), (4, None, None), (None, "only text", None), (5, "d", None),
+                (None, "e", None), (6, "f", None), (7, None, ["y"]), (8, None, None)]
+    assert bag(kjson.read_json_files(spark, str(folder), schema).collect()) == bag(expected)
+    (folder / "wrong.json").write_text('{"id": {"0": "no number"}}')
+    with pytest.raises(Exception, match="[Mm]alformed"):
+        kjson.read_json_files(spark, str(folder), schema).collect()
+
+
 def test_documents_json_round_trip(spark, data_dir, tmp_path):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
     docs.write.json(str(tmp_path / "docs"))
