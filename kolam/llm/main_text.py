@@ -6,10 +6,10 @@ tag and attributes are called, how deep it lies and what its siblings look like.
 The judgements are then made to agree from the root down: a block can be kept
 only inside kept blocks, and the choice with the largest total odds wins.
 
-The trees learn from pages that name their parts (``article``, ``nav``, a class
-``ad``), seen as they are, with those names hidden, so that pages without them
-are judged by their shape, and with shapes exchanged, so that names decide where
-there are any.
+The trees learn from pages whose structure shows the article (an ``article`` or
+``main`` element), seen as they are, with tags and names hidden, so that pages
+without them are judged by their shape, and with shapes exchanged, so that tags and
+names decide where there are any.
 """
 
 from __future__ import annotations
@@ -44,15 +44,20 @@ SURROUNDING_NAMES = frozenset("""ad ads advert adverts advertisement advertising
     header masthead footer sidebar aside complementary contentinfo widget related recommended share sharing social cookie cookies consent notice popup modal overlay
     newsletter subscribe signup login search comment comments reply replies respond discussion disqus pagination pager toolbar copyright legal disclaimer""".split())
 MAIN_NAMES = frozenset("article main content entry post story body text".split())
+#: Names with one of these tell a state of the page (``has-sidebar``, ``comments-open``), not what a block is.
+STATES = frozenset("no not has have is with without open closed show hide hidden enabled disabled".split())
+#: Surroundings, unless they belong to the main text.
+HEADERS = frozenset("header masthead".split())
 #: The first features say what a block's names tell; the others describe its shape.
 NAMED = 5
 
 
 class Page:
-    """Block elements in page order: parent, depth, names, and the pieces of text with their block."""
+    """Block elements in page order: parent, depth, tag, words of their names, and the pieces of text with their block."""
 
     def __init__(self, html: str) -> None:
-        self.parent, self.depth, self.tags, self.names = [-1], [0], ["#page"], [0]
+        self.parent, self.depth, self.tags = [-1], [0], ["#page"]
+        self.names: list[frozenset[str]] = [frozenset()]
         self.pieces: list[tuple[int, str, bool]] = []
         open_: list[tuple[str, int]] = [("#page", 0)]
         at, links = 0, 0
@@ -90,19 +95,51 @@ class Page:
                         del open_[i:]
                         break
                 parent, links = open_[-1][1], 0
-                own = {w for n in NAMES.findall(token[3]) for w in re.split(r"[^a-z]+", n.lower())} if "=" in token[3] else ()
-                main = tag in MAIN_TAGS or not MAIN_NAMES.isdisjoint(own)
-                around = (tag in SURROUNDING_TAGS and not (tag == "header" and self.names[parent] > 0)) or not SURROUNDING_NAMES.isdisjoint(own)
-                self.names.append(-1 if around else int(main))
+                named = [frozenset(re.split(r"[^a-z]+", name)) for n in NAMES.findall(token[3]) for name in n.lower().strip("'\"").split()] if "=" in token[3] else ()
+                self.names.append(frozenset().union(*[words for words in named if words.isdisjoint(STATES)]))
                 self.parent.append(parent)
                 self.depth.append(self.depth[parent] + 1)
                 self.tags.append(tag)
                 open_.append((tag, len(self.tags) - 1))
 
-    def features(self) -> tuple[list[list[float]], list[int]]:
-        """(features, what the names say) of each block: 1 main text or what holds it, 0 surroundings, -1 unknown."""
+    def says(self, text: list[int]) -> list[int]:
+        """What tag and names tell of each block: 1 main text, -1 surroundings, 0 nothing; ``text`` has their sizes.
+
+        Names of the whole page tell nothing, nor can any rule out what is or holds
+        the page's longest article.
+        """
+        largest = [max((i for i, tag in enumerate(self.tags) if tag == main), key=text.__getitem__, default=0) for main in MAIN_TAGS]
+        holds = set()
+        for i in largest:
+            while i > 0:
+                holds.add(i)
+                i = self.parent[i]
+        out, inside = [0], [False]
+        for i in range(1, len(self.tags)):
+            tag, names, within = self.tags[i], self.names[i], inside[self.parent[i]]
+            around = {tag} & SURROUNDING_TAGS | names & SURROUNDING_NAMES
+            if i in holds or tag in ("html", "body") or (within and around <= HEADERS):
+                around = frozenset()
+            out.append(-1 if around else int(tag in MAIN_TAGS or not (tag in ("html", "body") or MAIN_NAMES.isdisjoint(names))))
+            inside.append((within or out[i] > 0) and not around)
+        return out
+
+    def marked(self) -> list[int]:
+        """What the page's structure proves of each block, by tags alone: 1 article or what holds it, 0 the rest, -1 unknown."""
+        holds, out = [tag in MAIN_TAGS for tag in self.tags], [0] * len(self.tags)
+        for i in range(len(holds) - 1, 0, -1):
+            holds[self.parent[i]] |= holds[i]
+        inside = [False] * len(out)
+        for i, tag in enumerate(self.tags):
+            up = max(self.parent[i], 0)
+            inside[i] = (inside[up] or tag in MAIN_TAGS) and (tag not in SURROUNDING_TAGS or tag == "header")
+            out[i] = int(inside[i] or holds[i]) if holds[0] else -1
+        return out
+
+    def features(self) -> list[list[float]]:
+        """What describes each block: first what names tell, then its shape."""
         count = len(self.tags)
-        text, linked, blocks, main, children = [0] * count, [0] * count, [1] * count, [n > 0 for n in self.names], [0] * count
+        text, linked, blocks, children = [0] * count, [0] * count, [1] * count, [0] * count
         for block, piece, link in self.pieces:
             size = len(piece.strip())
             text[block] += size
@@ -117,19 +154,21 @@ class Page:
             text[up] += text[i]
             linked[up] += linked[i]
             blocks[up] += blocks[i]
-            main[up] |= main[i]
             alike[up, self.tags[i]] = alike.get((up, self.tags[i]), 0) + 1
-        rows, labels, around, inside = [], [], [False] * count, [False] * count
+        says = self.says(text)
+        main = [n > 0 for n in says]
+        for i in range(count - 1, 0, -1):
+            main[self.parent[i]] |= main[i]
+        rows, around, inside = [], [False] * count, [False] * count
         for i in range(count):
             up = max(self.parent[i], 0)
-            around[i] = around[up] or self.names[i] < 0
-            inside[i] = (inside[up] or self.names[i] > 0) and not around[i]
+            around[i] = around[up] or says[i] < 0
+            inside[i] = (inside[up] or says[i] > 0) and not around[i]
             heading = self.tags[i][0] == "h" and self.tags[i][1:].isdigit()
-            rows.append([self.names[i] < 0, self.names[i] > 0, around[i], inside[i], main[i], heading,
+            rows.append([says[i] < 0, says[i] > 0, around[i], inside[i], main[i], heading,
                          math.log1p(text[i]), linked[i] / (text[i] or 1), math.log1p(text[i] / blocks[i]), self.depth[i],
                          position[i] / (children[up] or 1), alike.get((up, self.tags[i]), 1), text[i] / (text[up] or 1), text[i] / (text[0] or 1)])
-            labels.append(0 if around[i] else 1 if inside[i] or main[i] else 0 if main[0] else -1)
-        return rows, labels
+        return rows
 
     def main_text(self, log_odds: list[float]) -> str:
         """The text of the blocks whose odds, with those of all that lies in them, speak for them."""
@@ -146,9 +185,9 @@ def learn_main_text(pages: DataFrame, html: str = "html", most: int = 1000) -> T
     sample = pages.where(column(html).isNotNull()).select(column(html).alias("html")).orderBy(F.xxhash64("html"), "html").limit(most)
     rows, labels = [], []
     for page in sample.toLocalIterator():
-        features, known = Page(page.html).features()
-        rows += features
-        labels += known
+        parsed = Page(page.html)
+        rows += parsed.features()
+        labels += parsed.marked()
     rows, labels = np.array([*rows, *([[0] * 14] * (not rows))], float), np.array([*labels, *([1] * (not labels))])
     rows, labels = rows[labels >= 0], labels[labels >= 0]
     if not len(rows):
@@ -174,7 +213,7 @@ def extract_main_text(pages: DataFrame, trees: Trees, html: str = "html") -> Dat
             texts: list[str] = []
             for at in range(0, batch.num_rows, 200):
                 parsed = [Page(h or "") for h in batch.column(html).slice(at, 200).to_pylist()]
-                rows = [p.features()[0] for p in parsed]
+                rows = [p.features() for p in parsed]
                 odds = shared.value.log_odds(np.array([r for page in rows for r in page], float)).tolist()
                 ends = np.cumsum([len(r) for r in rows]).tolist()
                 texts += [p.main_text(odds[a:b]) for p, a, b in zip(parsed, [0, *ends], ends, strict=False)]

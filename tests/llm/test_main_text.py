@@ -34,6 +34,16 @@ def test_pages(spark, sf001):
         (3, None, ""), (4, "", ""), (5, "<!-- only <p>a</p> comment", ""), (6, "<nav><a href='x'>Menu</a></nav>", ""),
         (7, "<article><ul><li>one<li>two</ul>a < b <br>c</article", "one two a < b c</article"),
     ]
+    # Names that tell a state of the page or belong to the article itself.
+    named = [
+        f"<body class='single has-sidebar'><div class=content>{story}</div><div class=sidebar>Elsewhere</div></body>",
+        f"<body><div class='no-comments'><article>{story}</article></div><footer>End</footer></body>",
+        f"<body><article class='post comments-open'>{story}</article><nav><a href=/>Home</a></nav></body>",
+        f"<body><main><article class='recipe cookie'>{story}</article></main><div class=ad>Buy</div></body>",
+        f"<body><form id=page><article>{story}</article></form><div id=comments><article class=comment-body>First!</article></div></body>",
+    ]
+    odd += [(10 + i, html, plain) for i, html in enumerate(named)]
+    odd += [(20, f"<article><div class='entry-header'><h1>Title</h1></div>{story}<div class='entry-footer share'>Share</div></article>", "Title " + plain)]
     got = extract_main_text(spark.createDataFrame([x[:2] for x in odd], "page_id long, html string"), trees).collect()
     assert {x.page_id: x.text for x in got} == {i: t for i, _, t in odd}
     assert extract_main_text(pages.where("false"), learn_main_text(pages.where("false"))).count() == 0
