@@ -54,17 +54,17 @@ def in_batches(hashes: list[np.ndarray], docs: np.ndarray, most: int = 1 << 20)
     return earlier
 
 
-def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50, whole_characters: bool = False) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50, keep_words: bool = False) -> DataFrame:
     """Remove each byte covered by a ``length``-byte string that also starts in a
     document with a smaller id.
 
     Strings are judged on the texts as given and never cross documents.  Adds
     ``n_letters`` (bytes), ``n_removed``, ``n_spans`` (removed runs) and ``kept``
-    (remaining bytes).  ``whole_characters`` removes a character of which any
-    byte goes, so that ``kept`` stays valid text.  A null text counts as empty;
+    (remaining bytes).  ``keep_words`` spares words of which some byte stays, so
+    that ``kept`` is text without cut or joined words.  A null text counts as empty;
     a row without an id loses nothing and takes nothing from others; rows with
     the same id are never earlier than each other.  An empty table gives an
     empty result.
     """
     search = RepeatSearch(compare=in_batches, depths=(length,), gram=max(length * 2 // 5, 8))
-    return remove_repeats(docs, search, doc_id, text, whole_characters)
+    return remove_repeats(docs, search, doc_id, text, keep_words)

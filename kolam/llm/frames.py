@@ -20,6 +20,18 @@ def spare_names(df: DataFrame, *names: str) -> list[str]:
     return out
 
 
+def set_aside(df: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with spare names for its columns called ``names``, which a job is going to add, and their own names by the spare ones."""
+    own = [c for c in df.columns if c.lower() in names]
+    spare = dict(zip(own, spare_names(df, *own), strict=True))
+    return df.select(*[column(c).alias(spare.get(c, c)) for c in df.columns]), {s: c for c, s in spare.items()}
+
+
+def given_back(df: DataFrame, names: dict[str, str]) -> list[Column]:
+    """The columns of what ``set_aside`` returned, under their own names."""
+    return [column(c).alias(names.get(c, c)) for c in df.columns]
+
+
 def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """``df`` without the columns that a result will replace."""
     names = {n.lower() for n in names}

@@ -181,8 +181,11 @@ class Page:
 
 
 def learn_main_text(pages: DataFrame, html: str = "html", most: int = 1000) -> Trees:
-    """Fit the trees on at most ``most`` pages, chosen by a hash of their content."""
-    sample = pages.where(column(html).isNotNull()).select(column(html).alias("html")).orderBy(F.xxhash64("html"), "html").limit(most)
+    """Fit the trees on at most ``most`` different pages, those whose content has the lowest hashes."""
+    hashed = pages.where(column(html).isNotNull()).select(F.xxhash64(column(html)).alias("hash"), column(html).alias("html"))
+    # Only hashes meet in one task to find the limit; pages follow once it is known.
+    limit = hashed.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    sample = hashed.where(F.col("hash") <= F.lit(limit)).groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash")
     rows, labels = [], []
     for page in sample.toLocalIterator():
         parsed = Page(page.html)

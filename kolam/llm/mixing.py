@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kolam.llm.frames import column, shuffle_partitions, spare_names, without
+from kolam.llm.frames import column, given_back, set_aside, shuffle_partitions, spare_names, without
 
 #: Blocks of a source; more make finer shards.
 BLOCKS = 4096
@@ -118,8 +118,12 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", seed: int = 7, shards: int | None = None) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with its ``shard``, shuffled within it."""
-    plan = plan_mix(docs, doc_id, text, source, seed, shards)
-    copies = plan.select(*map(column, without(docs, ["shard"]).columns), F.posexplode("shards").alias("_copy", "shard"))
-    shuffled = copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed), column(doc_id), "_copy"))
-    return shuffled.drop("_copy")
+    """The mix itself: each document as often as it is taken, with its ``shard``, shuffled within it.
+
+    All columns of ``docs`` stay as they are; if one is called ``shard``, the mix's own
+    is the last, with underscores added to its name.
+    """
+    given, names = set_aside(docs, "size", "source_size", "target", "shards")
+    shard, copy = spare_names(docs, "shard", "copy")
+    copies = plan_mix(given, doc_id, text, source, seed, shards).select(*given_back(given, names), F.posexplode("shards").alias(copy, shard))
+    return copies.repartition(shard).sortWithinPartitions(shard, F.xxhash64(F.lit(seed), column(doc_id), F.col(copy))).drop(copy)

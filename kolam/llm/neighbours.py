@@ -204,7 +204,9 @@ def nearest_neighbours(vectors: DataFrame, queries: str, vec_id: str = "vec_id",
     if rows < 2:
         return vectors.sparkSession.createDataFrame([], "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE")
     clean = clean.where(F.size("vec") == length)
-    sample = matrix(clean.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vec").toArrow()["vec"].combine_chunks())
+    # An even share of the ids first, so that what meets in one task to be cut to size is about twice that size.
+    share = F.pmod(F.xxhash64("id"), F.lit(max(rows // (2 * sample_rows), 1))) == 0
+    sample = matrix(clean.where(share).orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vec").toArrow()["vec"].combine_chunks())
     tables = fit_tables(sample, longest, recall, k)
     asked = clean.where("asks").select("id", "vec")
     held = clean.select("id", "vec")

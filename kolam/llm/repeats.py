@@ -232,7 +232,7 @@ class RepeatSearch:
         begin = np.concatenate([first[context[new]].astype(np.int64) + place[new], first[known].astype(np.int64)])
         return pa.table({"id": ids[row], "text_hash": text_hash[row], "run": begin * RUN + np.concatenate([run, settled[known]])})
 
-    def remove(self, batches: Iterator[pa.RecordBatch], text: str, runs: str, schema: pa.Schema, whole_characters: bool) -> Iterator[pa.RecordBatch]:
+    def remove(self, batches: Iterator[pa.RecordBatch], text: str, runs: str, schema: pa.Schema, keep_words: bool) -> Iterator[pa.RecordBatch]:
         """The texts without the letters of repeated passages."""
         for batch in in_pieces(batches, text):
             lists = batch.column(runs)
@@ -249,8 +249,8 @@ class RepeatSearch:
                 np.add.at(edge, begin, 1)
                 np.add.at(edge, end, -1)
                 gone = np.cumsum(edge[:-1]) > 0
-                if whole_characters and self.separator is None:
-                    gone = whole_character_mask(data, gone)
+                if keep_words and self.separator is None:
+                    gone = whole_words(data, rows, gone)
                 total = lambda mask, rows=rows: np.diff(np.concatenate([[0], np.cumsum(mask)])[rows])
                 opens = gone.copy()
                 opens[1:] &= ~gone[:-1]
@@ -304,11 +304,22 @@ def blocks(part: np.ndarray, **columns: np.ndarray | pa.Array) -> Iterator[pa.Re
     yield pa.RecordBatch.from_arrays([pa.array(part[order][starts].astype(np.int32)), pa.array(packed, pa.binary())], names=["part", "block"])
 
 
-def whole_character_mask(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
-    """Extend removed bytes to whole UTF-8 characters."""
-    head = (data & 0xC0) != 0x80
-    character = np.cumsum(head) - 1
-    return np.bincount(character, gone, minlength=1)[character] > 0 if len(data) else gone
+def whole_words(data: np.ndarray, offsets: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """The removed bytes without those of words that are not removed whole.
+
+    A word that stays keeps the white space before it.  Characters of three bytes or
+    more, as in scripts without spaces, count as a word each.
+    """
+    heads = np.flatnonzero((data & 0xC0) != 0x80)
+    wide, space = data[heads] >= 0xE0, (data[heads] == 32) | (data[heads] - np.uint8(9) < 5)
+    first = np.isin(heads, offsets)
+    begins = wide | space | first
+    begins[1:] |= wide[:-1] | space[:-1]
+    unit = np.repeat(np.cumsum(begins) - 1, np.diff(np.append(heads, len(data))))
+    space, first = space[begins], first[begins]
+    stays = np.bincount(unit, ~gone, len(space)) > 0
+    stays[:-1] |= space[:-1] & stays[1:] & ~space[1:] & ~first[1:]
+    return gone & ~stays[unit]
 
 
 def spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -322,11 +333,11 @@ def spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.nd
     return joined[keep], np.diff(offsets[bounds]) - (counts > 0)
 
 
-def remove_repeats(docs: DataFrame, search: RepeatSearch, doc_id: str, text: str, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, search: RepeatSearch, doc_id: str, text: str, keep_words: bool = False) -> DataFrame:
     """``docs`` with what is left of each text (see RESULT); rows without an id stay as they are."""
     spark = docs.sparkSession
     docs = without(docs, ["n_letters", "n_removed", "n_spans", "kept"])
-    text_hash, places = spare_names(docs, "text_hash", "places")
+    text_hash, places, of, hashed, value, found_ = spare_names(docs, "text_hash", "places", "of", "hashed", "value", "found")
     rows = docs.withColumn(text_hash, F.xxhash64(column(text)))
     keys = [column(doc_id).cast("long").alias("id"), column(text_hash).alias("text_hash")]
 
@@ -337,13 +348,13 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch, doc_id: str, text: str
     parts = max(shuffle_partitions(spark), -(-size * COUNTED // PART_BYTES))
     common = spark.sparkContext.broadcast(counts["sample"].drop_null().to_numpy().astype(np.uint64))
 
-    def per_part(blocks: DataFrame, function: Callable, value: str) -> DataFrame:
-        return blocks.groupBy("part").applyInArrow(lambda table: function(table), f"id BIGINT, text_hash BIGINT, {value} BIGINT")
+    def per_part(blocks: DataFrame, function: Callable, name: str) -> DataFrame:
+        return blocks.groupBy("part").applyInArrow(lambda table: function(table), f"id BIGINT, text_hash BIGINT, {name} BIGINT")
 
     def joined(found: DataFrame) -> DataFrame:
-        found = found.toDF("_id", "_text_hash", "_value").groupBy("_id", "_text_hash").agg(F.collect_list("_value").alias("_found"))
-        both = rows.join(found, (column(doc_id).cast("long") == F.col("_id")) & (column(text_hash) == F.col("_text_hash")), "left")
-        return both.select(*[rows[f"`{c}`"] for c in rows.columns], F.col("_found").alias(places))
+        found = found.toDF(of, hashed, value).groupBy(of, hashed).agg(F.collect_list(value).alias(found_))
+        both = rows.join(found, (column(doc_id).cast("long") == F.col(of)) & (column(text_hash) == F.col(hashed)), "left")
+        return both.select(*map(column, rows.columns), F.col(found_).alias(places))
 
     texts = rows.where(column(doc_id).isNotNull()).select(*keys, F.xxhash64(F.lit(1), column(text)).alias("second_hash"))
     firsts = texts.groupBy("text_hash", "second_hash").agg(F.min("id").alias("first"))
@@ -362,4 +373,4 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch, doc_id: str, text: str
     with_runs = joined(per_part(contexts, search.repeated, "run").union(copies))
     schema = with_fields(docs, RESULT)
     names = pa.schema([(f.name, pa.null()) for f in schema.fields])
-    return with_runs.mapInArrow(lambda batches: search.remove(batches, text, places, names, whole_characters), schema)
+    return with_runs.mapInArrow(lambda batches: search.remove(batches, text, places, names, keep_words), schema)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kolam.llm.frames import column
+from kolam.llm.frames import column, spare_names
 from kolam.llm.graph import smallest_reachable
 
 MAX_BITS = 2
@@ -90,7 +90,8 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Groups are told apart by their fingerprints: ids can be missing or name several texts.
     """
     found = _grouped(docs, doc_id, text, shingle)
+    of, hashed = spare_names(docs, "of", "hashed")
     kept = found.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("kept")).select(
-        F.col("kept.id").alias("_id"), F.col("kept.text_hash").alias("_text_hash"))
-    own = column(doc_id).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(column(text)) == F.col("_text_hash"))
+        F.col("kept.id").alias(of), F.col("kept.text_hash").alias(hashed))
+    own = column(doc_id).cast("long").eqNullSafe(F.col(of)) & (F.xxhash64(column(text)) == F.col(hashed))
     return docs.join(kept, own, "left_semi").dropDuplicates([doc_id, text])

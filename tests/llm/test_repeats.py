@@ -127,9 +127,10 @@ def test_arrays_match_in_any_batching():
     assert (passage_dedup.deep_nodes([suffixes // 7, suffixes], docs) == whole).all()
 
 
-def test_whole_characters_and_empty_table(spark):
-    text = "é" * 60
-    docs = spark.createDataFrame([(1, text), (2, "x" + text[:40] + "ende")], "doc_id long, text string")
-    kept = remove_repeated_bytes(docs, whole_characters=True).where("doc_id = 2").select(F.col("kept").cast("string")).first()[0]
-    assert kept == "xende"
+def test_whole_words_and_empty_table(spark):
+    shared = "one two three four five six seven eight nine ten eleven twelve thirteen"
+    texts = [shared, f"x{shared[:-3]} end", f"start {shared}\tend", shared[2:] + "s", "é" * 60, "x" + "é" * 40 + "ende", "漢字" * 30, "前" + "漢字" * 20 + "後 end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.kept for r in remove_repeated_bytes(docs, keep_words=True).select("doc_id", F.col("kept").cast("string")).collect()}
+    assert [kept[i] for i in range(8)] == [shared, "xone end", "start \tend", " thirteens", texts[4], texts[5], texts[6], "前後 end"]
     assert remove_repeated_bytes(docs.where("false")).count() == 0
