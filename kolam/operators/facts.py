@@ -89,6 +89,11 @@ def order_snapshot(source: Source, payment_lag: str = "payment", line_totals: Da
     # Payments meet invoices first: after the order join, orders without an invoice would share one NULL key.
     paid = invoices.join(payments, "invoice_number", "left")
     rows = orders.join(totals, "order_number", "left").join(paid, "order_number", "left")
+    return fact_rows(rows, payment_lag)
+
+
+def fact_rows(rows: DataFrame, payment_lag: str = "payment") -> DataFrame:
+    """The fact's columns from orders (``order_date``, totals) with their invoices and payments beside them."""
     invoice_lag = lag_days_or_zero("order_date", "invoice_date")
     pay_lag = lag_days_or_zero("invoice_date", "payment_date") if payment_lag == "payment" else invoice_lag
     return rows.select(

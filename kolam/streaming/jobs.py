@@ -8,23 +8,24 @@ same checkpoint resumes after the last committed batch.
 Two patterns are used:
 
 * **State-store aggregation** (line totals, latest customer state, payments
-  per day, daily review ratings, review ingest, orders awaiting an invoice): Spark keeps per-key state across batches
+  per day, daily review ratings, review ingest, orders awaiting an invoice, the fact): Spark keeps per-key state across batches
   and emits only keys changed by a batch (``update`` mode); ``foreachBatch``
   records those rows in a :class:`KeyedLog`, one write-once folder per batch
   id, so a batch costs O(changed keys) to write and a replay writes nothing new.
-* **Landing and recompute** (fact upsert): each batch is first written to a folder named by its batch id
-  (a replay overwrites the same folder), then the keys it touches are
-  recomputed from everything landed so far and recorded in the output log.
-  A row arriving before its parent takes effect when the parent arrives,
-  because the parent's arrival recomputes its key.
+* **Landing** (quarantined reviews, new customers): each batch is written once under its
+  batch id, so a replay adds nothing.
+
+Rows may arrive in any order: a document that comes before the order it belongs to
+waits in the state store and counts once the order is there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,13 +33,15 @@ from kolam import schemas
 from kolam.functions.dates import recorded_after, utc_day
 from kolam.operators import facts
 from kolam.operators import reviews as rv
-from kolam.operators.incremental import with_keys
 from kolam.sources.storage import TableStore, write_once
-from kolam.sources.tables import Source
 from kolam.streaming.keyed_log import KeyedLog, read_batches
 
 
-def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+#: Files that a micro-batch takes from a landing folder, unless told otherwise.
+FILES_PER_BATCH = 4
+
+
+def read_landing(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files arriving in ``landing``, oldest first."""
     return (
         spark.readStream.schema(schema)
@@ -75,7 +78,7 @@ LINE_TOTALS = T.StructType([
 
 
 def stream_order_line_totals(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                             files_per_batch: int = 1) -> KeyedLog:
+                             files_per_batch: int = FILES_PER_BATCH) -> KeyedLog:
     """Running lines, quantity, value and last line number per order as lines arrive."""
     log = KeyedLog(spark, f"{root}/order_line_totals", ["order_number"], LINE_TOTALS)
     lines = read_landing(spark, landing, schemas.ORDER_LINES, files_per_batch)
@@ -92,7 +95,7 @@ LATEST_CUSTOMER = T.StructType([
 
 
 def stream_customer_latest(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                           files_per_batch: int = 1) -> KeyedLog:
+                           files_per_batch: int = FILES_PER_BATCH) -> KeyedLog:
     """Current customer state from the change feed; a late change never overwrites a newer one.
 
     Repeated change ids are dropped by the stream's de-duplication state; the
@@ -124,7 +127,7 @@ _PAY_INVOICES = T.StructType([T.StructField("date", T.DateType()), T.StructField
 
 
 def stream_payments_daily(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                          files_per_batch: int = 1) -> tuple[KeyedLog, KeyedLog]:
+                          files_per_batch: int = FILES_PER_BATCH) -> tuple[KeyedLog, KeyedLog]:
     """Payments, distinct invoices and late-recorded payments per payment date.
 
     Two state-store queries feed one log each: counts per date, and
@@ -169,7 +172,7 @@ def _first_valid_copies(records: DataFrame) -> DataFrame:
 
 
 def stream_daily_review_ratings(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                                files_per_batch: int = 1) -> KeyedLog:
+                                files_per_batch: int = FILES_PER_BATCH) -> KeyedLog:
     """Daily review volume and rating by review time, late records included.
 
     Each valid record counts once, in its first copy by (received_at,
@@ -198,7 +201,7 @@ def daily_ratings_table(log: KeyedLog) -> DataFrame:
 
 
 def stream_dim_customer_append(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                               files_per_batch: int = 1) -> TableStore:
+                               files_per_batch: int = FILES_PER_BATCH) -> TableStore:
     """Insert-only customer dimension fed from arriving customer rows.
 
     Each batch appends ids not yet in the stored dimension; a replayed batch
@@ -218,7 +221,7 @@ def stream_dim_customer_append(spark: SparkSession, landing: str, root: str, che
     return store
 
 
-# --- landing and recompute ----------------------------------------------------
+# --- landed batches and the fact ----------------------------------------------
 
 class Landed:
     """Micro-batches written once under ``root/<table>/batch_id=<n>``; readers see
@@ -236,30 +239,6 @@ class Landed:
         return self.spark.createDataFrame([], schema) if found is None else found.drop("batch_id")
 
 
-def envelope(df: DataFrame, kind: str, columns: dict[str, T.DataType]) -> DataFrame:
-    """Rows of one table in a shared wide layout, tagged with ``kind``."""
-    present = set(df.columns)
-    return df.select(F.lit(kind).alias("kind"), *[
-        (F.col(c) if c in present else F.lit(None)).cast(t).alias(c) for c, t in columns.items()])
-
-
-def _unwrap(batch: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
-    return batch.where(F.col("kind") == kind).select(*[f.name for f in schema.fields])
-
-
-def _wide_columns(tables: dict[str, T.StructType]) -> dict[str, T.DataType]:
-    cols: dict[str, T.DataType] = {}
-    for schema in tables.values():
-        for f in schema.fields:
-            cols.setdefault(f.name, f.dataType)
-    return cols
-
-
-LINE_PARTIALS = T.StructType([
-    T.StructField("order_number", T.StringType()), T.StructField("quantity", T.LongType()),
-    T.StructField("amount", schemas.TOTAL_MONEY),
-])
-
 FACT_TABLES = {
     "customers": schemas.CUSTOMERS,
     "customer_orders": schemas.CUSTOMER_ORDERS,
@@ -269,58 +248,66 @@ FACT_TABLES = {
 }
 
 
+ORDER_PARTS = {
+    "header": "struct<known:boolean,date:date>", "customer_id": "bigint", "quantity": "bigint", "amount": schemas.TOTAL_MONEY.simpleString(),
+    "invoice": "struct<invoice_number:string,invoice_date:date>", "payment": "struct<invoice_number:string,payment_number:string,payment_date:date>",
+}
+
+
+def order_part(df: DataFrame, **parts: Column) -> DataFrame:
+    """What the rows of one table tell of their orders, in the layout that all tables share."""
+    return df.where(F.col("order_number").isNotNull()).select(
+        "order_number", *[parts.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in ORDER_PARTS.items()])
+
+
 def stream_fact_upsert(spark: SparkSession, landings: dict[str, str], root: str, checkpoint: str,
-                       files_per_batch: int = 1) -> KeyedLog:
+                       files_per_batch: int = FILES_PER_BATCH) -> KeyedLog:
     """Keep the accumulating fact current as the five source tables arrive.
 
-    ``landings`` maps each source table name to its landing folder.  Every
-    batch lands its rows (order lines already summed per order), finds the
-    orders they touch (a payment through its invoice, a customer through its
-    orders), rebuilds those orders' fact rows from everything landed and
-    records them in the stored fact.
+    ``landings`` maps each source table name to its landing folder.  Payments name an
+    invoice and customers are named by orders, so two stream-stream joins first find
+    the order that each belongs to; they write to folders of their own.  The state
+    store then keeps all that is known of each order, and every batch emits the
+    orders it touched, whose fact rows replace those in the log.  The work of a batch
+    depends on the keys in it, not on what has arrived before.
     """
     log = KeyedLog(spark, f"{root}/fact_order_accumulating", ["order_number"], schemas.FACT_ORDER)
-    landed = Landed(spark, f"{root}/_landed")
-    wide = _wide_columns(FACT_TABLES)
-    streams = [envelope(read_landing(spark, landings[t], s, files_per_batch), t, wide) for t, s in FACT_TABLES.items()]
-    union = streams[0]
-    for s in streams[1:]:
-        union = union.unionByName(s)
+
+    def arriving(table: str) -> DataFrame:
+        return read_landing(spark, landings[table], FACT_TABLES[table], files_per_batch)
+
+    routed = {
+        "payments": arriving("payments").select("payment_number", "invoice_number", F.col("date").alias("payment_date")).join(
+            arriving("invoices").select("invoice_number", "order_number"), "invoice_number"),
+        "customers": arriving("customer_orders").select("order_number", "customer_id").join(
+            arriving("customers").select(F.col("id").alias("customer_id")), "customer_id"),
+    }
+    for name, joined in routed.items():
+        run_to_end(joined.writeStream.format("parquet").option("path", f"{root}/_routed/{name}"), f"{checkpoint}/{name}")
+
+    def of_orders(name: str) -> DataFrame:
+        return read_landing(spark, f"{root}/_routed/{name}", routed[name].schema, files_per_batch * 8)
+
+    known = [
+        order_part(arriving("customer_orders"), header=F.struct(F.lit(True), "date")),
+        order_part(of_orders("customers"), customer_id=F.col("customer_id")),
+        order_part(arriving("order_lines"), quantity=F.col("quantity"), amount=facts.line_amount()),
+        order_part(arriving("invoices"), invoice=F.struct("invoice_number", "date")),
+        order_part(of_orders("payments"), payment=F.struct("invoice_number", "payment_number", "payment_date")),
+    ]
+    state = reduce(DataFrame.unionByName, known).groupBy("order_number").agg(
+        F.max("header").alias("header"), F.max("customer_id").alias("customer_id"), F.sum("quantity").alias("total_quantity"),
+        F.sum("amount").alias("total_usd_amount"), F.collect_list("invoice").alias("invoices"), F.collect_list("payment").alias("payments"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for table, schema in FACT_TABLES.items():
-            part = _unwrap(batch, table, schema)
-            if table == "order_lines":
-                # Lines are only ever used summed per order: land one partial row per order.
-                part = part.groupBy("order_number").agg(
-                    F.sum("quantity").alias("quantity"), F.sum(facts.line_amount()).alias("amount"))
-            if not part.isEmpty():
-                landed.land(table, part, batch_id)
-        src = Source(**{field: landed.read(table, FACT_TABLES[table]) for field, table in (
-            ("customers", "customers"), ("orders", "customer_orders"), ("invoices", "invoices"),
-            ("payments", "payments"))}, order_lines=None)
-        touched_invoices = _unwrap(batch, "payments", schemas.PAYMENTS).select("invoice_number")
-        touched_customers = _unwrap(batch, "customers", schemas.CUSTOMERS).select(F.col("id").alias("customer_id"))
-        affected = (
-            _unwrap(batch, "customer_orders", schemas.CUSTOMER_ORDERS).select("order_number")
-            .unionByName(_unwrap(batch, "order_lines", schemas.ORDER_LINES).select("order_number"))
-            .unionByName(_unwrap(batch, "invoices", schemas.INVOICES).select("order_number"))
-            .unionByName(with_keys(src.invoices, touched_invoices, "invoice_number").select("order_number"))
-            .unionByName(with_keys(src.orders, touched_customers, "customer_id").select("order_number"))
-            .where(F.col("order_number").isNotNull()).distinct()
-        )
-        line_totals = (
-            with_keys(landed.read("order_lines", LINE_PARTIALS), affected, "order_number")
-            .groupBy("order_number").agg(
-                F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
-                F.coalesce(F.sum("amount"), F.lit(0)).cast(schemas.TOTAL_MONEY).alias("total_usd_amount"))
-        )
-        rebuilt = facts.snapshot_of(src, with_keys(src.orders, affected, "order_number"), line_totals=line_totals)
-        log.write(rebuilt, batch_id, touched=affected)
+        orders = batch.where("header.known").withColumn("order_date", F.col("header.date"))
+        invoiced = orders.select("*", F.explode_outer("invoices").alias("i")).select("*", "i.*")
+        paid = invoiced.select("*", F.explode_outer(F.filter("payments", lambda p: p["invoice_number"] == F.col("i.invoice_number"))).alias("p"))
+        log.write(facts.fact_rows(paid.select("*", "p.payment_number", "p.payment_date")), batch_id, touched=batch)
         batch.unpersist()
 
-    run_to_end(union.writeStream.foreachBatch(write), checkpoint)
+    run_to_end(state.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/orders")
     return log
 
 
@@ -332,7 +319,7 @@ AWAITING = T.StructType([
 
 def stream_orders_awaiting_invoice(spark: SparkSession, orders_landing: str, invoices_landing: str, root: str,
                                    checkpoint: str, as_of: dt.date, wait_days: int = 30,
-                                   files_per_batch: int = 1) -> KeyedLog:
+                                   files_per_batch: int = FILES_PER_BATCH) -> KeyedLog:
     """Orders still without an invoice ``wait_days`` after ordering, kept current as rows arrive.
 
     Orders and invoices are merged into one stream keyed by order number; the
@@ -365,7 +352,7 @@ def stream_orders_awaiting_invoice(spark: SparkSession, orders_landing: str, inv
 
 
 def stream_review_ingest(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                         files_per_batch: int = 1) -> KeyedLog:
+                         files_per_batch: int = FILES_PER_BATCH) -> KeyedLog:
     """Continuously clean the raw review feed; quarantine bad payloads with a reason.
 
     Two queries read the landing folder: a stateless one lands invalid rows
