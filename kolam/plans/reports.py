@@ -9,6 +9,7 @@ large share of all orders adds one pre-summed row per task to the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from kolam import schemas
 from kolam.functions.dates import is_weekend, lag_days, month_key
 from kolam.operators.orders import aging_bucket, first_payments, invoices_of_known_orders, order_values
 from kolam.operators.ranking import global_positions, running_sums
-from kolam.sources.tables import read_table
+from kolam.sources.tables import read_source, read_table
 
 RFM_AS_OF = dt.date(2024, 12, 31)
 AGING_AS_OF = dt.date(2024, 12, 31)
@@ -417,3 +418,21 @@ def product_co_purchase_pairs(spark: SparkSession, base: str, min_orders: int =
         F.col("orders_b").cast("bigint"),
         (F.col("orders") * F.lit(n_baskets) / (F.col("orders_a") * F.col("orders_b"))).cast("double").alias("lift"),
     )
+
+
+def order_process_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Each sequence of dated documents that orders go through (O order, I invoice, P payment): how many do, and how long it takes.
+
+    On one date the order comes before invoices, and those before payments.
+    """
+    source = read_source(spark, base)
+    invoices = source.invoices.select("invoice_number", "order_number", "date")
+    payments = source.payments.select("invoice_number", "date").join(invoices.drop("date"), "invoice_number")
+    stages = [(source.orders, 0), (invoices, 1), (payments, 2)]
+    documents = reduce(DataFrame.unionByName, [df.select("order_number", F.struct("date", F.lit(stage).alias("stage")).alias("document")) for df, stage in stages])
+    dated = F.filter(F.array_sort(F.collect_list("document")), lambda d: d["date"].isNotNull())
+    per_order = documents.groupBy("order_number").agg(dated.alias("seen"), F.count_if(F.col("document.stage") == 0).alias("known")).where("known > 0")
+    letters = F.array_join(F.transform("seen", lambda d: F.substring(F.lit("OIP"), d["stage"] + 1, F.lit(1))), "")
+    days = F.datediff(F.array_max("seen")["date"], F.array_min("seen")["date"])
+    return per_order.select(letters.alias("path"), days.alias("days")).groupBy("path").agg(
+        F.count("*").alias("orders"), F.median("days").alias("median_days"), F.max("days").alias("max_days"))

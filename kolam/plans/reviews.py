@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kolam.functions.dates import date_key, utc_day
 from kolam.operators import reviews as rv
 from kolam.operators.components import smallest_linked
 from kolam.operators.ranking import top_k_per_group
@@ -257,3 +258,33 @@ def review_near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
         "record_id", F.coalesce("group_id", "record_id").alias("group_id")).checkpoint()
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return grouped.join(sizes, "group_id").select("record_id", "group_id", "group_size")
+
+
+REVIEW_FACT = T.StructType([
+    T.StructField("record_id", T.LongType()), T.StructField("date_id", T.IntegerType()), T.StructField("order_number", T.StringType()),
+    T.StructField("product_id", T.LongType()), T.StructField("customer_id", T.LongType()), T.StructField("rating", T.IntegerType()),
+    T.StructField("verified", T.BooleanType()), T.StructField("days_after_order", T.IntegerType()),
+])
+
+
+def review_fact_load(spark: SparkSession, base: str) -> DataFrame:
+    """Store and return one row per review with its warehouse keys; keys that their table lacks are NULL.
+
+    A review is ``verified`` if its order was placed by its customer and has a line of its product.
+    """
+    orders, lines, products, customers = (read_table(spark, base, t) for t in ("customer_orders", "order_lines", "products", "customers"))
+    of_order = orders.select("order_number", F.col("customer_id").alias("buyer"), F.col("date").alias("ordered"), F.lit(True).alias("known_order"))
+    bought = lines.where("product_id is not null").select("order_number", "product_id").distinct().withColumn("bought", F.lit(True))
+    found = review_json_parse(spark, base).select("record_id", "order_number", "product_id", "customer_id", "rating", utc_day("created_at").alias("day"))
+    found = found.join(of_order, "order_number", "left").join(bought, ["order_number", "product_id"], "left")
+    for table, key in ((products, "product_id"), (customers, "customer_id")):
+        known = table.select(F.col("id").alias(f"known_{key}")).where(F.col(f"known_{key}").isNotNull()).distinct()
+        found = found.join(known, F.col(key) == F.col(f"known_{key}"), "left")
+    fact = found.select(
+        "record_id", date_key("day").alias("date_id"), F.when(F.col("known_order"), F.col("order_number")).alias("order_number"),
+        F.col("known_product_id").alias("product_id"), F.col("known_customer_id").alias("customer_id"), "rating",
+        F.coalesce((F.col("buyer") == F.col("customer_id")) & F.col("bought"), F.lit(False)).alias("verified"),
+        F.datediff("day", "ordered").alias("days_after_order"))
+    store = TableStore(spark, work_dir(spark, "fact_review"))
+    store.replace("fact_review", fact)
+    return store.read("fact_review", REVIEW_FACT)
