@@ -54,7 +54,7 @@ COPY = -1
 RUN = 1 << 24
 #: How many contexts may share a key, and for how many bytes of text there is one part at least.
 MOST_CONTEXTS = 1 << 16
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 #: Samples are counted in one of so many documents.
 COUNTED = 16
 RESULT = "n_letters BIGINT, n_removed BIGINT, n_spans BIGINT, kept BINARY"
