@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from kolam.functions.dates import month_key
 from kolam.operators.orders import order_values
-from kolam.operators.sketches import heavy_hitters
 from kolam.plans.reports import payment_lags
 from kolam.sources.tables import read_table
 
@@ -56,11 +55,26 @@ def approx_payment_lag_percentiles(spark: SparkSession, base: str) -> DataFrame:
     ).select("month", "payments", F.col("p")[0].cast("int").alias("p50"), F.col("p")[1].cast("int").alias("p90"))
 
 
+#: Values that the sketch of frequent ones keeps; its counts are off by less than 3.5 / TRACKED of all rows.
+TRACKED = 10_000
+
+
+def frequent_values(df: DataFrame, column: str, share: float, slack: float) -> DataFrame:
+    """(``column``, ``lines``): the values on at least ``share`` of all rows, and none on less than ``share - slack``.
+
+    One pass with bounded memory; the counts are estimates.  NULL is no value, but its rows count.
+    """
+    if slack < 7 / TRACKED:
+        raise ValueError(f"slack must be {7 / TRACKED} at least")
+    most = int(1 / (share - slack)) + 1
+    top = F.expr(f"approx_top_k(`{column}`, {most}, {TRACKED}) FILTER (WHERE `{column}` IS NOT NULL)")
+    found = df.agg(F.count("*").alias("rows"), top.alias("top")).select("rows", F.inline("top"))
+    return found.where(F.col("count") >= F.lit(share - slack / 2) * F.col("rows")).select(F.col("item").alias(column), F.col("count").alias("lines"))
+
+
 def approx_heavy_products(spark: SparkSession, base: str) -> DataFrame:
     """Products on at least 1% of order lines, from one bounded-memory pass."""
-    lines = read_table(spark, base, "order_lines")
-    return heavy_hitters(lines, "product_id", share=0.01, slack=0.001).select(
-        F.col("item").alias("product_id"), F.col("estimate").cast("bigint").alias("lines"))
+    return frequent_values(read_table(spark, base, "order_lines"), "product_id", share=0.01, slack=0.001)
 
 
 def stratified_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:

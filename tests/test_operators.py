@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from kolam.operators.ranking import global_positions, running_sums, top_k_per_group
-from kolam.operators.sketches import heavy_hitter_estimates
+from kolam.plans.approx import frequent_values
 
 
 def _skewed(n=3000, seed=5):
@@ -51,19 +51,16 @@ def test_top_k_per_group(spark):
     assert got == want
 
 
-def test_heavy_hitter_bounds(spark):
+def test_frequent_values(spark):
     rnd = random.Random(9)
-    items = [1] * 3000 + [2] * 900 + [3] * 400 + [rnd.randint(10, 5000) for _ in range(5700)] + [None] * 50
+    # Far more different values than the sketch tracks, and two on either side of the limit.
+    items = [1] * 30_000 + [2] * 2_100 + [3] * 1_700 + [rnd.randint(10, 100_000) for _ in range(165_000)] + [None] * 1_200
     rnd.shuffle(items)
     df = spark.createDataFrame([(x,) for x in items], "p long").repartition(6)
-    k = 20
-    got = {r.item: r.estimate for r in heavy_hitter_estimates(df, "p", k).collect()}
-    exact = collections.Counter(x for x in items if x is not None)
-    n = len(items)
-    for item, est in got.items():
-        assert exact[item] - n / (k + 1) <= est <= exact[item]
-    for item in (1, 2, 3):
-        assert item in got
+    exact = collections.Counter(items)
+    got = {r.p: r.lines for r in frequent_values(df, "p", share=0.01, slack=0.001).collect()}
+    assert set(got) == {1, 2} and all(abs(n - exact[p]) <= 0.001 * len(items) for p, n in got.items())
+    assert frequent_values(df.where("false"), "p", share=0.01, slack=0.001).count() == 0
 
 
 def test_kmeans_matches_plain_lloyd(spark):
