@@ -34,18 +34,18 @@ BETWEEN_WORDS = byte_table(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B,
 def features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(words, rows, buckets) of the runs of one to LONGEST words, some at a time."""
     data, offsets = text_buffer(texts)
-    for first, _, part, starts, ends, rows, seen in word_pieces(data, offsets, BETWEEN_WORDS, LONGEST - 1):
-        joined, at = gather_ranges(np.append(ascii_lower(part), np.uint8(32)), starts, ends + 1)
+    for piece in word_pieces(data, offsets, BETWEEN_WORDS, LONGEST - 1):
+        joined, at = gather_ranges(np.append(ascii_lower(piece.data), np.uint8(32)), piece.starts, piece.ends + 1)
         joined[at[1:] - 1] = 32
         running = RunningCrc(joined)
         before, upto = running.upto(at[:-1]), running.upto(at[1:] - 1)
-        row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+        row = np.repeat(np.arange(piece.first, piece.last), np.diff(piece.rows))
         for words in range(1, LONGEST + 1):
             # A run belongs to the piece in which its last word is new.
-            begin = np.arange(max(seen - words + 1, 0), len(row) - words + 1)
+            begin = np.arange(max(piece.seen_words - words + 1, 0), len(row) - words + 1)
             begin = begin[row[begin] == row[begin + words - 1]]
             last = begin + words - 1
-            yield words, first + row[begin], running.between(before[begin], upto[last], at[last + 1] - 1 - at[begin]) % BUCKETS
+            yield words, row[begin], running.between(before[begin], upto[last], at[last + 1] - 1 - at[begin]) % BUCKETS
 
 
 def bucket_counts(docs: DataFrame, text: str = "text") -> np.ndarray:

@@ -17,15 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kolam.llm.frames import column, with_fields, without
-from kolam.llm.text_arrays import ascii_lower, row_slices, run_hashes, text_buffer
+from kolam.llm.text_arrays import ascii_lower, byte_table, row_slices, run_hashes, text_buffer, word_pieces
 
 UNKNOWN = "und"
 SIZES = (2, 3)
 BUCKETS = 1 << 15
+#: All ASCII but letters.
+NO_LETTERS = byte_table(bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 
 
-def character_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(one number per character, row offsets in characters): letters in ASCII lower case, one
+def character_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(one number per character, row offsets in characters, first bytes): letters in ASCII lower case, one
     number for all other ASCII; a run of those counts once."""
     data = ascii_lower(data)
     letter = (data >= 97) & (data <= 122) | (data >= 128)
@@ -37,17 +39,19 @@ def character_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     code = np.where(letter[starts], padded[starts], 32)
     for more, least in ((1, 0xC0), (2, 0xE0), (3, 0xF0)):
         code = np.where(padded[starts] >= least, code << np.uint32(8) ^ padded[starts + more], code)
-    return code.astype(np.uint64), np.searchsorted(starts, offsets)
+    return code.astype(np.uint64), np.searchsorted(starts, offsets), starts
 
 
-def buckets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n-gram size: (bucket, row) of every n-gram inside a row."""
-    codes, rows = character_codes(data, offsets)
-    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-    for size in SIZES:
-        bucket = (run_hashes(codes, 1, size) >> np.uint64(49)).astype(np.int64)
-        inside = row[:len(bucket)] == row[size - 1:]
-        yield bucket[inside], row[:len(bucket)][inside]
+def buckets(data: np.ndarray, offsets: np.ndarray, most: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(bucket, row) of every n-gram inside a row, by size, about ``most`` bytes of text at a time."""
+    for piece in word_pieces(data, offsets, NO_LETTERS, max(SIZES) - 1, most):
+        codes, rows, starts = character_codes(piece.data, piece.offsets)
+        row, seen = np.repeat(np.arange(piece.first, piece.last), np.diff(rows)), int(np.searchsorted(starts, piece.seen_bytes))
+        for size in SIZES:
+            bucket = (run_hashes(codes, 1, size) >> np.uint64(49)).astype(np.int64)
+            inside = row[:len(bucket)] == row[size - 1:]
+            inside[:max(seen - size + 1, 0)] = False
+            yield bucket[inside], row[:len(bucket)][inside]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,12 +62,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, n in enumerate(np.bincount(label, minlength=len(names))):
             counts[names[i]][BUCKETS] += n
         data, offsets = text_buffer(batch.column("text"))
-        for first, last in row_slices(offsets):
-            cuts = offsets[first:last + 1]
-            for bucket, row in buckets(data[cuts[0]:cuts[-1]], cuts - cuts[0]):
-                both = np.bincount(label[first:last][row] * BUCKETS + bucket, minlength=len(names) * BUCKETS)
-                for i in np.unique(label[first:last]):
-                    counts[names[i]][:BUCKETS] += both[i * BUCKETS:(i + 1) * BUCKETS]
+        for bucket, row in buckets(data, offsets, 1 << 20):
+            both = np.bincount(label[row] * BUCKETS + bucket, minlength=len(names) * BUCKETS)
+            for i in np.unique(label[row]):
+                counts[names[i]][:BUCKETS] += both[i * BUCKETS:(i + 1) * BUCKETS]
     for name, of in counts.items():
         used = np.flatnonzero(of)
         yield pa.RecordBatch.from_arrays([pa.array([name] * len(used), pa.string()), pa.array(used, pa.int32()), pa.array(of[used])], names=["language", "bucket", "n"])
@@ -80,15 +82,16 @@ class LanguageModel:
     def score(self, batch: pa.RecordBatch, text: str) -> tuple[list[str], np.ndarray]:
         data, offsets = text_buffer(batch.column(text))
         total = np.zeros((len(offsets) - 1, len(self.languages)))
+        for bucket, row in buckets(data, offsets):
+            if len(row):
+                first, last = row[0], row[-1] + 1
+                for i in range(len(self.languages)):
+                    total[first:last, i] += np.bincount(row - first, self.weights[i][bucket], minlength=last - first)
         ascii_letter = np.zeros(len(offsets) - 1, bool)
-        for first, last in row_slices(offsets, 1 << 18):
-            cuts = offsets[first:last + 1] - offsets[first]
+        for first, last in row_slices(offsets):
             part = data[offsets[first]:offsets[last]]
-            for bucket, row in buckets(part, cuts):
-                for i in range(len(self.languages)):
-                    total[first:last, i] += np.bincount(row, self.weights[i][bucket], minlength=last - first)
-            seen = np.concatenate([[0], np.cumsum(((part | 32) >= 97) & ((part | 32) <= 122))])[cuts]
-            ascii_letter[first:last] = seen[1:] > seen[:-1]
+            at = np.flatnonzero(((part | 32) >= 97) & ((part | 32) <= 122)) + offsets[first]
+            ascii_letter[first:last] = np.diff(np.searchsorted(at, offsets[first:last + 1])) > 0
         known = ascii_letter.copy()
         for i in np.flatnonzero(~ascii_letter & (np.diff(offsets) > 0)):
             known[i] = any(c.isalpha() for c in data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace"))

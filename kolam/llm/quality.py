@@ -18,28 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kolam.llm.frames import column, with_fields, without
-from kolam.llm.text_arrays import byte_table, mix, row_slices, run_hashes, text_buffer, word_hashes, word_spans
+from kolam.llm.text_arrays import byte_table, mix, run_hashes, text_buffer, word_hashes, word_pieces
 
 SPACES = byte_table(b" \t\n\x0b\x0c\r")
 BUCKETS = 1 << 15
 CHARACTERS = 3
 
 
-def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(bucket, row) of every word, word pair and run of three bytes.
+def features(data: np.ndarray, offsets: np.ndarray, most: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(bucket, row) of every word, word pair and run of three bytes, about ``most`` bytes of text at a time.
 
     A pair's bucket comes from the difference of its words, so that repeating
     any word always gives the same one.
     """
-    starts, ends, rows = word_spans(data, offsets, SPACES)
-    word = word_hashes(data, starts, ends)
-    row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-    pair = row[1:] == row[:-1]
-    byte_row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    grams = run_hashes(data.astype(np.uint64), 1, CHARACTERS)
-    inside = byte_row[:len(grams)] == byte_row[CHARACTERS - 1:]
-    found = np.concatenate([mix(word), mix((word[1:] - word[:-1])[pair]), grams[inside]])
-    return (found >> np.uint64(49)).astype(np.int64), np.concatenate([row, row[1:][pair], byte_row[:len(grams)][inside]])
+    for piece in word_pieces(data, offsets, SPACES, 2, most):
+        word = word_hashes(piece.data, piece.starts, piece.ends)
+        row = np.repeat(np.arange(piece.first, piece.last), np.diff(piece.rows))
+        pair = row[1:] == row[:-1]
+        pair[:max(piece.seen_words - 1, 0)] = False
+        byte_row = np.repeat(np.arange(piece.first, piece.last), np.diff(piece.offsets))
+        grams = run_hashes(piece.data.astype(np.uint64), 1, CHARACTERS)
+        inside = byte_row[:len(grams)] == byte_row[CHARACTERS - 1:]
+        inside[:max(piece.seen_bytes - CHARACTERS + 1, 0)] = False
+        found = np.concatenate([mix(word[piece.seen_words:]), mix((word[1:] - word[:-1])[pair]), grams[inside]])
+        yield (found >> np.uint64(49)).astype(np.int64), np.concatenate([row[piece.seen_words:], row[1:][pair], byte_row[:len(grams)][inside]])
 
 
 @dataclass(frozen=True)
@@ -51,12 +53,11 @@ class QualityModel:
 
     def score(self, column_: pa.Array) -> np.ndarray:
         data, offsets = text_buffer(column_)
-        odds = np.full(len(offsets) - 1, self.bias)
-        for first, last in row_slices(offsets, 1 << 18):
-            bucket, row = features(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
-            size = np.maximum(np.bincount(row, minlength=last - first), 1)
-            odds[first:last] += np.bincount(row, self.weights[bucket], minlength=last - first) / size
-        return 1 / (1 + np.exp(-odds))
+        size, total = np.zeros((2, len(offsets) - 1))
+        for bucket, row in features(data, offsets):
+            size += np.bincount(row, minlength=len(size))
+            total += np.bincount(row, self.weights[bucket], minlength=len(size))
+        return 1 / (1 + np.exp(-self.bias - total / np.maximum(size, 1)))
 
 
 def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,9 +67,8 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used, shares = [], []
         for i in range(batch.num_rows):
             counts = np.zeros(BUCKETS, np.int64)
-            for at in range(offsets[i], offsets[i + 1], 1 << 20):
-                part = data[at:min(at + (1 << 20), offsets[i + 1])]
-                counts += np.bincount(features(part, np.array([0, len(part)]))[0], minlength=BUCKETS)
+            for bucket, _ in features(data[offsets[i]:offsets[i + 1]], np.array([0, offsets[i + 1] - offsets[i]])):
+                counts += np.bincount(bucket, minlength=BUCKETS)
             used.append(np.flatnonzero(counts))
             shares.append(counts[used[-1]] / max(counts.sum(), 1))
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(used, pa.list_(pa.int64())), pa.array(shares, pa.list_(pa.float64()))], names=["label", "buckets", "shares"])

@@ -9,6 +9,7 @@ multi-byte character, so byte positions are safe word boundaries.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -200,20 +201,37 @@ def _separator_after(data: np.ndarray, at: int, end: int, separator: np.ndarray)
     return end
 
 
-def word_pieces(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray, overlap: int, most: int = SLICE_BYTES) -> Iterator[tuple]:
-    """The words of many rows, some ``most`` bytes at a time.
+@dataclass(frozen=True)
+class Piece:
+    """Some rows, or a part of a long one: bytes with row offsets, and words as ``word_spans`` gives them.
 
-    Yields (first row, last row, bytes, starts, ends, row offsets, seen), the
-    latter four in words and as ``word_spans`` gives them.  A longer row comes in
-    several pieces, each of which begins with the last ``overlap`` words of the one
-    before; ``seen`` counts them.
+    ``seen_words`` words and ``seen_bytes`` bytes at the beginning belonged to the piece before.
+    """
+
+    first: int
+    last: int
+    data: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    rows: np.ndarray
+    seen_words: int
+    seen_bytes: int
+
+
+def word_pieces(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray, overlap: int, most: int = SLICE_BYTES) -> Iterator[Piece]:
+    """The words of many rows, about ``most`` bytes at a time.
+
+    A longer row comes in several pieces, cut between words; each begins with the
+    last ``overlap`` words of the one before, or some bytes if it had none, so that runs
+    of words and of bytes can be followed.
     """
     for first, last in row_slices(offsets, most):
         begin, cut, end, seen = int(offsets[first]), int(offsets[first]), int(offsets[last]), 0
         while cut < end:
-            cut = _separator_after(data, cut + most, end, separator)
-            part = data[begin:cut]
-            starts, ends, rows = word_spans(part, np.clip(offsets[first:last + 1], begin, cut) - begin, separator)
-            yield first, last, part, starts, ends, rows, seen
+            done, cut = cut - begin, _separator_after(data, cut + most, end, separator)
+            part, cuts = data[begin:cut], np.clip(offsets[first:last + 1], begin, cut) - begin
+            starts, ends, rows = word_spans(part, cuts, separator)
+            yield Piece(first, last, part, cuts, starts, ends, rows, seen, done)
             seen = min(overlap, len(starts))
-            begin = begin + int(starts[-seen]) if seen else cut
+            begin = begin + int(starts[-seen]) if seen else max(begin, cut - 8)

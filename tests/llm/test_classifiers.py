@@ -1,8 +1,10 @@
 """Language and quality models: held-out accuracy and odd rows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from kolam.llm import language, quality
 from kolam.llm.language import identify_languages, learn_languages
 from kolam.llm.quality import learn_quality, score_quality
 
@@ -36,3 +38,20 @@ def test_quality(spark, data_dir):
     odd = score_quality(spark.createDataFrame(ODD, "doc_id long, text string"), model).collect()
     assert all(0 <= r.score <= 1 for r in odd) and len(odd) == len(ODD)
     assert score_quality(docs.where("false"), learn_quality(docs, labels.where("false"))).count() == 0
+
+
+@pytest.mark.parametrize("features", [quality.features, language.buckets])
+def test_long_texts_are_cut_without_loss(features):
+    random = np.random.default_rng(5)
+    letters = np.array([*"abcDE é漢.,\n  "])
+    texts = ["".join(random.choice(letters, n)) for n in (40_000, 0, 3, 9_000, 700)] + ["x" * 5000 + " " * 5000 + "yz", " " * 3000]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.concatenate([[0], np.cumsum([len(t.encode()) for t in texts])])
+
+    def counted(most):
+        found = [np.column_stack([row, bucket]) for bucket, row in features(data, offsets, most)]
+        return np.unique(np.concatenate(found), axis=0, return_counts=True)
+
+    whole = counted(1 << 30)
+    for most in (300, 4000):
+        assert all((a == b).all() if a.shape == b.shape else False for a, b in zip(counted(most), whole, strict=True))
