@@ -9,7 +9,7 @@ from kolam.streaming.keyed_log import KeyedLog
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 def test_keyed_log_upserts_tombstones_and_compaction(spark, tmp_path):
@@ -40,3 +40,23 @@ def test_restarted_stream_equals_batch(spark, tmp_path):
     spark.createDataFrame(lines[5:], schemas.ORDER_LINES).coalesce(1).write.mode("append").parquet(landing)
     log = jobs.stream_order_line_totals(spark, landing, out, ckpt)       # restart from the checkpoint
     assert _rows(log.read()) == _rows(order_line_totals(df))
+
+
+def test_fact_stream_takes_documents_in_any_order(spark, tmp_path):
+    from kolam.operators.facts import order_snapshot
+    from kolam.sources.tables import SOURCE_TABLES
+
+    from .test_fact_golden import _source
+
+    source = _source(spark)
+    landings = {table: str(tmp_path / table) for table in SOURCE_TABLES.values()}
+    run = lambda: jobs.stream_fact_upsert(spark, landings, str(tmp_path / "out"), str(tmp_path / "ckpt"), files_per_batch=1)
+    # Payments and order lines arrive before most of the orders and invoices that they belong to.
+    for part in (0, 1):
+        for field, df in source.items():
+            early = {"payments": 0.9, "order_lines": 0.9}.get(field, 0.3)
+            first, rest = df.coalesce(1).randomSplit([early, 1 - early], seed=4)
+            (first, rest)[part].write.mode("append").parquet(landings[SOURCE_TABLES[field]])
+        log = run()
+    assert _rows(log.read()) == _rows(order_snapshot(source))
+    assert _rows(run().read()) == _rows(order_snapshot(source))
