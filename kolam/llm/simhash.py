@@ -56,7 +56,8 @@ def links(prints: DataFrame) -> DataFrame:
     filed = prints.select("fingerprint", centre.alias("centre")).select("fingerprint", F.explode(F.array(*[F.col("centre") + F.lit(s).cast("long") for s in steps])).alias("point"))
     a, b = filed.select("point", F.col("fingerprint").alias("a")), filed.select("point", F.col("fingerprint").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS
-    return a.join(b, "point").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    # Spark takes the filed rows for as few as the fingerprints and would send small tables of them whole to every task.
+    return a.join(b.hint("merge"), "point").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int) -> DataFrame:

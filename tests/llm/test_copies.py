@@ -47,6 +47,15 @@ def test_links_match_all_pairs(spark):
     assert got == {(a, b) for a in values for b in values if a < b and bin((a ^ b) & (2**64 - 1)).count("1") <= 2}
 
 
+def test_filed_fingerprints_are_never_sent_whole_to_every_task(spark, capsys):
+    found = links(spark.range(2000).select(F.xxhash64("id").alias("fingerprint")).distinct())
+    found.explain()
+    found.collect()
+    found.explain()
+    plans = capsys.readouterr().out
+    assert "isFinalPlan=true" in plans and "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def plain_fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     shingles = [b" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
