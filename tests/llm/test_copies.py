@@ -56,6 +56,14 @@ def test_filed_fingerprints_are_never_sent_whole_to_every_task(spark, capsys):
     assert "isFinalPlan=true" in plans and "SortMergeJoin" in plans and "Broadcast" not in plans
 
 
+def test_stored_fingerprints_are_linked_without_a_broadcast(spark, capsys):
+    # What is stored has sizes known only while the job runs; these choose the join again.
+    found = links(spark.range(3000).select(F.xxhash64("id").alias("fingerprint")).checkpoint().groupBy("fingerprint").agg(F.count("*").alias("n")))
+    found.collect()
+    found.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def plain_fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     shingles = [b" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
