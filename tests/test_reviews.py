@@ -4,10 +4,12 @@ import collections
 import datetime as dt
 import itertools
 import json
+import random
 
 import pytest
 import regex
 
+from kolam import schemas
 from kolam.functions.text import REVIEW_STOPWORDS
 from kolam.plans import reviews
 
@@ -181,3 +183,22 @@ def test_length_stats(spark, feed):
     got = {(r.rating, r.reviews, r.with_text, None if r.avg_tokens is None else round(r.avg_tokens, 9), r.max_tokens)
            for r in reviews.review_length_stats(spark, feed).collect()}
     assert got == expected
+
+
+def test_similar_token_sets_match_all_pairs(spark, capsys):
+    # Made-up words, few enough that many sets are nearly alike.
+    r, sets = random.Random(5), []
+    for size in (5, 6, 9, 10, 16, 25, 40, 90, 200):
+        for _ in range(4):
+            start = r.sample(range(size * 3), size)
+            sets.append(start)
+            for changed in (1, max(size // 10, 1), size // 5, size // 4):
+                sets.append(start[changed:] + r.sample(range(1000, 1300), r.randrange(changed + 1)))
+    posted = spark.createDataFrame([(i, [f"w{t}" for t in s]) for i, s in enumerate(sets)], "record_id long, tokens array<string>")
+    found = reviews.near_duplicate_pairs(posted)
+    got = {(x.record_id_a, x.record_id_b) for x in found.collect()}
+    apart = [set(s) for s in sets]
+    assert got == {(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets))
+                   if min(len(apart[a]), len(apart[b])) >= 5 and 10 * len(apart[a] & apart[b]) >= 8 * len(apart[a] | apart[b])}
+    found.explain()
+    assert "SortMergeJoin [signature" in capsys.readouterr().out
