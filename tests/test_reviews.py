@@ -202,3 +202,12 @@ def test_similar_token_sets_match_all_pairs(spark, capsys):
                    if min(len(apart[a]), len(apart[b])) >= 5 and 10 * len(apart[a] & apart[b]) >= 8 * len(apart[a] | apart[b])}
     found.explain()
     assert "SortMergeJoin [signature" in capsys.readouterr().out
+
+
+def test_a_long_chain_of_near_duplicates_is_one_group(spark, tmp_path):
+    # Made-up reviews: each shares all words but one with the next.
+    texts = [" ".join(f"word{i + j}" for j in range(20)) for i in range(150)]
+    rows = [(i * 7919 % 150, json.dumps({"review_id": 1, "text": t}), dt.datetime(2024, 1, 1)) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, schemas.REVIEW_RECORDS).write.parquet(str(tmp_path / "review_records.parquet"))
+    groups = reviews.review_near_duplicate_groups(spark, str(tmp_path))
+    assert {(x.group_id, x.group_size) for x in groups.collect()} == {(0, 150)}
