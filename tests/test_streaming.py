@@ -1,7 +1,10 @@
 """Streaming outputs: the keyed log and a restarted stream against its batch result."""
 
+import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from kolam import schemas
 from kolam.operators.facts import order_line_totals
 from kolam.streaming import jobs
@@ -42,6 +45,33 @@ def test_restarted_stream_equals_batch(spark, tmp_path):
     assert _rows(log.read()) == _rows(order_line_totals(df))
 
 
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), tmp_path / "out"
+    lines = [(f"SO-{i}", 1, i, 2, Decimal("1.50")) for i in range(48)]
+    spark.createDataFrame(lines, schemas.ORDER_LINES).repartition(12).write.parquet(landing)
+    log = jobs.stream_order_line_totals(spark, landing, str(out), str(tmp_path / "ckpt"))
+    assert [d.name for d in (out / "order_line_totals").iterdir()] == ["batch_id=0"]
+    assert log.read().count() == 48
+
+
+def test_an_order_leaves_the_waiting_list_with_its_invoice(spark, tmp_path):
+    at, orders, invoices = dt.datetime(2024, 1, 1), str(tmp_path / "orders"), str(tmp_path / "invoices")
+
+    def land(schema, path, rows):
+        named = spark.createDataFrame(rows, "order_number string, invoice_number string, date date, created_at timestamp")
+        named.select(*[F.col(f.name).cast(f.dataType) if f.name in named.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in schema.fields]).coalesce(1).write.mode("append").parquet(path)
+
+    run = lambda: jobs.stream_orders_awaiting_invoice(
+        spark, orders, invoices, str(tmp_path / "out"), str(tmp_path / "ckpt"), dt.date(2024, 12, 31)).read()
+    land(schemas.CUSTOMER_ORDERS, orders, [(f"SO-{i}", None, at.date(), at) for i in range(4)])
+    land(schemas.INVOICES, invoices, [("SO-0", "I-0", at.date(), at), ("SO-9", "I-9", at.date(), at)])
+    assert {r.order_number for r in run().collect()} == {"SO-1", "SO-2", "SO-3"}
+    land(schemas.INVOICES, invoices, [("SO-2", "I-2", at.date(), at)])
+    land(schemas.CUSTOMER_ORDERS, orders, [("SO-9", None, at.date(), at)])
+    assert {r.order_number for r in run().collect()} == {"SO-1", "SO-3"}
+
+
 def test_fact_stream_takes_documents_in_any_order(spark, tmp_path):
     from kolam.operators.facts import order_snapshot
     from kolam.sources.tables import SOURCE_TABLES
