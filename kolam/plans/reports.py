@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kolam import schemas
 from kolam.functions.dates import is_weekend, lag_days, month_key
+from kolam.llm.frames import shuffle_partitions
 from kolam.operators.orders import aging_bucket, first_payments, invoices_of_known_orders, order_values
 from kolam.operators.ranking import global_positions, running_sums
 from kolam.sources.tables import read_source, read_table
@@ -32,19 +33,27 @@ def _t(spark, base, name):
 def sales_cube(spark: SparkSession, base: str) -> DataFrame:
     """Sales by month, quarter, year and all time, per product category and over all categories.
 
-    Lines are summed per order and category first; one grouping-sets aggregation
-    then gives every subtotal.
+    Lines are summed per order and category first, and each order's first row in
+    every kind of subtotal is marked.  One grouping-sets aggregation then adds up sums
+    and marks, so it never holds order numbers.
     """
     orders = _t(spark, base, "customer_orders").where(F.col("date").isNotNull()).select("order_number", "date")
     products = _t(spark, base, "products").select(F.col("id").alias("product_id"), "category")
-    lines = _t(spark, base, "order_lines").join(products, "product_id", "left").groupBy("order_number", "category").agg(
+    placed = _t(spark, base, "order_lines").join(products, "product_id", "left").repartition(shuffle_partitions(spark), "order_number")
+    lines = placed.groupBy("order_number", "category").agg(
         F.sum("quantity").alias("quantity"), F.sum(F.col("quantity") * F.col("usd_amount")).alias("usd_amount"))
     dated = lines.join(orders, "order_number").select(
         "order_number", "category", "quantity", "usd_amount", F.year("date").alias("year"), F.quarter("date").alias("quarter_of_year"), F.month("date").alias("month"))
     periods = [[], ["year"], ["year", "quarter_of_year"], ["year", "quarter_of_year", "month"]]
-    sets = [[F.col(c) for c in p + more] for p in periods for more in ([], ["category"])]
-    return dated.groupingSets(sets, "year", "quarter_of_year", "month", "category").agg(
-        (F.grouping("category") == 1).alias("all_categories"), F.count_distinct("order_number").alias("orders"),
+    columns = ["year", "quarter_of_year", "month", "category"]
+    sets = [p + more for p in periods for more in ([], ["category"])]
+    marked = dated.select("*", *[(F.row_number().over(Window.partitionBy("order_number", *kept).orderBy("order_number")) == 1).alias(f"first_{i}")
+                                 for i, kept in enumerate(sets)])
+    # The grouping id has a one bit for each column that a subtotal spans.
+    spans = [sum(8 >> at for at, c in enumerate(columns) if c not in kept) for kept in sets]
+    orders_of = F.coalesce(*[F.when(F.grouping_id() == span, F.count_if(f"first_{i}")) for i, span in enumerate(spans)])
+    return marked.groupingSets([[F.col(c) for c in kept] for kept in sets], *columns).agg(
+        (F.grouping("category") == 1).alias("all_categories"), orders_of.alias("orders"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
         F.coalesce(F.sum("usd_amount"), F.lit(0)).cast(schemas.TOTAL_MONEY).alias("usd_amount"),
     ).select("year", "quarter_of_year", "month", "all_categories", "category", "orders", "quantity", "usd_amount")
