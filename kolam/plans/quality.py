@@ -32,14 +32,14 @@ def _keys(df: DataFrame, col: str, alias: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     """Referenced keys missing from their parent table, with the child rows carrying them."""
-    orders = _keys(_t(spark, base, "customer_orders"), "order_number", "k")
-    invoices = _keys(_t(spark, base, "invoices"), "invoice_number", "k")
+    orders = _t(spark, base, "customer_orders").select(F.col("order_number").alias("k"))
+    invoices = _t(spark, base, "invoices").select(F.col("invoice_number").alias("k"))
 
     def missing(child: DataFrame, name: str, col: str, parent: DataFrame) -> DataFrame:
+        # Known keys go first: only the missing ones are ever grouped.
         refs = child.select(F.col(col).alias("k")).where(F.col("k").isNotNull())
         return (
-            refs.groupBy("k").agg(F.count(F.lit(1)).alias("child_rows"))
-            .join(parent, "k", "left_anti")
+            refs.join(parent, "k", "left_anti").groupBy("k").agg(F.count(F.lit(1)).alias("child_rows"))
             .select(F.lit(name).alias("child_table"), F.col("k").alias("missing_key"),
                     F.col("child_rows").cast("bigint"))
         )

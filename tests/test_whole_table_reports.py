@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from kolam import schemas
-from kolam.plans import reports
+from kolam.plans import quality, reports
 
 DAY = dt.date(2024, 2, 3)
 # Made-up rows: an order with lines of two categories, and documents of orders and invoices that do not exist.
@@ -41,3 +41,11 @@ def test_cube_counts_an_order_once_in_each_subtotal(spark, tables, capsys):
     cube.explain()
     grouped = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(keys" in line and "spark_grouping_id" in line]
     assert grouped and not any("order_number" in line.split("functions=")[0] for line in grouped)
+
+
+def test_only_missing_keys_are_grouped(spark, tables, capsys):
+    orphans = quality.orphan_references(spark, tables)
+    assert {tuple(r) for r in orphans.collect()} == {("order_lines", "X", 2), ("payments", "J", 1)}
+    orphans.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("HashAggregate") < plan.index("LeftAnti")
