@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from kolam.functions.dates import days_since_day_start, lag_days
 from kolam.functions.text import name_key
+from kolam.llm.frames import shuffle_partitions
 from kolam.sources.storage import TableStore
 from kolam.sources.tables import read_table
 from kolam.session import work_dir
@@ -146,10 +147,13 @@ def source_validation_report(spark: SparkSession, base: str) -> DataFrame:
     orders = _t(spark, base, "customer_orders")
     invoices = _t(spark, base, "invoices")
     payments = _t(spark, base, "payments")
-    known_c = _keys(customers, "id", "_c").withColumn("_kc", F.lit(True))
-    order_dates = orders.where(F.col("order_number").isNotNull()).groupBy("order_number").agg(
+    # Rows are placed by their key first, in as many parts as the session asks for: a task
+    # then groups its share of the keys, not those of a whole file or of several parts.
+    parts = shuffle_partitions(spark)
+    known_c = _keys(customers.repartition(parts, "id"), "id", "_c").withColumn("_kc", F.lit(True))
+    order_dates = orders.select("order_number", "date").where(F.col("order_number").isNotNull()).repartition(parts, "order_number").groupBy("order_number").agg(
         F.min("date").alias("_odate"), F.lit(True).alias("_ko"))
-    inv_dates = invoices.where(F.col("invoice_number").isNotNull()).groupBy("invoice_number").agg(
+    inv_dates = invoices.select("invoice_number", "date").where(F.col("invoice_number").isNotNull()).repartition(parts, "invoice_number").groupBy("invoice_number").agg(
         F.min("date").alias("_idate"), F.lit(True).alias("_ki"))
 
     def cnt(cond):
@@ -170,7 +174,7 @@ def source_validation_report(spark: SparkSession, base: str) -> DataFrame:
     lines = _t(spark, base, "order_lines")
     products = _keys(_t(spark, base, "products"), "id", "_p").withColumn("_kp", F.lit(True))
     # Rows placed by order number serve both the grouping and the join with the orders.
-    grouped = lines.repartition("order_number").groupBy(*LINE_COLUMNS).agg(
+    grouped = lines.repartition(parts, "order_number").groupBy(*LINE_COLUMNS).agg(
         F.count(F.lit(1)).alias("_n"),
     )
     line_checks = (

@@ -49,3 +49,14 @@ def test_only_missing_keys_are_grouped(spark, tables, capsys):
     orphans.explain()
     plan = capsys.readouterr().out
     assert plan.index("HashAggregate") < plan.index("LeftAnti")
+
+
+def test_validation_places_rows_by_key_before_grouping(spark, tables, capsys):
+    report = quality.source_validation_report(spark, tables)
+    found = {(r.table_name, r.check_name) for r in report.collect() if r.violations}
+    assert found == {("customer_orders", "unknown_customer"), ("order_lines", "orphan_order"),
+                     ("invoices", "before_order"), ("payments", "orphan_invoice")}
+    report.explain()
+    plan = capsys.readouterr().out
+    assert all(f"hashpartitioning({key}#" in plan for key in ("id", "order_number", "invoice_number"))
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
