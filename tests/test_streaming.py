@@ -54,6 +54,22 @@ def test_many_small_files_make_one_batch(spark, tmp_path):
     assert log.read().count() == 48
 
 
+def test_state_has_a_few_parts_for_each_core(spark, tmp_path):
+    landing, split = str(tmp_path / "landing"), "spark.sql.shuffle.partitions"
+    lines = [(f"SO-{i}", 1, i, 2, Decimal("1.50")) for i in range(48)]
+    spark.createDataFrame(lines, schemas.ORDER_LINES).write.parquet(landing)
+    own, most = spark.conf.get(split), 2 * spark.sparkContext.defaultParallelism
+    for nth, (asked, parts) in enumerate([(most + 20, most), (3, 3)]):
+        spark.conf.set(split, asked)
+        try:
+            log = jobs.stream_order_line_totals(spark, landing, str(tmp_path / f"out{nth}"), str(tmp_path / f"ckpt{nth}"))
+            assert spark.conf.get(split) == str(asked)
+        finally:
+            spark.conf.set(split, own)
+        assert len([d for d in (tmp_path / f"ckpt{nth}/state/0").iterdir() if d.name.isdigit()]) == parts
+        assert log.read().count() == 48
+
+
 def test_an_order_leaves_the_waiting_list_with_its_invoice(spark, tmp_path):
     at, orders, invoices = dt.datetime(2024, 1, 1), str(tmp_path / "orders"), str(tmp_path / "invoices")
 
