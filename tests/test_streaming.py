@@ -1,6 +1,7 @@
 """Streaming outputs: the keyed log and a restarted stream against its batch result."""
 
 import datetime as dt
+import threading
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -106,3 +107,13 @@ def test_fact_stream_takes_documents_in_any_order(spark, tmp_path):
         log = run()
     assert _rows(log.read()) == _rows(order_snapshot(source))
     assert _rows(run().read()) == _rows(order_snapshot(source))
+
+
+
+def test_streams_run_side_by_side(spark, tmp_path):
+    landing, both = str(tmp_path / "landing"), threading.Barrier(2, timeout=60)
+    spark.createDataFrame([("SO-1", 1, 1, 2, Decimal("1.50"))], schemas.ORDER_LINES).write.parquet(landing)
+    lines = jobs.read_landing(spark, landing, schemas.ORDER_LINES)
+    # Each batch waits until the other stream's batch has begun too.
+    jobs.run_to_end(spark, {str(tmp_path / name): lines.writeStream.foreachBatch(lambda *_: both.wait() and None) for name in "ab"})
+    assert not both.broken
