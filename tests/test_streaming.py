@@ -117,3 +117,17 @@ def test_streams_run_side_by_side(spark, tmp_path):
     # Each batch waits until the other stream's batch has begun too.
     jobs.run_to_end(spark, {str(tmp_path / name): lines.writeStream.foreachBatch(lambda *_: both.wait() and None) for name in "ab"})
     assert not both.broken
+
+
+def test_state_is_kept_on_disk_whatever_the_session_says(spark, tmp_path):
+    landing, kind = str(tmp_path / "landing"), "spark.sql.streaming.stateStore.providerClass"
+    spark.createDataFrame([("SO-1", 1, 1, 2, Decimal("1.50"))], schemas.ORDER_LINES).write.parquet(landing)
+    own, heap = spark.conf.get(kind), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(kind, heap)
+    try:
+        log = jobs.stream_order_line_totals(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        assert spark.conf.get(kind) == heap
+    finally:
+        spark.conf.set(kind, own)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ckpt/offsets/0").read_text()
+    assert log.read().count() == 1
