@@ -90,7 +90,12 @@ def parsed_reviews(classified: DataFrame) -> DataFrame:
     """
     valid = classified.where(F.col("reason").isNull() & F.col("record_id").isNotNull())
     first = valid.groupBy("record_id").agg(F.min(F.struct("received_at", "payload")).alias("w"))
-    parsed = first.select("record_id", "w.received_at", F.from_json("w.payload", PAYLOAD_SCHEMA).alias("j"))
+    return typed_reviews(first.select("record_id", "w.received_at", "w.payload"))
+
+
+def typed_reviews(records: DataFrame) -> DataFrame:
+    """The fields of valid records, a row for each."""
+    parsed = records.select("record_id", "received_at", F.from_json("payload", PAYLOAD_SCHEMA).alias("j"))
     j = F.col("j")
     return parsed.select(
         "record_id",

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from kolam import schemas
+from kolam.operators import reviews as rv
 from kolam.operators.facts import order_line_totals
 from kolam.streaming import jobs
 from kolam.streaming.keyed_log import KeyedLog
@@ -131,3 +132,13 @@ def test_state_is_kept_on_disk_whatever_the_session_says(spark, tmp_path):
         spark.conf.set(kind, own)
     assert "RocksDBStateStoreProvider" in (tmp_path / "ckpt/offsets/0").read_text()
     assert log.read().count() == 1
+
+
+def test_valid_reviews_are_typed_where_they_lie(spark):
+    at = dt.datetime(2024, 1, 1)
+    # Made-up review payloads.
+    records = spark.createDataFrame([(1, at, '{"review_id": 1, "rating": 4, "text": "Good"}'), (2, at, '{"review_id": 2, "rating": "x"}')],
+                                    "record_id long, received_at timestamp, payload string")
+    typed = rv.typed_reviews(records)
+    assert _rows(typed.select("record_id", "rating", "text")) == [(1, 4, "Good"), (2, None, None)]
+    assert "Exchange" not in typed._jdf.queryExecution().executedPlan().toString()
