@@ -110,6 +110,14 @@ def test_fact_stream_takes_documents_in_any_order(spark, tmp_path):
     assert _rows(run().read()) == _rows(order_snapshot(source))
 
 
+def test_a_row_can_say_that_its_key_is_gone(spark, tmp_path):
+    log = KeyedLog(spark, str(tmp_path / "log"), ["id"], schemas.DIM_CUSTOMER)
+    mk = lambda rows: spark.createDataFrame(rows, "id long, name string, closed boolean")
+    log.write(mk([(1, "a", False), (2, "b", False), (3, "c", True)]), 0, gone="closed")
+    assert _rows(log.read()) == [(1, "a"), (2, "b")]
+    log.write(mk([(1, "a", True), (3, "c", False)]), 1, gone="closed")
+    assert _rows(log.read()) == [(2, "b"), (3, "c")]
+
 
 def test_streams_run_side_by_side(spark, tmp_path):
     landing, both = str(tmp_path / "landing"), threading.Barrier(2, timeout=60)
