@@ -50,17 +50,19 @@ def load_catalog_warehouse(spark: SparkSession, source: Source, root: str, datab
     refresh_warehouse(spark, source, root, as_of_day)
     publish_warehouse(store, database)
 
-    # Months that the load left alone are neither read nor compared.
+    # Months that the load left alone are neither read nor compared; those it began have only new rows, which the index counts.
     now = fact.revisions()
-    months = {m for m in held.keys() | now.keys() if held.get(m) != now.get(m)}
-    counted = fact.orders().agg(F.coalesce(F.sum("fact_rows"), F.lit(0)).alias("total")).first().total if now else 0
+    months = {m for m in held if held[m] != now.get(m)}
+    total_and_begun = [F.coalesce(F.sum(n), F.lit(0)) for n in (F.col("fact_rows"), F.when(in_months(now.keys() - held.keys()), F.col("fact_rows")))]
+    counted, begun = fact.orders().agg(*total_and_begun).first() if now else (0, 0)
     report = []
     for name, old in before.items():
         new = spark.table(f"{database}.{name}")
         if name == FACT:
             old, new = (df.where(in_months(months)).select(*schemas.FACT_COLUMNS) for df in (old_rows, fact.rows(months)))
         total = F.lit(counted) if name == FACT else F.col("new_rows")
-        report.append(row_differences(old, new).select(F.lit(name).alias("table_name"), F.col("added").alias("rows_added"),
+        added = F.col("added") + F.lit(begun if name == FACT else 0)
+        report.append(row_differences(old, new).select(F.lit(name).alias("table_name"), added.cast("long").alias("rows_added"),
                                                        F.col("removed").alias("rows_removed"), total.cast("long").alias("total_rows")))
     return report[0].unionByName(report[1]).unionByName(report[2])
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,13 +39,21 @@ MANIFEST = T.StructType([T.StructField("order_month", T.IntegerType()), T.Struct
 FILE_ROWS = 2_000_000
 
 
-def order_index(rows: DataFrame) -> DataFrame:
-    """The index rows of fact rows that have their ``order_month``."""
+def with_index(rows: DataFrame) -> DataFrame:
+    """Fact rows that have their ``order_month``, with ``index`` on one row of each order and month: their index row.
+
+    Rows that were joined by order already lie together, so only the few columns of
+    the index are left to be read again, and nothing is shuffled for it.
+    """
     # A hash skips NULLs, so where they are is hashed too.
     of_row = F.xxhash64(*schemas.FACT_COLUMNS, *[F.col(c).isNull() for c in schemas.FACT_COLUMNS])
-    halves = [F.sum(F.shiftrightunsigned(of_row, 32)), F.sum(of_row.bitwiseAND(0xFFFFFFFF))]
-    return rows.groupBy("order_number", "order_month").agg(
-        F.bool_or(facts.is_open()).alias("is_open"), F.count("*").alias("fact_rows"), F.xxhash64(F.count("*"), *halves).alias("digest"))
+    by_order = Window.partitionBy("order_number", "order_month").orderBy("order_number")
+    every = by_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n = F.count("*").over(every)
+    halves = [F.sum(half).over(every) for half in (F.shiftrightunsigned("_hash", 32), F.col("_hash").bitwiseAND(0xFFFFFFFF))]
+    index = F.struct("order_number", "order_month", F.bool_or(facts.is_open()).over(every).alias("is_open"),
+                     n.alias("fact_rows"), F.xxhash64(n, *halves).alias("digest"))
+    return rows.withColumn("_hash", of_row).select(*rows.columns, F.when(F.row_number().over(by_order) == 1, index).alias("index"))
 
 
 def differing_orders(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -99,21 +107,24 @@ class FactStore:
         differs, nothing is written.
         """
         checkpoint_root(self.spark)
-        rows = rows.select(*schemas.FACT_COLUMNS, facts.order_month().alias("order_month")).checkpoint()
-        fresh = order_index(rows).persist()
+        rows = with_index(rows.select(*schemas.FACT_COLUMNS, facts.order_month().alias("order_month"))).checkpoint()
+        fresh = rows.where("index is not null").select("index.*").persist()
         changed = differing_orders(stored, fresh).persist()
         try:
             months = {r.order_month for r in changed.select("order_month").distinct().collect()}
             if months:
-                self._write(months, changed, fresh, rows)
+                self._write(months, changed, fresh, rows.drop("index"))
         finally:
             changed.unpersist()
             fresh.unpersist()
 
     def _write(self, months: set, changed: DataFrame, fresh: DataFrame, rows: DataFrame) -> None:
-        """Write ``months`` anew, with the changed orders' index rows and fact rows taken from ``fresh`` and ``rows``."""
+        """Write ``months`` anew, with the index rows and fact rows of changed and rebuilt orders taken from ``fresh`` and ``rows``."""
+        # A rebuilt order that did not change has the same rows on both sides: taking the new ones spares a join.
+        replaced = changed.unionByName(fresh.where(in_months(months)).select(*changed.columns)).select("order_number")
+
         def merged(old: DataFrame, new: DataFrame) -> DataFrame:
-            return without_keys(old, changed, "order_number").unionByName(with_keys(new, changed, "order_number").where(in_months(months)))
+            return without_keys(old, replaced, "order_number").unionByName(new.where(F.col("order_number").isNotNull() & in_months(months)))
 
         target = f"{self.path}/rev-{uuid.uuid4().hex[:12]}"
         merged(self.orders(months), fresh).write.parquet(f"{target}/orders")

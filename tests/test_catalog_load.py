@@ -1,5 +1,7 @@
 """Daily loads into named tables: what each run changes, and what a stopped one leaves."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from kolam import schemas
 from kolam.operators import facts
 from kolam.plans import catalog_load, sql_text, warehouse
 from kolam.sources.catalog import publish
-from kolam.sources.fact_store import FactStore
+from kolam.sources.fact_store import MONTHLY_FACT, FactStore, with_index
 from kolam.sources.tables import as_of, read_source
 
 from .helpers import assert_same, bag, duck
@@ -69,3 +71,12 @@ def test_orders_are_replaced_by_month(spark, data_dir, tmp_path):
     assert set(names) <= set(report)
     assert bag(store.rows().select(*schemas.FACT_COLUMNS).collect()) == true
     assert store.repair(source).count() == 0
+
+
+def test_the_index_shuffles_no_rows_that_lie_by_order(spark):
+    row = lambda order, payment: (20240105, 20240106, payment, 1, order, "INV-1", None, 1, Decimal("2.00"), 1, 0, 202401)
+    rows = spark.createDataFrame([row("SO-1", 20240107), row("SO-1", None), row("SO-2", 20240107)], MONTHLY_FACT).repartition(4, "order_number")
+    indexed = with_index(rows)
+    assert indexed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = indexed.where("index is not null").select("index.order_number", "index.order_month", "index.is_open", "index.fact_rows")
+    assert bag(found.collect()) == bag([("SO-1", 202401, True, 2), ("SO-2", 202401, False, 1)])
