@@ -66,9 +66,11 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int) -> DataFrame
     prints = narrow.mapInArrow(lambda batches: _fingerprints(batches, shingle), FINGERPRINTS).checkpoint()
     owners = prints.groupBy("fingerprint").agg(F.min("id").alias("owner"))
     roots = smallest_reachable(links(owners)).withColumnRenamed("node", "fingerprint")
-    rooted = owners.join(roots, "fingerprint", "left").select("fingerprint", "owner", F.coalesce("root", "fingerprint").alias("root"))
+    # All these tables grow with the documents; merge joins keep them out of the driver, which would collect any it broadcasts.
+    rooted = owners.join(roots.hint("merge"), "fingerprint", "left").select("fingerprint", "owner", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("owner").alias("component_id"))
-    return prints.join(rooted.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+    named = rooted.join(smallest.hint("merge"), "root").select("fingerprint", "root", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint")
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:

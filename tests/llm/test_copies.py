@@ -64,6 +64,15 @@ def test_stored_fingerprints_are_linked_without_a_broadcast(spark, capsys):
     assert "BroadcastHashJoin" not in capsys.readouterr().out
 
 
+def test_groups_are_named_without_a_broadcast(spark, capsys):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("some text"), F.col("id") % 200).alias("text"))
+    found = near_copies(docs)
+    assert len(found.collect()) == 300
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def plain_fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     shingles = [b" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
